@@ -1,0 +1,27 @@
+"""Gzip data held in a column, for which Spark has no built-in function."""
+
+import gzip
+import zlib
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def gunzip_text(data: Column) -> Column:
+    """The UTF-8 text inside complete gzip data; null if it is empty, cut off or corrupt.
+
+    The functions are local so that they travel by value: executors need not have this package.
+    """
+
+    def inflate(packed: bytes | None) -> str | None:
+        try:
+            return gzip.decompress(packed).decode("utf-8", "replace") if packed else None
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            return None
+
+    @F.arrow_udf("string")
+    def gunzip(batch: pa.Array) -> pa.Array:
+        return pa.array([inflate(packed) for packed in batch.to_pylist()], pa.string())
+
+    return gunzip(data)

@@ -1,0 +1,51 @@
+"""Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
+
+import time
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+ACTIONS_AT_ONCE = 8
+_CANCEL_EVERY_SECONDS = 0.1
+
+
+@contextmanager
+def started(
+    spark: SparkSession, actions: Sequence[Callable[[], object]], seconds: float | None = None
+) -> Iterator[list[Callable[[], object]]]:
+    """Start the actions, and give for each a function that waits for its result.
+
+    Such a function raises the action's error, or ``TimeoutError`` once ``seconds`` have passed
+    since the start. Leaving the block cancels the Spark jobs of all actions still running.
+    """
+    context, tag = spark.sparkContext, f"billgauge-{uuid.uuid4().hex}"
+    begun = time.monotonic()
+
+    @inheritable_thread_target(spark)
+    def run(action: Callable[[], object]) -> object:
+        context.addJobTag(tag)
+        return action()
+
+    def result_of(future) -> Callable[[], object]:
+        if seconds is None:
+            return future.result
+        return lambda: future.result(max(0.0, begun + seconds - time.monotonic()))
+
+    with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
+        futures = [pool.submit(run, action) for action in actions]
+        try:
+            yield [result_of(future) for future in futures]
+        finally:
+            running = [future for future in futures if not future.cancel()]
+            while wait(running, _CANCEL_EVERY_SECONDS).not_done:
+                context.cancelJobsWithTag(tag)
+
+
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run the actions side by side and return their results; the first error ends them all."""
+    with started(spark, actions) as results:
+        return [result() for result in results]

@@ -1,0 +1,46 @@
+"""Intermediate results, kept on shared storage so that they outlive any executor."""
+
+import tempfile
+import uuid
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import DataFrame, SparkSession
+
+from billgauge import filesystem
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_run_folders: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without."""
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.gettempdir()
+    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path inside this application's own folder, which is removed when it ends."""
+    shared = shared_folder(spark)
+    made = _run_folders.setdefault(spark, {})
+    if shared not in made:
+        folder = f"{shared.rstrip('/')}/billgauge-{uuid.uuid4().hex}"
+        filesystem.make_temporary_folder(spark, folder)
+        made[shared] = folder
+    return f"{made[shared]}/{name}-{uuid.uuid4().hex}"
+
+
+def stage(rows: DataFrame, name: str) -> DataFrame:
+    """Write the rows to scratch space and read them back.
+
+    This cuts the lineage and fixes the content, like a reliable checkpoint. Being Parquet, it also
+    lets later steps prune columns and choose joins by true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
