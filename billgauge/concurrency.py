@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -36,7 +37,7 @@ def started(
         return lambda: future.result(max(0.0, begun + seconds - time.monotonic()))
 
     with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
-        futures = [pool.submit(run, action) for action in actions]
+        futures = [pool.submit(copy_context().run, run, action) for action in actions]
         try:
             yield [result_of(future) for future in futures]
         finally:

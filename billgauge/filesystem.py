@@ -1,5 +1,8 @@
 """Folder listings and small files on any file system that the Spark session can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -12,11 +15,6 @@ class Entry(NamedTuple):
     is_folder: bool
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     files, location = _resolve(spark, path)
@@ -46,10 +44,32 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that must be new, and have it removed when the application ends."""
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Make a new folder inside ``parent``, and have it removed when the application ends."""
+    path = _new_folder(spark, parent)
     files, location = _resolve(spark, path)
-    if files.exists(location):
-        raise FileExistsError(path)
-    files.mkdirs(location)
     files.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside ``parent``, and remove it when the block ends."""
+    path = _new_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        files, location = _resolve(spark, path)
+        files.delete(location, True)
+
+
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    path = f"{parent.rstrip('/')}/billgauge-{uuid.uuid4().hex}"
+    files, location = _resolve(spark, path)
+    files.mkdirs(location)
+    return path
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -17,9 +17,14 @@ def is_value_name(name: Column) -> Column:
     return name.isNotNull() & name.startswith(VALUE_MARK)
 
 
-def is_valid_name(name: Column) -> Column:
-    """Whether the name can be that of a label or metric. Never null."""
-    return name.isNotNull() & name.rlike(rf"\A{NAME_PATTERN}\z")
+def are_valid_names(names: Column) -> Column:
+    """Whether all names in the array match :data:`NAME_PATTERN`, in one match for all of them.
+
+    Of the names made of valid characters, only the empty one and those that start with a digit
+    sort before ``A``.
+    """
+    characters = F.array_join(names, "", null_replacement="?")
+    return characters.rlike(r"\A[A-Za-z0-9_]*\z") & (F.nvl(F.array_min(names), F.lit("A")) >= "A")
 
 
 def metric_name(value_name: Column) -> Column:
@@ -27,6 +32,11 @@ def metric_name(value_name: Column) -> Column:
     return F.concat(F.lit(METRIC_PREFIX), F.substr(value_name, F.lit(len(VALUE_MARK) + 1)))
 
 
+def folded(label: Column) -> Column:
+    """One spelling for the labels that differ only in case or outer spaces."""
+    return F.upper(F.trim(label))
+
+
 def label_pair(name: Column, value: Column) -> Column:
     """``name="value"``, with the value escaped."""
     for plain, escaped in _ESCAPES:

@@ -10,9 +10,12 @@ at double precision, so that no finite number is rounded away or overflows.
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-DECIMAL_TEXT = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 UNITS_PER_ONE = 1e10
-LIMIT_OF_UNITS = 1e7
+# Larger values go to the remainder as a whole, so that units stay far below the limit of a long.
+LARGEST_IN_UNITS = 1e7
+
+# Among texts of these characters, the cast to double accepts exactly the decimal numbers.
+_DECIMAL_CHARACTERS = r"\A *[0-9.eE+-]+ *\z"
 
 
 def is_finite(value: Column) -> Column:
@@ -26,7 +29,7 @@ def number(cell: Column) -> Column:
     A bare cast would also accept ``NaN``, ``Infinity``, ``1d`` and hexadecimal floats.
     """
     value = cell.try_cast("double")
-    return F.when(cell.rlike(DECIMAL_TEXT) & is_finite(value), value)
+    return F.when(cell.rlike(_DECIMAL_CHARACTERS) & is_finite(value), value)
 
 
 def positive(value: Column) -> Column:
@@ -36,8 +39,8 @@ def positive(value: Column) -> Column:
 
 def to_parts(value: Column) -> tuple[Column, Column]:
     """A double as whole decimal units and a remainder, to be summed separately."""
-    units = F.when(F.abs(value) < LIMIT_OF_UNITS, F.rint(value * UNITS_PER_ONE)).otherwise(0.0)
-    return units.cast("long").cast("decimal(18,0)"), value - units / UNITS_PER_ONE
+    units, remainder = _split(value)
+    return units.cast("decimal(18,0)"), remainder
 
 
 def from_parts(units: Column, remainder: Column) -> Column:
@@ -58,8 +61,13 @@ def total_where(condition: Column, value: Column) -> Column:
 
 def combine(*terms: tuple[int, Column]) -> Column:
     """The exact sum of ``factor * value`` over the given terms of one row."""
-    parts = [(factor, *to_parts(value)) for factor, value in terms]
+    parts = [(factor, *_split(value)) for factor, value in terms]
     return from_parts(
         sum(units * factor for factor, units, _ in parts),
         sum(remainder * factor for factor, _, remainder in parts),
     )
+
+
+def _split(value: Column) -> tuple[Column, Column]:
+    units = F.when(F.abs(value) < LARGEST_IN_UNITS, F.rint(value * UNITS_PER_ONE)).otherwise(0.0)
+    return units.cast("long"), value - units / UNITS_PER_ONE

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 REPORT_SUFFIX = ".csv"
 _PERIOD = r"\A[0-9]{14}-[0-9]{14}\z"
+_REPORT_KEY = r"\A[0-9]{14}-[0-9]{14}\.csv\z"
 
 
 def _compact_time(digits: Column) -> Column:
@@ -43,8 +44,8 @@ def report_key(period: Column) -> Column:
 
 def period_folder(report_file: Column) -> Column:
     """A safe folder name for a report: its period, or a digest if it is named otherwise."""
-    period = period_of(report_file)
-    return F.when(period.rlike(_PERIOD), period).otherwise(F.sha2(report_file, 256))
+    period = F.substring_index(report_file, ".", 1)
+    return F.when(report_file.rlike(_REPORT_KEY), period).otherwise(F.sha2(report_file, 256))
 
 
 def period_label(start: Column, end: Column) -> Column:

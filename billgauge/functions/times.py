@@ -46,6 +46,11 @@ def utc_day(time: Column) -> Column:
     return F.date_from_unix_date((floor_micros(F.unix_micros(time), DAY) / DAY).cast("int"))
 
 
+def week_number(time: Column) -> Column:
+    """A number that rises by one every seven days."""
+    return F.floor(F.unix_seconds(time) / (7 * DAY // SECOND))
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """The microseconds from ``start`` to ``end``."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billgauge.functions.hashes import row_hash
 from billgauge.functions.numbers import number, total
 from billgauge.functions.periods import period_folder
 from billgauge.sinks.tables import Table
@@ -28,7 +29,7 @@ def store_by_report(rows: DataFrame, path: str) -> DataFrame:
 
 
 def archive_usage(lines: DataFrame, path: str) -> DataFrame:
-    """Archive usage lines with their cells unchanged, and their ``amount`` and ``cost`` as numbers."""
+    """Archive usage lines with their cells unchanged, and ``amount`` and ``cost`` as numbers."""
     numbers = {"amount": number(F.col("usage_amount")), "cost": number(F.col("unblended_cost"))}
     return store_by_report(lines.withColumns(numbers), path)
 
@@ -47,7 +48,6 @@ def control_totals(archive: DataFrame) -> DataFrame:
 
 def _fingerprints(rows: DataFrame) -> dict[str, tuple]:
     """Each period's number of rows and sum of row hashes, which no row order changes."""
-    cells = [F.col(name) for name in rows.columns]
-    row_hash = F.xxhash64(*cells, *(cell.isNull() for cell in cells)).cast("decimal(20,0)")
-    periods = rows.groupBy(FOLDER_COLUMN).agg(F.count("*"), F.sum(row_hash))
+    hashed = row_hash([F.col(name) for name in rows.columns]).cast("decimal(20,0)")
+    periods = rows.groupBy(FOLDER_COLUMN).agg(F.count("*"), F.sum(hashed))
     return {period: tuple(fingerprint) for period, *fingerprint in periods.collect()}

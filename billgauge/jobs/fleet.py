@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billgauge.concurrency import together
 from billgauge.functions.periods import is_period, period_end
 from billgauge.jobs.stores import Stores
 from billgauge.jobs.sync import lacks_time, listings, plan_sync, planned_states
@@ -13,8 +14,8 @@ from billgauge.operators.catalog import REPORT, UPLOAD, report_uploads, upload_r
 from billgauge.operators.joins import matching
 from billgauge.operators.rollups import shipped_gauges
 from billgauge.operators.rows import computed_once
+from billgauge.scratch import stage
 from billgauge.sinks.quarantine import malformed_keys, malformed_records, unreadable_states
-from billgauge.sinks.scratch import stage
 from billgauge.sources.report_kinds import ALLOCATION, USAGE, ReportKind
 from billgauge.sources.report_text import read_lines, report_totals
 from billgauge.sources.sync_states import mark_fetched, read_states, state_document
@@ -33,15 +34,18 @@ def start_up(
     uploads = report_uploads(objects)
     plan = plan_sync(uploads, stores.states.read(), now)
     stores.cache.fetch(plan.where("readable").select("bucket_name", F.inline("listed")), uploads)
-    stores.states.write(planned_states(plan))
 
     cached = stores.cache.read()
     newest = cached.groupBy("bucket_name").agg(F.max("period").alias("period"))
     current = matching(cached, stage(newest, "current"), REPORT)
-    stores.quarantine.add(
-        malformed_keys(objects), unreadable_states(plan), malformed_records(current)
+    together(
+        objects.sparkSession,
+        lambda: _publish(current, stores, kinds),
+        lambda: stores.states.write(planned_states(plan)),
+        lambda: stores.quarantine.add(
+            malformed_keys(objects), unreadable_states(plan), malformed_records(current)
+        ),
     )
-    _publish(current, stores, kinds)
     return stores.snapshot.read()
 
 
@@ -64,9 +68,14 @@ def refresh(
     )
     stores.cache.fetch(running, uploads)
     current = matching(stores.cache.read(), running, REPORT)
-    stores.states.write(_refreshed_states(matching(running, current, REPORT), now))
-    stores.quarantine.add(unreadable_states(plan), malformed, malformed_records(current))
-    _publish(current, stores, kinds)
+    together(
+        objects.sparkSession,
+        lambda: _publish(current, stores, kinds),
+        lambda: stores.states.write(_refreshed_states(matching(running, current, REPORT), now)),
+        lambda: stores.quarantine.add(
+            unreadable_states(plan), malformed, malformed_records(current)
+        ),
+    )
     return (
         running.drop("object_id")
         .join(report_totals(current, UPLOAD), REPORT, "left")

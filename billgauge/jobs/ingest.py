@@ -25,7 +25,10 @@ class AllocationRecords(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        cells = (f"{c} {'double' if c in ALLOCATION.numeric else 'string'}" for c in ALLOCATION.headers)
+        cells = (
+            f"{name} {'double' if name in ALLOCATION.numeric else 'string'}"
+            for name in ALLOCATION.headers
+        )
         schema = (
             "bucket_name string, period string, object_id long, modified_at timestamp, "
             f"record_no long, {', '.join(cells)}, record string, status string"

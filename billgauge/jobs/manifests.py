@@ -8,7 +8,7 @@ from billgauge.functions.numbers import total
 from billgauge.operators.costs import charges
 from billgauge.operators.joins import without
 from billgauge.operators.rows import last_per_key
-from billgauge.sinks.scratch import stage
+from billgauge.scratch import stage
 from billgauge.sinks.tables import Table, publish
 from billgauge.sources.manifests import read_manifests
 from billgauge.sources.report_kinds import USAGE
@@ -69,7 +69,8 @@ class ManifestReports:
         ``broken_chunk``. Each chunk is inflated once, and a report's chunks in parallel.
         """
         latest = last_per_key(uploads, REPORT, UPLOAD_ORDER)
-        pending = stage(read_manifests(without(latest, self.accepted(), ["manifest_id"])), "pending")
+        not_loaded = without(latest, self.accepted(), ["manifest_id"])
+        pending = stage(read_manifests(not_loaded), "pending")
         ok = F.col("verdict") == "ok"
         named = pending.where(ok).select(
             *REPORT, "manifest_id", "assembly_id", F.explode("report_keys").alias("object_key")
@@ -91,8 +92,9 @@ class ManifestReports:
         records = read_records(without(texts, verdicts.where(~ok), ["manifest_id"]), USAGE.headers)
         status = F.col("status")
         as_written = F.when(status == "malformed", F.col("record"))
+        records = records.where(status != "header").withColumn("record", as_written)
         number = self.ledger.next_number()
-        self.records.write(records.where(status != "header").withColumn("record", as_written), number)
+        self.records.write(records, number)
         self.ledger.write(verdicts, number)
 
     def accepted(self) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billgauge.concurrency import together
 from billgauge.operators import gauges
 from billgauge.operators.gauges import SERIES_KEY, WRITE_ORDER
 from billgauge.operators.joins import lookup, without
 from billgauge.operators.rows import computed_once, first_per_key, last_per_key
-from billgauge.sinks.scratch import stage
+from billgauge.scratch import stage
 from billgauge.sinks.tables import Table
 
 _METRIC = ["bucket_name", "metric"]
@@ -26,9 +27,8 @@ class GaugeRegistry:
     def __init__(self, spark: SparkSession, path: str):
         metric = "bucket_name string, metric string"
         self.families = Table(spark, f"{path}/families", f"{metric}, expected string", _METRIC)
-        self.snapshot = Table(
-            spark, f"{path}/snapshot", f"{metric}, labels string, value double, {_WRITE}", SERIES_KEY
-        )
+        series = f"{metric}, labels string, value double, {_WRITE}"
+        self.snapshot = Table(spark, f"{path}/snapshot", series, SERIES_KEY)
         self.dropped = Table(
             spark,
             f"{path}/dropped",
@@ -39,22 +39,28 @@ class GaugeRegistry:
 
     def apply(self, rows: DataFrame) -> None:
         """Set the gauges of these wide rows. A row never replaces the value of a later one."""
-        judged = lookup(rows.withColumn("names", gauges.column_names()), self._refused(rows), _SHAPE)
-        reason = F.coalesce("refusal", gauges.cell_fault(F.get("faulty", 0)))
-        dropped = computed_once(judged, faulty=gauges.faulty_cells()).where(
-            F.col("refusal").isNotNull() | (F.size("faulty") > 0)
-        )
-        columns = self.dropped.schema.names
-        self.dropped.write(dropped.withColumn("reason", reason).select(*columns).distinct())
+        shaped = rows.withColumn("names", gauges.column_names())
+        judged = lookup(shaped, self._refused(rows), _SHAPE)
+        together(rows.sparkSession, lambda: self._set(judged), lambda: self._drop(judged))
 
+    def _set(self, judged: DataFrame) -> None:
         order = F.struct(*WRITE_ORDER)
         samples = gauges.samples(judged.where(F.col("refusal").isNull()))
         stored = self.snapshot.read().select(*SERIES_KEY, order.alias("stored"))
         last = lookup(last_per_key(samples, SERIES_KEY, WRITE_ORDER), stored, SERIES_KEY)
         self.snapshot.write(last.where(F.col("stored").isNull() | (order > F.col("stored"))))
 
+    def _drop(self, judged: DataFrame) -> None:
+        reason = F.coalesce("refusal", gauges.cell_fault(F.get("faulty", 0)))
+        dropped = (
+            computed_once(judged, faulty=gauges.faulty_cells())
+            .where(F.col("refusal").isNotNull() | (F.size("faulty") > 0))
+            .withColumn("reason", reason)
+        )
+        self.dropped.write(dropped.select(*self.dropped.schema.names).distinct())
+
     def _refused(self, rows: DataFrame) -> DataFrame:
-        """Register the new metrics, and return the shapes that may not publish, with ``refusal``."""
+        """Register new metrics, and return the shapes that may not publish, with ``refusal``."""
         shapes = stage(gauges.shapes(rows), "shapes")
         claims = gauges.metric_claims(shapes)
         unclaimed = without(claims, self.families.read(), _METRIC)
@@ -75,9 +81,12 @@ def upsert_values(snapshot: Table, series: DataFrame) -> DataFrame:
     ``status`` is ``added``, ``replaced`` or ``kept``, and ``old_value`` the value stored before.
     """
     stored = snapshot.read().withColumnRenamed("value", "old_value")
-    fresh = snapshot.write(series)
+    fresh = snapshot.rows_of(snapshot.write(series))
     value, old_value = F.col("value"), F.col("old_value")
     status = F.when(old_value.isNull(), "added").when(value.isNull(), "kept").otherwise("replaced")
     return stored.join(fresh, snapshot.key, "full").select(
-        *snapshot.key, status.alias("status"), F.coalesce(value, old_value).alias("value"), old_value
+        *snapshot.key,
+        status.alias("status"),
+        F.coalesce(value, old_value).alias("value"),
+        old_value,
     )

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from billgauge.jobs.stores import ReportCache
 from billgauge.operators.catalog import REPORT, UPLOAD, UPLOAD_ORDER, report_uploads, with_bodies
 from billgauge.operators.joins import matching, without
-from billgauge.sinks.scratch import stage
+from billgauge.scratch import stage
 from billgauge.sinks.tables import Table
 from billgauge.sources.report_text import report_totals
 
 
 def reload_log(spark: SparkSession, path: str) -> Table:
-    """Per report, its last comparison: the ``first`` (cached) copy against the ``latest`` upload."""
+    """Each report's last comparison: its ``first`` (cached) copy against the ``latest`` upload."""
     schema = (
         "bucket_name string, period string, uploads long, first_object_id long, "
         "latest_object_id long, changed boolean, first_records long, latest_records long, "
@@ -60,7 +60,7 @@ def reload_reports(
         .withColumn("changed", ~F.col("first.body").eqNullSafe(F.col("latest.body"))),
         "pairs",
     )
-    comparisons = log.write(_compare(pairs))
+    comparisons = log.rows_of(log.write(_compare(pairs)))
     cache.write(pairs.where("changed").select(*REPORT, "latest.*"))
     return comparisons
 

@@ -28,7 +28,8 @@ SHIPPED_LABELS = (
 class ReportCache(Table):
     """One upload of each fetched report, by bucket and period.
 
-    Reports are rows rather than files or folders, as a fleet has millions of small ones.
+    Reports are rows rather than files or folders, as a fleet has millions of small ones. Files are
+    sorted by bucket and period, so that a read of one bucket skips the pages of the others.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -37,9 +38,10 @@ class ReportCache(Table):
         )
         super().__init__(spark, path, schema, REPORT)
 
-    def fetch(self, wanted: DataFrame, uploads: DataFrame) -> DataFrame:
-        """Copy the wanted uploads of the reports that are not cached yet, and return the copies."""
-        return self.write(with_bodies(without(wanted, self.read(), REPORT), uploads))
+    def fetch(self, wanted: DataFrame, uploads: DataFrame) -> None:
+        """Copy the wanted uploads of the reports that are not cached yet."""
+        copies = with_bodies(without(wanted, self.read(), REPORT), uploads)
+        self.write(copies.sortWithinPartitions(*REPORT))
 
 
 class StateTable(Table):

@@ -34,11 +34,11 @@ def anomaly_scores(lines: DataFrame, threshold: float = 3.5) -> DataFrame:
         )
 
     def rise(value: Column) -> Column:
-        later, earlier = (F.median(F.when(half, value)).over(series) for half in (time > 0, time < 0))
-        return later - earlier
+        later, earlier = (F.median(F.when(half, value)) for half in (time > 0, time < 0))
+        return later.over(series) - earlier.over(series)
 
     days, residual = F.col("days"), log_cost - F.col("fitted")
-    slope = F.when(days >= DAYS_FOR_TREND, rise(F.col("without_rhythm")) / rise(time)).otherwise(0.0)
+    slope = F.when(days < DAYS_FOR_TREND, 0.0).otherwise(rise(F.col("without_rhythm")) / rise(time))
     deviation = F.median(F.abs(residual)).over(series) * MAD_TO_DEVIATION
     score = F.when(days >= DAYS_FOR_SCORE, residual / F.greatest(deviation, F.lit(LEAST_DEVIATION)))
     day_number = F.unix_date("day")

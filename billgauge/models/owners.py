@@ -14,7 +14,7 @@ from billgauge.operators.costs import names_resource, with_usage_day
 from billgauge.operators.joins import lookup
 from billgauge.operators.resources import team_tag
 from billgauge.operators.rows import last_per_key
-from billgauge.sinks.scratch import stage
+from billgauge.scratch import stage
 
 
 def predict_teams(lines: DataFrame, train_before: date) -> DataFrame:
@@ -41,7 +41,10 @@ def _resources(lines: DataFrame, train_before: date) -> DataFrame:
         .when(F.col("day") < F.lit(train_before), "train")
         .otherwise("test")
     )
-    last_known = (F.max_by(t, F.when(F.col(t).isNotNull(), F.col("line_id"))).alias(t) for t in traits)
+    last_known = (
+        F.max_by(trait, F.when(F.col(trait).isNotNull(), F.col("line_id"))).alias(trait)
+        for trait in traits
+    )
     return (
         with_usage_day(lines.where(names_resource()))
         .withColumn("known_team", team_tag())

@@ -7,10 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billgauge.concurrency import together
 from billgauge.functions.numbers import total
-from billgauge.jobs.concurrency import together
-from billgauge.operators.costs import COMPONENTS, with_component_costs
-from billgauge.sinks.scratch import stage
+from billgauge.operators.costs import COMPONENTS, COSTS, priced
+from billgauge.scratch import stage
 
 SHARES = [f"{usage_type}_share" for usage_type in COMPONENTS]
 
@@ -18,9 +18,10 @@ SHARES = [f"{usage_type}_share" for usage_type in COMPONENTS]
 def cost_shares(lines: DataFrame) -> DataFrame:
     """For each named workload that has a cost, the share of each component in it."""
     sums = (
-        with_component_costs(lines.dropna(subset="alloc_name"))
+        priced(lines.dropna(subset="alloc_name"))
         .groupBy("alloc_name")
-        .agg(*(total(cost).alias(share) for (cost, _), share in zip(COMPONENTS.values(), SHARES)))
+        .agg(*(total(cost).alias(share) for cost, share in zip(COSTS, SHARES)))
+        .fillna(0.0)
         .withColumn("whole", sum(map(F.col, SHARES)))
         .where(F.col("whole") > 0)
     )

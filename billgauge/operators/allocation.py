@@ -5,11 +5,19 @@ from pyspark.sql import functions as F
 
 from billgauge.functions.numbers import number, total, total_where
 from billgauge.functions.times import DAY, SECOND, floor_micros, iso_time, seconds_between
-from billgauge.operators.costs import cost_components, with_line_cost
+from billgauge.operators.costs import (
+    COMPONENTS,
+    COSTS,
+    by_component,
+    component_costs,
+    priced,
+    with_line_cost,
+)
 from billgauge.operators.joins import lookup
 from billgauge.operators.ordered import merge_intervals
 from billgauge.operators.rows import computed_once
 from billgauge.operators.versions import current_and_prior
+from billgauge.scratch import stage
 from billgauge.sources.report_kinds import ALLOCATION
 
 IDLE_TYPE = "idle"
@@ -24,7 +32,7 @@ def period_delta(lines: DataFrame) -> DataFrame:
     cost, current, prior = F.col("cost"), F.col("current_cost"), F.col("prior_cost")
     status = F.when(prior == 0, "new").when(current == 0, "gone").otherwise("both")
     return (
-        cost_components(both)
+        component_costs(both, ["report_file", "alloc_name"])
         .groupBy("alloc_name", "usage_type")
         .agg(
             total_where(is_current, cost).alias("current_cost"),
@@ -37,16 +45,26 @@ def period_delta(lines: DataFrame) -> DataFrame:
 
 def efficiency_waste(lines: DataFrame) -> DataFrame:
     """The cost of the CPU and memory that each workload requests but does not use."""
-    cost, efficiency = F.col("cost"), F.col("efficiency")
-    return (
-        computed_once(cost_components(lines, ("cpu", "ram")), efficiency=F.col("amount"))
-        .where(efficiency >= 0)
-        .groupBy("report_file", "alloc_name", "usage_type")
-        .agg(
+    keys = ["report_file", "alloc_name"]
+
+    def sums(cost: Column, efficiency: Column) -> Column:
+        cost = F.when(efficiency >= 0, cost)
+        return F.struct(
             total(cost).alias("cost"),
             (total(cost * efficiency) / total(cost)).alias("efficiency"),
             total_where(efficiency < 1, cost * (1 - efficiency)).alias("wasted_cost"),
         )
+
+    measured = {
+        usage_type: sums(F.col(cost), F.col(efficiency)).alias(usage_type)
+        for usage_type, (cost, efficiency) in COMPONENTS.items()
+        if efficiency
+    }
+    workloads = priced(lines).groupBy(*keys).agg(*measured.values())
+    return (
+        by_component(workloads, keys, sums={name: F.col(name) for name in measured})
+        .select(*keys, "usage_type", "sums.*")
+        .where(F.col("cost").isNotNull())
     )
 
 
@@ -54,16 +72,12 @@ def idle_share(lines: DataFrame) -> DataFrame:
     """Charge each report's idle cost to its workloads, in proportion to their own cost."""
     pool = ["report_file", "usage_type"]
     idle, cost, own = F.col("idle"), F.col("cost"), F.col("own_cost")
-    workloads = (
-        cost_components(lines)
-        .groupBy(*pool, "alloc_name", F.col("alloc_type").eqNullSafe(IDLE_TYPE).alias("idle"))
-        .agg(total(cost).alias("cost"))
-    )
+    marked = lines.withColumn("idle", F.col("alloc_type").eqNullSafe(IDLE_TYPE))
+    workloads = stage(component_costs(marked, ["report_file", "alloc_name", "idle"]), "workloads")
     pools = workloads.groupBy(*pool).agg(
         F.try_divide(total_where(idle, cost), total_where(~idle, cost)).alias("markup")
     )
-    # Filtering on the sum, not on the key, lets both branches share one scan and shuffle.
-    payers = workloads.withColumn("own_cost", F.when(~idle, cost)).where(own.isNotNull())
+    payers = workloads.where(~idle).withColumnRenamed("cost", "own_cost")
     share = own * F.col("markup")
     return lookup(payers, pools, pool).select(
         *pool, "alloc_name", own, share.alias("idle_share"), (own + share).alias("total_cost")
@@ -82,10 +96,11 @@ def daily_proration(lines: DataFrame) -> DataFrame:
     """Spread each line's cost evenly over its window, and sum it per workload and UTC day."""
     start, end, midnight = F.unix_micros("start"), F.unix_micros("end"), F.col("midnight")
     on_day = F.least(end, midnight + DAY) - F.greatest(start, midnight)
+    midnights = F.sequence(floor_micros(start, DAY), end - 1, F.lit(DAY))
     return (
         with_line_cost(_usable_windows(lines))
         .where(F.col("cost") > 0)
-        .withColumn("midnight", F.explode(F.sequence(floor_micros(start, DAY), end - 1, F.lit(DAY))))
+        .withColumn("midnight", F.explode(midnights))
         .groupBy("alloc_name", F.date_from_unix_date((midnight / DAY).cast("int")).alias("day"))
         .agg(
             total(F.col("cost") * (on_day / (end - start))).alias("cost"),
@@ -120,11 +135,8 @@ def workload_churn(lines: DataFrame) -> DataFrame:
     Every window here sees one row per report at most, however many lines there are.
     """
     name, previous = F.col("name"), F.col("previous")
-    appearances = (
-        with_line_cost(lines)
-        .select("report_file", F.when(F.col("cost") > 0, F.col("alloc_name")).alias("name"))
-        .distinct()
-    )
+    active_name = F.when(F.coalesce(*COSTS).isNotNull(), F.col("alloc_name"))
+    appearances = priced(lines).select("report_file", active_name.alias("name")).distinct()
     last_active = F.lag("report_file").over(Window.partitionBy(name).orderBy("report_file"))
     reports = (
         appearances.withColumn("previous", last_active)
@@ -157,7 +169,7 @@ def cell_audit(lines: DataFrame) -> DataFrame:
     it a hash aggregate, where otherwise every cell would be sorted.
     """
     cell, value, invalid = F.col("cell"), F.col("value"), F.col("invalid")
-    cells = lines.unpivot(["report_file", "line_id"], list(ALLOCATION.numeric), "column_name", "cell")
+    cells = lines.unpivot(["report_file", "line_id"], ALLOCATION.numeric, "column_name", "cell")
     counts: dict[str, Column] = {
         "null_cells": cell.isNull(),
         "invalid_cells": cell.isNotNull() & value.isNull(),

@@ -21,7 +21,7 @@ from billgauge.functions.times import seconds_between
 from billgauge.operators.joins import lookup
 from billgauge.operators.ordered import Running, last_known, with_preceding
 from billgauge.operators.rows import computed_once, last_per_key, top_per_key
-from billgauge.sinks.scratch import stage
+from billgauge.scratch import stage
 from billgauge.sources.report_kinds import ALLOCATION, USAGE
 from billgauge.sources.report_text import with_record_counts
 from billgauge.sources.sync_states import fetch_time
@@ -62,7 +62,7 @@ def with_bodies(wanted: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def catalog(objects: DataFrame, now: datetime) -> DataFrame:
-    """One row per ``.csv`` key: its period, whether that is recent or over, and its latest upload."""
+    """Per ``.csv`` key: its period, whether that is recent or over, and its latest upload."""
     period, well_formed = F.col("period"), F.col("well_formed")
     size = F.octet_length("body").cast("long").alias("size_bytes")
     named = objects.withColumn("period", period_of(F.col("object_key"))).where(period.isNotNull())

@@ -1,11 +1,11 @@
 """The costs in allocation and usage lines, as every report and analysis reads them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billgauge.functions.numbers import combine, number, total
+from billgauge.functions.numbers import combine, number, positive, total
 from billgauge.functions.times import utc_day
 from billgauge.operators.rows import computed_once
 
@@ -17,33 +17,54 @@ COMPONENTS = {
     "load_balancer": ("load_balancer_cost", None),
     "pv": ("pv_cost", None),
 }
+COSTS = [cost for cost, _ in COMPONENTS.values()]
 
 
-def cost_components(lines: DataFrame, usage_types: Sequence[str] = tuple(COMPONENTS)) -> DataFrame:
-    """One row per allocation line and ``usage_type`` whose ``cost`` is above zero, in one scan.
+def priced(lines: DataFrame) -> DataFrame:
+    """Allocation lines with their cost and efficiency cells as numbers.
 
-    ``amount`` is the efficiency, null if unreadable, and zero for components that have none.
+    A cost that is not above zero is null, and so is the efficiency that goes with it.
     """
-    pairs = (part for kind in usage_types for part in (F.lit(kind), F.col(COMPONENTS[kind][0])))
-    amount = F.lit(0.0)
-    for kind in usage_types:
-        if efficiency := COMPONENTS[kind][1]:
-            amount = F.when(F.col("usage_type") == kind, number(F.col(efficiency))).otherwise(amount)
-    stacked = lines.select("*", F.stack(F.lit(len(usage_types)), *pairs).alias("usage_type", "cost"))
-    paid = computed_once(stacked, cost=number(F.col("cost"))).where(F.col("cost") > 0)
-    return paid.withColumn("amount", amount)
+    numbers = lines.withColumns({cost: number(F.col(cost)) for cost in COSTS})
+    costs = {cost: positive(F.col(cost)) for cost in COSTS}
+    efficiencies = {
+        efficiency: F.when(F.col(cost) > 0, number(F.col(efficiency)))
+        for cost, efficiency in COMPONENTS.values()
+        if efficiency
+    }
+    return numbers.withColumns(costs | efficiencies)
+
+
+def by_component(
+    rows: DataFrame, keep: Sequence[Column | str], **measures: Mapping[str, Column]
+) -> DataFrame:
+    """Unpivot: one row per row and ``usage_type``, where each measure has a column per type.
+
+    Callers sum the wide rows first. A line's labels are then hashed and shuffled once, not once
+    for each of its components.
+    """
+    usage_types = next(iter(measures.values()))
+    cells = [
+        cell
+        for usage_type in usage_types
+        for cell in (F.lit(usage_type), *(columns[usage_type] for columns in measures.values()))
+    ]
+    stacked = F.stack(F.lit(len(usage_types)), *cells)
+    return rows.select(*keep, stacked.alias("usage_type", *measures))
 
 
-def with_component_costs(lines: DataFrame) -> DataFrame:
-    """Turn the five cost cells of allocation lines into numbers; zero unless above zero."""
-    costs = {name: F.greatest(number(F.col(name)), F.lit(0.0)) for name, _ in COMPONENTS.values()}
-    return computed_once(lines, **costs)
+def component_costs(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``cost`` of allocation lines per key and ``usage_type``, where there is any."""
+    sums = priced(lines).groupBy(*keys).agg(*(total(cost).alias(cost) for cost in COSTS))
+    costs = {usage_type: F.col(cost) for usage_type, (cost, _) in COMPONENTS.items()}
+    return by_component(sums, keys, cost=costs).where(F.col("cost").isNotNull())
 
 
 def with_line_cost(lines: DataFrame) -> DataFrame:
     """Add ``cost``, the sum of an allocation line's positive components."""
-    cost = combine(*((1, F.col(name)) for name, _ in COMPONENTS.values()))
-    return computed_once(with_component_costs(lines), cost=cost)
+    costs = {cost: F.greatest(number(F.col(cost)), F.lit(0.0)) for cost in COSTS}
+    whole = combine(*((1, F.col(cost)) for cost in COSTS))
+    return computed_once(lines.withColumns(costs), cost=whole)
 
 
 def with_usage_cost(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,12 @@ hold values and all others are labels. Rows that share a ``row_id`` are copies a
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billgauge.functions.labels import is_valid_name, is_value_name, label_set_of_pairs, metric_name
+from billgauge.functions.labels import (
+    are_valid_names,
+    is_value_name,
+    label_set_of_pairs,
+    metric_name,
+)
 from billgauge.functions.numbers import number
 from billgauge.operators.rows import computed_once
 
@@ -22,7 +27,7 @@ def column_names() -> Column:
 
 def name_fault(names: Column) -> Column:
     """``bad_name`` or ``repeated_name`` if these column names cannot be published, else null."""
-    return F.when(~F.forall(names, is_valid_name), "bad_name").when(
+    return F.when(~are_valid_names(names), "bad_name").when(
         F.size(F.array_distinct(names)) < F.size(names), "repeated_name"
     )
 
@@ -133,37 +138,38 @@ def rejected_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_samples(rows: DataFrame) -> DataFrame:
-    """Replace ``cells`` by the text ``labels`` and ``samples`` of ``metric`` and ``value``.
+def samples(rows: DataFrame, keep_barren: bool = False) -> DataFrame:
+    """``metric``, ``labels`` as text and ``value`` for each value of each sound row.
 
-    A row with any fault in its names or cells has no samples at all.
+    A row with any fault in its names or cells gives no sample at all, or with ``keep_barren`` one
+    in which these three are null. Copies of a row give copies of its samples.
     """
 
-    def sample(cell: Column) -> Column:
-        metric, value = metric_name(cell["column_name"]), number(cell["cell_text"])
-        return F.struct(metric.alias("metric"), value.alias("value"))
-
     def is_value(cell: Column) -> Column:
         return is_value_name(cell["column_name"])
 
+    def sample(cell: Column) -> Column:
+        return F.struct(cell["column_name"].alias("name"), number(cell["cell_text"]).alias("value"))
+
     label_cells = F.filter("cells", lambda cell: ~is_value(cell))
     split = computed_once(
         rows,
-        samples=F.transform(F.filter("cells", is_value), sample),
+        values=F.transform(F.filter("cells", is_value), sample),
         labels=label_set_of_pairs(label_cells, "column_name", "cell_text"),
     )
     sound = (
         name_fault(column_names()).isNull()
-        & F.forall("cells.cell_text", lambda text: text.isNotNull())
-        & F.forall("samples.value", lambda value: value.isNotNull())
+        & F.forall("cells", lambda cell: cell["cell_text"].isNotNull())
+        & F.forall("values", lambda cell: cell["value"].isNotNull())
+    )
+    inline = F.inline_outer if keep_barren else F.inline
+    return split.select("*", inline(F.when(sound, F.col("values")))).select(
+        "bucket_name",
+        *WRITE_ORDER,
+        metric_name(F.col("name")).alias("metric"),
+        F.when(F.col("name").isNotNull(), F.col("labels")).alias("labels"),
+        "value",
     )
-    kept = F.when(sound, F.col("samples")).otherwise(F.array())
-    return split.withColumn("samples", kept).drop("cells")
-
-
-def samples(rows: DataFrame) -> DataFrame:
-    """One row per value of each sound row. Copies of a row give copies of its samples."""
-    return with_samples(rows).select("bucket_name", *WRITE_ORDER, "labels", F.inline("samples"))
 
 
 def sample_history(rows: DataFrame) -> DataFrame:

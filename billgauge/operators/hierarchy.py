@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from billgauge.functions.numbers import from_parts, to_parts, total
 from billgauge.operators.costs import charges
 from billgauge.operators.joins import lookup, matching
-from billgauge.sinks.scratch import stage
+from billgauge.scratch import stage
 
 _KEY = ["account_id", "currency_code"]
 _SUMS = ["units", "remainder", "paying_accounts"]
@@ -37,7 +37,7 @@ def account_tree_costs(accounts: DataFrame, lines: DataFrame) -> DataFrame:
         )
         .withColumn("paying_accounts", F.lit(1).cast("long"))
     )
-    own = matching(own, accounts, ["account_id"])
+    own = stage(matching(own, accounts, ["account_id"]), "own")
 
     # In the last level only accounts that lead into a cycle still have an ancestor. These
     # ancestors are the cycles' members, and the least member names its cycle.

@@ -1,18 +1,23 @@
 """Gauges published straight from cached report lines. A gauge is set, never added to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billgauge.functions.numbers import number, total
-from billgauge.operators.costs import charges
-from billgauge.operators.rollups import ALLOCATION_GROUP, allocation_series
-from billgauge.operators.rows import computed_once, last_per_key
+from billgauge.operators.costs import by_component, charges
+from billgauge.operators.rollups import (
+    ALLOCATION_GROUP,
+    WORKLOAD_WINDOW,
+    allocation_sums,
+    component_values,
+)
+from billgauge.operators.rows import computed_once
 
 RESOURCE_LABELS = ["account_id", "resource_id", "usage_type", "currency_code"]
 
 
 def last_line_per_label_set(lines: DataFrame) -> DataFrame:
-    """Publish usage lines unsummed: each report's last line per label set, and how many it hides."""
+    """Usage lines unsummed: each report's last line per label set, and how many it hides."""
     keys = ["report_file", "resource_id", "operation", "usage_type"]
     values = {"amount": number(F.col("usage_amount")), "cost": number(F.col("unblended_cost"))}
     return (
@@ -34,6 +39,31 @@ def resource_cost_series(report: DataFrame) -> DataFrame:
 
 
 def replayed_allocation_series(lines: DataFrame) -> DataFrame:
-    """The series left after publishing all allocation reports in turn: the greatest report wins."""
-    series = allocation_series(lines, ["report_file"])
-    return last_per_key(series, ALLOCATION_GROUP, ["report_file"], versions=F.count("*"))
+    """The series left after publishing all allocation reports in turn: the greatest report wins.
+
+    The window runs over sums, so it sees one row per report at most.
+    """
+    amounts, costs = component_values()
+    reports = Window.partitionBy(*WORKLOAD_WINDOW)
+    sources = {
+        usage_type: F.when(cost.isNotNull() & amounts[usage_type].isNotNull(), F.col("report_file"))
+        for usage_type, cost in costs.items()
+    }
+    contests = {
+        usage_type: F.struct(
+            F.max(source).over(reports).alias("winner"),
+            F.count(source).over(reports).alias("versions"),
+        )
+        for usage_type, source in sources.items()
+    }
+    labelled = allocation_sums(lines, ["report_file"]).dropna(subset=WORKLOAD_WINDOW)
+    series = by_component(
+        labelled.withColumns(contests),
+        [*WORKLOAD_WINDOW, "report_file"],
+        amount=amounts,
+        cost=costs,
+        contest={usage_type: F.col(usage_type) for usage_type in contests},
+    )
+    return series.where(F.col("report_file") == F.col("contest.winner")).select(
+        *ALLOCATION_GROUP, "report_file", "amount", "cost", "contest.versions"
+    )

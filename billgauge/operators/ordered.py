@@ -11,8 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billgauge.functions.times import SECOND, micros_between, utc_day
-from billgauge.sinks.scratch import stage
+from billgauge.functions.times import SECOND, micros_between, week_number
+from billgauge.scratch import stage
+
+# The most rows of one key that a single task is asked to sort as a block.
+ROWS_PER_BLOCK = 250_000
 
 
 class Running(NamedTuple):
@@ -72,6 +75,15 @@ def in_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return stage(ranged.withColumn("block", F.spark_partition_id()), "blocks")
 
 
+def in_bounded_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], calendar: Column
+) -> DataFrame:
+    """Add a ``block``: the ``calendar`` unit, which is free, unless a key crowds one of these."""
+    dated = rows.withColumn("block", calendar)
+    crowded = dated.groupBy(*keys, "block").count().where(F.col("count") > ROWS_PER_BLOCK)
+    return dated if crowded.count() == 0 else in_even_blocks(rows, keys, order)
+
+
 def merge_intervals(intervals: DataFrame, key: str, join_touching: bool) -> DataFrame:
     """Merge each key's intervals from ``start`` to a later ``end`` into spans.
 
@@ -83,7 +95,7 @@ def merge_intervals(intervals: DataFrame, key: str, join_touching: bool) -> Data
     length = micros_between(start, end).cast("decimal(18,0)")
     # Sessions that touch are merged; one microsecond less keeps them apart.
     gap = F.make_interval(secs=(length if join_touching else length - 1) / SECOND)
-    week = F.trunc(utc_day(start), "week")
+    week = week_number(start)
     extent = [F.min(start).alias("start"), F.max(end).alias("end")]
     pieces = stage(
         intervals.groupBy(key, week.alias("week"), F.session_window(start, gap))

@@ -2,21 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billgauge.functions.labels import VALUE_MARK, metric_name
 from billgauge.functions.numbers import number, total
 from billgauge.functions.periods import period_label
-from billgauge.operators.costs import charges, cost_components
-from billgauge.operators.rows import computed_once
+from billgauge.operators.costs import COMPONENTS, by_component, charges, priced
 from billgauge.sources.report_kinds import ALLOCATION, USAGE, ReportKind, require_columns
 
 # Allocation reports name neither a unit nor a currency; their gauges carry these labels.
 ALLOCATION_UNIT = "0"
 ALLOCATION_CURRENCY = "USD"
 
-ALLOCATION_GROUP = ("period", "resource_id", "operation", "item_type", "usage_type")
+WORKLOAD_WINDOW = ("period", "resource_id", "operation", "item_type")
+ALLOCATION_GROUP = (*WORKLOAD_WINDOW, "usage_type")
 USAGE_LABELS = {
     "product_name": "product",
     "operation": "operation",
@@ -27,42 +27,42 @@ USAGE_LABELS = {
 REPORT_ORDER = ("period", "product", "operation")
 
 
-def unpivot_allocation(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One labelled row per allocation line and positive cost component."""
-    require_columns(lines, ALLOCATION.headers)
-    return computed_once(cost_components(lines), metric_amount=F.col("amount")).select(
-        *keep,
-        period_label(F.col("window_start"), F.col("window_end")).alias("period"),
-        F.col("alloc_name").alias("resource_id"),
+def allocation_components(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One labelled row per allocation line and positive cost component, from one scan."""
+    return _unpivot(_labelled(lines), keep)
+
+
+def allocation_sums(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """All costs and efficiencies side by side, summed per ``per``, window and workload."""
+    sums = (total(name).alias(name) for name in ALLOCATION.numeric)
+    return _labelled(lines).groupBy(*per, *WORKLOAD_WINDOW).agg(*sums)
+
+
+def allocation_rollup(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Cost and efficiency per window, workload and component, apart for each value of ``per``."""
+    return _unpivot(allocation_sums(lines, per), per).select(
+        *per,
+        "period",
+        "resource_id",
+        F.col("resource_id").alias("product"),
         "operation",
-        F.col("alloc_type").alias("item_type"),
+        "item_type",
+        F.col("resource_id").alias("item_description"),
         "usage_type",
+        F.lit(ALLOCATION_UNIT).alias("usage_unit"),
         "metric_amount",
-        F.col("cost").alias("metric_cost"),
+        "metric_cost",
+        F.lit(ALLOCATION_CURRENCY).alias("currency"),
     )
 
 
-def allocation_rollup(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Cost and efficiency per window, workload and component, apart for each value of ``per``."""
-    return (
-        unpivot_allocation(lines, per)
-        .groupBy(*per, *ALLOCATION_GROUP)
-        .agg(*(total(name).alias(name) for name in ("metric_amount", "metric_cost")))
-        .select(
-            *per,
-            "period",
-            "resource_id",
-            F.col("resource_id").alias("product"),
-            "operation",
-            "item_type",
-            F.col("resource_id").alias("item_description"),
-            "usage_type",
-            F.lit(ALLOCATION_UNIT).alias("usage_unit"),
-            "metric_amount",
-            "metric_cost",
-            F.lit(ALLOCATION_CURRENCY).alias("currency"),
-        )
-    )
+def component_values() -> tuple[dict[str, Column], dict[str, Column]]:
+    """The amount and the cost of each usage type. The amount is the efficiency, or else zero."""
+    amounts = {
+        usage_type: F.col(efficiency) if efficiency else F.lit(0.0)
+        for usage_type, (_, efficiency) in COMPONENTS.items()
+    }
+    return amounts, {usage_type: F.col(cost) for usage_type, (cost, _) in COMPONENTS.items()}
 
 
 def allocation_series(lines: DataFrame, per: Sequence[str]) -> DataFrame:
@@ -77,7 +77,8 @@ def usage_rollup(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     period = period_label(F.col("bill_start"), F.col("bill_end")).alias("period")
     labels = [F.col(name).alias(label) for name, label in USAGE_LABELS.items()]
     return (
-        computed_once(charges(lines), amount=number(F.col("usage_amount")))
+        charges(lines)
+        .withColumn("amount", number(F.col("usage_amount")))
         .groupBy(*per, period, *labels, F.col("currency_code").alias("currency"))
         .agg(total("amount").alias("metric_amount"), total("cost").alias("metric_cost"))
         .select(*per, "period", *USAGE_LABELS.values(), "metric_amount", "metric_cost", "currency")
@@ -85,9 +86,25 @@ def usage_rollup(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 
 def shipped_gauges(lines: DataFrame, kind: ReportKind, per: Sequence[str]) -> DataFrame:
-    """The kind's roll-up as ``metric`` and ``value`` beside its labels. Rows with a null drop out."""
+    """The kind's roll-up as ``metric``, ``value`` and labels. Rows with a null drop out."""
     rollup = (allocation_rollup if kind is ALLOCATION else usage_rollup)(lines, per).dropna()
     values = [name for name in rollup.columns if name.startswith(VALUE_MARK)]
     labels = [name for name in rollup.columns if name not in values]
     samples = rollup.unpivot(labels, values, "metric", "value")
     return samples.withColumn("metric", metric_name(F.col("metric")))
+
+
+def _labelled(lines: DataFrame) -> DataFrame:
+    require_columns(lines, ALLOCATION.headers)
+    labels = {
+        "period": period_label(F.col("window_start"), F.col("window_end")),
+        "resource_id": F.col("alloc_name"),
+        "item_type": F.col("alloc_type"),
+    }
+    return priced(lines).withColumns(labels)
+
+
+def _unpivot(wide: DataFrame, keep: Sequence[str]) -> DataFrame:
+    amounts, costs = component_values()
+    rows = by_component(wide, [*keep, *WORKLOAD_WINDOW], metric_amount=amounts, metric_cost=costs)
+    return rows.where(F.col("metric_cost").isNotNull())

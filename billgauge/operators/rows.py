@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if the name holds dots or backticks."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def all_present(names: Sequence[str]) -> Column:
     """Whether none of these columns is null."""
     return reduce(operator.and_, (F.col(name).isNotNull() for name in names), F.lit(True))
@@ -19,12 +24,10 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies a projected expression into every filter that mentions it, which repeats
     parsing. It does not look into a generator. Filters on other columns still reach the scan.
     """
-    values = F.struct(*(column.alias(f"_new_{name}") for name, column in columns.items()))
-    return (
-        rows.select("*", F.inline(F.array(values)))
-        .drop(*columns)
-        .withColumnsRenamed({f"_new_{name}": name for name in columns})
-    )
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    replaced = ", ".join(name for name in rows.columns if name in columns)
+    others = F.expr(f"* EXCEPT ({replaced})" if replaced else "*")
+    return rows.select(others, F.inline(F.array(values)))
 
 
 def last_per_key(

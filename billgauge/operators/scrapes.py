@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from billgauge.functions.labels import label_set_of_pairs
 from billgauge.functions.numbers import combine, is_finite, total, total_where
 from billgauge.functions.times import DAY, MINUTE, floor_micros, micros_between, utc_day, utc_hour
 from billgauge.operators.joins import lookup
@@ -36,6 +37,18 @@ def latest_values(samples: DataFrame, keys: Sequence[Column | str]) -> DataFrame
     return usable.groupBy(*keys).agg(F.max(order)["sample_value"].alias("value"))
 
 
+def latest_gauges(series: DataFrame, samples: DataFrame) -> DataFrame:
+    """The last scraped ``value`` of every series, with its ``metric`` and its labels as text."""
+    pairs = F.transform("labels", _without_nulls)
+    return series.join(latest_values(samples, ["series_id"]), "series_id").select(
+        "bucket_name",
+        F.col("metric_name").alias("metric"),
+        label_set_of_pairs(pairs, "label_name", "label_value").alias("labels"),
+        "value",
+        "series_id",
+    )
+
+
 def max_over_time(
     samples: DataFrame, step: int = 5 * MINUTE, look_back: int = 2 * SCRAPE_INTERVAL
 ) -> DataFrame:
@@ -206,12 +219,8 @@ def sum_by_label(series: DataFrame, samples: DataFrame, label: str = "product")
 def label_cardinality(series: DataFrame) -> DataFrame:
     """Per metric and label name: the series that carry it, its values and the commonest one."""
     metric = ["bucket_name", "metric_name"]
-
-    def filled(pair: Column) -> Column:
-        return pair.withField("label_value", F.coalesce(pair["label_value"], F.lit("")))
-
     named = F.filter("labels", lambda pair: pair["label_name"].isNotNull())
-    paired = computed_once(series, pairs=F.array_distinct(F.transform(named, filled)))
+    paired = computed_once(series, pairs=F.array_distinct(F.transform(named, _without_nulls)))
     # A series may give one name several values, and counts for the name at the first of them.
     is_first = F.array_position("pairs.label_name", F.col("pair.label_name")) == F.col("index") + 1
     labels = (
@@ -229,6 +238,11 @@ def label_cardinality(series: DataFrame) -> DataFrame:
     return lookup(labels, series.groupBy(*metric).agg(F.count("*").alias("metric_series")), metric)
 
 
+def _without_nulls(pair: Column) -> Column:
+    fields = ("label_name", "label_value")
+    return F.struct(*(F.coalesce(pair[name], F.lit("")).alias(name) for name in fields))
+
+
 def _by_day(samples: DataFrame) -> DataFrame:
     at = F.col("scraped_at")
     return settled_samples(samples).select(

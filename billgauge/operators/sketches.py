@@ -79,7 +79,7 @@ def heavy_resources(lines: DataFrame, least_share: float = 0.0045) -> DataFrame:
 
 
 def active_resources(lines: DataFrame, trailing_days: int = 30) -> DataFrame:
-    """Distinct resources per product and day, and over the trailing days by merging the sketches."""
+    """Distinct resources per product and day, and over the trailing days by merging sketches."""
     trailing = (
         Window.partitionBy("product_name")
         .orderBy(F.unix_date("day"))

@@ -24,7 +24,7 @@ def alloc_rollup(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def cost_unpivot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All reports as one row per line and cost component, stored by report for further use."""
-    components = rollups.unpivot_allocation(_lines(spark, data_dir), ["line_id", "report_file"])
+    components = rollups.allocation_components(_lines(spark, data_dir), ["line_id", "report_file"])
     key = ["line_id", "usage_type"]
     keyed = components.select(*key, *(name for name in components.columns if name not in key))
     return store_by_report(keyed, output_folder(spark, output))

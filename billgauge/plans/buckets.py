@@ -14,8 +14,8 @@ from billgauge.jobs.stores import ReportCache, Stores
 from billgauge.jobs.sync import sync_reports
 from billgauge.operators import catalog
 from billgauge.plans.defaults import NOW, output_folder
+from billgauge.scratch import stage
 from billgauge.sinks.quarantine import Quarantine, malformed_keys, unreadable_states
-from billgauge.sinks.scratch import stage
 from billgauge.sinks.tables import publish
 from billgauge.sources.report_kinds import ALLOCATION, USAGE
 from billgauge.sources.sync_states import read_states

@@ -4,7 +4,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from billgauge.sinks.scratch import scratch_path
+from billgauge.scratch import scratch_path
 
 # A fixed clock makes results repeatable. Scheduled runs pass their own.
 NOW = datetime(2025, 6, 25, tzinfo=UTC)

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from billgauge.jobs.registry import GaugeRegistry
 from billgauge.operators import gauges, scrapes
 from billgauge.plans.defaults import output_folder
-from billgauge.sinks.exposition import exposition_lines, scraped_gauges, write_exposition
-from billgauge.sinks.scratch import stage
+from billgauge.scratch import stage
+from billgauge.sinks.exposition import exposition_lines, numbered, write_exposition
 from billgauge.sinks.tables import publish
 from billgauge.sources.tables import read_table
 
@@ -36,7 +36,7 @@ def series_long(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def rejected_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the rows that a null or non-numeric cell drops from the gauges, with the reason."""
+    """Quarantine the rows that a null or non-numeric cell drops from the gauges, and say why."""
     return publish(gauges.rejected_rows(_rows(spark, data_dir)), output_folder(spark, output))
 
 
@@ -57,10 +57,10 @@ def query_merge_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_exposition(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export every deployment's latest gauge values as text in the exposition format."""
-    latest = scraped_gauges(_series(spark, data_dir), _samples(spark, data_dir))
+    latest = scrapes.latest_gauges(_series(spark, data_dir), _samples(spark, data_dir))
     lines = stage(exposition_lines(latest), "lines")
     write_exposition(lines, output_folder(spark, output))
-    return lines
+    return numbered(lines)
 
 
 def series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_max_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series' recent maximum on a five-minute grid, which bridges staleness between scrapes."""
+    """Every series' recent maximum on a five-minute grid, to bridge staleness between scrapes."""
     return scrapes.max_over_time(_samples(spark, data_dir))
 
 

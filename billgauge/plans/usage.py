@@ -23,7 +23,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usage_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Amount and cost per billing period, product, operation and usage type in the current report."""
+    """The current report's amount and cost per period, product, operation and usage type."""
     lines = current_report(_lines(spark, data_dir))
     report = rollups.usage_rollup(lines, per=["bill_start", "bill_end"])
     return publish(report.orderBy(*rollups.REPORT_ORDER), output_folder(spark, output))
@@ -43,7 +43,8 @@ def snapshot_upsert(spark: SparkSession, data_dir: str, output: str | None = Non
     """Upsert the current report's resource costs into a snapshot that starts from the prior one."""
     lines, is_current = current_and_prior(_lines(spark, data_dir))
     series = line_gauges.resource_cost_series(lines.where(is_current))
-    snapshot = Table(spark, output_folder(spark, output), series.schema, line_gauges.RESOURCE_LABELS)
+    labels = line_gauges.RESOURCE_LABELS
+    snapshot = Table(spark, output_folder(spark, output), series.schema, labels)
     if snapshot.next_number() == 0:
         snapshot.write(line_gauges.resource_cost_series(lines.where(~is_current)))
     return upsert_values(snapshot, series)

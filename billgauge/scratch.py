@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +13,36 @@ from billgauge import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_run_folders: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+_session_folders: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+
+def stage(rows: DataFrame, name: str) -> DataFrame:
+    """Write the rows to scratch space and read them back.
+
+    This cuts the lineage and fixes the content, like a reliable checkpoint. Being Parquet, it also
+    lets later steps prune columns and choose joins by true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path, removed when the current :func:`scratch_scope` or the application ends."""
+    return f"{_scope_folder.get() or _session_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged inside the block when it ends, for jobs that repeat without end."""
+    with filesystem.temporary_folder(spark, _session_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,24 +55,8 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path inside this application's own folder, which is removed when it ends."""
-    shared = shared_folder(spark)
-    made = _run_folders.setdefault(spark, {})
+def _session_folder(spark: SparkSession) -> str:
+    shared, made = shared_folder(spark), _session_folders.setdefault(spark, {})
     if shared not in made:
-        folder = f"{shared.rstrip('/')}/billgauge-{uuid.uuid4().hex}"
-        filesystem.make_temporary_folder(spark, folder)
-        made[shared] = folder
-    return f"{made[shared]}/{name}-{uuid.uuid4().hex}"
-
-
-def stage(rows: DataFrame, name: str) -> DataFrame:
-    """Write the rows to scratch space and read them back.
-
-    This cuts the lineage and fixes the content, like a reliable checkpoint. Being Parquet, it also
-    lets later steps prune columns and choose joins by true size.
-    """
-    spark = rows.sparkSession
-    path = scratch_path(spark, name)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        made[shared] = filesystem.folder_until_exit(spark, shared)
+    return made[shared]

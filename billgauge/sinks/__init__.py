@@ -1 +1 @@
-"""Where results go: committed tables, the quarantine, text exports and scratch space."""
+"""Where results go: committed tables, the quarantine and text exports."""

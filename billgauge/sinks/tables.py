@@ -1,9 +1,8 @@
-"""Tables on plain files that change by whole commits.
+"""Tables that are folders of plain Spark output, one folder per write.
 
-Every write goes to a new folder, ``commit=<number>-<attempt>-<kind>``, and counts once Spark has
-put ``_SUCCESS`` there. Nothing is overwritten, renamed or removed. So readers never see half a
-write, a DataFrame stays valid while its table moves on, and an upsert costs only its own rows.
-A table has one writer at a time.
+A write counts once Spark has put ``_SUCCESS`` into its folder, and nothing is ever overwritten,
+renamed or removed. So readers never see half a write, a DataFrame stays valid while its table
+moves on, and an upsert costs only its own rows. A table has one writer at a time.
 """
 
 import re
@@ -17,23 +16,28 @@ from pyspark.sql.types import StringType, StructField, StructType
 from billgauge import filesystem
 from billgauge.operators.joins import lookup
 
-_FOLDER = re.compile(r"commit=(\d+)-(\d+)-(full|change)")
+# Every 16 commits are folded into one, every 16 of these again, and so on. A read then opens a few
+# dozen folders after any number of refreshes, and a row is rewritten only a handful of times.
+FOLD_EVERY = 16
+
+_FOLDER = re.compile(r"commit=(\d+)-(\d+)-since-(\d+)")
 
 
 class Commit(NamedTuple):
-    """One write. A ``full`` commit holds the whole table, a ``change`` builds on earlier ones."""
+    """One write, which stands for all commit numbers from ``since`` to its own."""
 
     number: int
     attempt: int
-    kind: str
+    since: int
 
     @property
     def folder(self) -> str:
-        return f"commit={self.number:010d}-{self.attempt:03d}-{self.kind}"
+        """The name of the commit's folder inside its table."""
+        return f"commit={self.number:010d}-{self.attempt:03d}-since-{self.since}"
 
 
 class Table:
-    """A table at ``path``.
+    """A table at ``path``, with a subfolder per value of the ``folders`` columns in each commit.
 
     The rows of a commit replace all earlier rows with the same ``key``; without a key they are
     added. A key may have many rows, as a report has many records. Writing a commit number again
@@ -58,22 +62,33 @@ class Table:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, or what they were before the commit with that number."""
-        commits = live_commits(self.spark, self.path, before)
+        return self.rows_of(*self.commits(before))
+
+    def rows_of(self, *commits: Commit) -> DataFrame:
+        """The rows that these commits, given oldest first, leave standing."""
+        if not commits:
+            return no_rows(self.spark, self.schema)
         rows = self._scan(commits)
         if self.key and len(commits) > 1:
-            changes = self._scan(commits[1:]).groupBy(*self.key).agg(F.max("commit").alias("_last"))
-            rows = lookup(rows, changes, self.key).where(
-                F.col("_last").isNull() | (F.col("commit") == F.col("_last"))
-            )
-        return self._own_columns(rows)
-
-    def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Upsert the rows as one commit, and return them as stored."""
-        return self._commit(rows, number, "change")
+            commit, last = F.col("commit"), F.col("last_commit")
+            changed = self._scan(commits[1:]).groupBy(*self.key)
+            rows = lookup(rows, changed.agg(F.max(commit).alias("last_commit")), self.key)
+            rows = rows.where(last.isNull() | (commit == last))
+        return rows.selectExpr(*self.schema.names)
+
+    def write(self, rows: DataFrame, number: int | None = None) -> Commit:
+        """Upsert the rows as one commit, under the next number unless one is given."""
+        following = self.next_number()
+        if number is None:
+            number = following
+        elif number < following - 1:
+            raise ValueError(f"{self.path} is past commit {number}; was its checkpoint lost?")
+        self._fold(before=number)
+        return self._save(rows, number, since=number)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make the rows the table's whole content, and return them as stored."""
-        return self._commit(rows, None, "full")
+    def replace(self, rows: DataFrame) -> Commit:
+        """Make the rows the table's whole content."""
+        return self._save(rows, self.next_number(), since=0)
 
     def gather(self, *parts: DataFrame) -> DataFrame:
         """The rows of all parts, ready to be written. Columns that a part lacks are null."""
@@ -82,66 +97,71 @@ class Table:
             rows = rows.unionByName(part, allowMissingColumns=True)
         return rows
 
+    def commits(self, before: int | None = None) -> list[Commit]:
+        """The complete commits that make up the table, oldest first."""
+        live = []
+        for commit in reversed(self._attempts()):
+            in_range = before is None or commit.number < before
+            if in_range and filesystem.exists(self.spark, f"{self.location(commit)}/_SUCCESS"):
+                live.append(commit)
+                before = commit.since
+        return live[::-1]
+
     def next_number(self) -> int:
         """The number after that of the last complete commit; zero for a new table."""
-        last = next(_complete_commits(self.spark, self.path), None)
-        return last.number + 1 if last else 0
-
-    def compact(self) -> list[str]:
-        """Fold all commits but the last, which a stream may still repeat, into one.
-
-        Returns the folders that new readers no longer need, for the owner to expire.
-        """
-        commits = live_commits(self.spark, self.path)
-        if len(commits) > 2:
-            self._save(self.read(before=commits[-1].number), commits[-2].number, "full")
-            commits = live_commits(self.spark, self.path)
-        return [
-            f"{self.path}/{attempt.folder}"
-            for attempt in _attempts(self.spark, self.path)
-            if commits and attempt < commits[-1] and attempt not in commits
-        ]
-
-    def _commit(self, rows: DataFrame, number: int | None, kind: str) -> DataFrame:
-        following = self.next_number()
-        if number is None:
-            number = following
-        elif number < following - 1:
-            raise ValueError(f"{self.path} is past commit {number}; was its checkpoint lost?")
-        return self._own_columns(self._scan([self._save(rows, number, kind)]))
-
-    def _save(self, rows: DataFrame, number: int, kind: str) -> Commit:
-        earlier = [c.attempt for c in _attempts(self.spark, self.path) if c.number == number]
-        commit = Commit(number, max(earlier, default=-1) + 1, kind)
+        return max((commit.number + 1 for commit in self.commits()), default=0)
+
+    def location(self, commit: Commit) -> str:
+        """The path of a commit's folder."""
+        return f"{self.path}/{commit.folder}"
+
+    def obsolete(self) -> list[str]:
+        """The folders that neither a new reader nor a repeated batch needs, for expiry."""
+        last = self.next_number() - 1
+        needed = self.commits(before=last)
+        return [self.location(c) for c in self._attempts() if c.number < last and c not in needed]
+
+    def _fold(self, before: int) -> None:
+        span = 1
+        while before > 0 and before % (span * FOLD_EVERY) == 0:
+            span *= FOLD_EVERY
+        due = [c for c in self.commits(before) if c.number >= before - span] if span > 1 else []
+        if len(due) > 1:
+            self._save(self.rows_of(*due), due[-1].number, since=due[0].since)
+
+    def _save(self, rows: DataFrame, number: int, since: int) -> Commit:
+        earlier = [commit.attempt for commit in self._attempts() if commit.number == number]
+        commit = Commit(number, max(earlier, default=-1) + 1, since)
         (
             rows.to(self.schema)
             .write.format(self.file_format)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.folders)
-            .save(f"{self.path}/{commit.folder}")
+            .save(self.location(commit))
         )
         return commit
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = StructType([*self.schema, StructField("commit", StringType())])
-        if not commits:
-            return no_rows(self.spark, schema)
         reader = self.spark.read.format(self.file_format).schema(schema)
-        return reader.load([f"{self.path}/{c.folder}" for c in commits], basePath=self.path)
+        return reader.load([self.location(commit) for commit in commits], basePath=self.path)
 
-    def _own_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names)
+    def _attempts(self) -> list[Commit]:
+        names = (entry.name for entry in filesystem.entries(self.spark, self.path))
+        found = filter(None, map(_FOLDER.fullmatch, names))
+        return sorted(Commit(*map(int, match.groups())) for match in found)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the whole content of the table at ``path``, and return them as stored."""
-    return Table(rows.sparkSession, path, rows.schema).replace(rows)
+    table = Table(rows.sparkSession, path, rows.schema)
+    return table.rows_of(table.replace(rows))
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that joins with it vanish."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
+    return spark.range(0).select(F.inline(F.array(F.lit(None).cast(fields)))).limit(0)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
@@ -151,28 +171,3 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType
         return empty
     structs = [F.struct(*map(F.lit, row)).cast(empty.schema) for row in rows]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(structs)))
-
-
-def live_commits(spark: SparkSession, path: str, before: int | None = None) -> list[Commit]:
-    """The commits that make up a table, oldest first: the last full one and those after it."""
-    live = []
-    for commit in _complete_commits(spark, path):
-        if before is None or commit.number < before:
-            live.append(commit)
-            if commit.kind == "full":
-                break
-    return live[::-1]
-
-
-def _attempts(spark: SparkSession, path: str) -> list[Commit]:
-    names = (_FOLDER.fullmatch(entry.name) for entry in filesystem.entries(spark, path))
-    return sorted(Commit(int(name[1]), int(name[2]), name[3]) for name in names if name)
-
-
-def _complete_commits(spark: SparkSession, path: str):
-    """Yield each number's last complete attempt, newest first."""
-    settled = None
-    for commit in reversed(_attempts(spark, path)):
-        if commit.number != settled and filesystem.exists(spark, f"{path}/{commit.folder}/_SUCCESS"):
-            settled = commit.number
-            yield commit

@@ -64,6 +64,15 @@ USAGE = ReportKind(
 KINDS = {kind.name: kind for kind in (ALLOCATION, USAGE)}
 
 
+def kind_of(header: Iterable[str]) -> ReportKind | None:
+    """The kind that shares more names with the header than the other does; none on a tie."""
+    names = set(header)
+    lead = len(names & {*ALLOCATION.headers.values()}) - len(names & {*USAGE.headers.values()})
+    if lead == 0:
+        return None
+    return ALLOCATION if lead > 0 else USAGE
+
+
 class MissingColumnsError(ValueError):
     """A report lacks columns that a computation needs."""
 

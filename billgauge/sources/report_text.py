@@ -16,7 +16,8 @@ def with_header(reports: DataFrame) -> DataFrame:
     """Add ``header``, the names in the body's first record, unless it is there already."""
     if "header" in reports.columns:
         return reports
-    return computed_once(reports, header=csv_text.header_names(F.col("body")))
+    first = reports.withColumn("header", csv_text.first_record(F.col("body")))
+    return computed_once(first, header=csv_text.header_names(F.col("header")))
 
 
 def read_records(reports: DataFrame, headers: Mapping[str, str]) -> DataFrame:
@@ -28,9 +29,10 @@ def read_records(reports: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     well-formed records have cells. Of equal header names the first counts; absent ones give null.
     """
     wanted = F.array(*map(F.lit, headers.values())).cast("array<string>")
-    records = _split(reports, wanted)
-    cells = {name: _cell(F.get("_places", index)) for index, name in enumerate(headers)}
-    return records.withColumns(cells).drop("_cells", "_places")
+    raw = {name: F.get("_cells", F.get("_places", index)) for index, name in enumerate(headers)}
+    # In one step, the generated method would grow too long for the JVM to compile it.
+    texts = {name: csv_text.cell_text(F.col(name)) for name in headers}
+    return _split(reports, wanted).withColumns(raw).withColumns(texts).drop("_cells", "_places")
 
 
 def read_lines(reports: DataFrame, headers: Mapping[str, str]) -> DataFrame:
@@ -65,7 +67,7 @@ def report_totals(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
     cost = F.col("cost")
     opens_record = (F.col("status") == "well_formed") & (F.coalesce("_nth", F.lit(0)) == 0)
     return (
-        computed_once(cells, cost=number(_cell(F.col("_place"))))
+        computed_once(cells, cost=number(csv_text.cell_text(F.get("_cells", "_place"))))
         .groupBy(*keys)
         .agg(F.count_if(opens_record).alias("records"), total_where(cost > 0, cost).alias("cost"))
     )
@@ -89,7 +91,3 @@ def _split(reports: DataFrame, wanted: Column) -> DataFrame:
         )
         .drop("_width")
     )
-
-
-def _cell(place: Column) -> Column:
-    return csv_text.cell_text(F.get("_cells", place))

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from billgauge.operators.joins import matching
+from billgauge.scratch import scratch_scope
 from billgauge.sinks.tables import Table
 
 REFRESH_INTERVAL = "10 minutes"
 
 
+def trigger_for(every: str | None) -> dict[str, str | bool]:
+    """The trigger that fires at this interval; for ``None``, until all input is processed."""
+    return {"processingTime": every} if every else {"availableNow": True}
+
+
 class StreamJob(ABC):
     """A stream that keeps its tables and its checkpoint under ``path``.
 
@@ -39,13 +45,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = REFRESH_INTERVAL) -> StreamingQuery:
         """Process new input at this interval; with ``None``, stop once all of it is processed."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.changes(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(self.apply)
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.path}/checkpoint")
-            .trigger(**trigger)
+            .trigger(**trigger_for(every))
             .start()
         )
 
@@ -58,6 +63,10 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(batch, batch_id)
+
 
 class History(Table):
     """A note of every input row so far, for jobs whose memory would outgrow a state store.
@@ -72,7 +81,7 @@ class History(Table):
 
     def extend(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch, and return all rows, old and new, of the groups that it touches."""
-        added = self.write(batch, batch_id)
+        added = self.rows_of(self.write(batch, batch_id))
         if batch_id == 0:
             return added
         slots = [row.slot for row in added.select("slot").distinct().collect()]

@@ -7,6 +7,7 @@ has been taken, it takes that one's place, so the order of arrival does not matt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billgauge.concurrency import together
 from billgauge.functions.periods import report_key
 from billgauge.jobs.stores import ReportCache
 from billgauge.operators.catalog import REPORT, UPLOAD, UPLOAD_ORDER, report_uploads
@@ -32,7 +33,7 @@ class _LandingJob(StreamJob):
         cached = self.cache.read(before=batch_id).select(*REPORT, order.alias("held"))
         first = first_per_key(report_uploads(batch), REPORT, UPLOAD_ORDER)
         earliest = first.join(cached, REPORT, "left").where(held.isNull() | (order < held))
-        return self.cache.write(earliest, batch_id)
+        return self.cache.rows_of(self.cache.write(earliest, batch_id))
 
 
 class IngestOnce(_LandingJob):
@@ -50,11 +51,12 @@ class IngestOnce(_LandingJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.add(malformed_keys(batch), number=batch_id)
-        uploads = report_uploads(batch).select(*UPLOAD).distinct()
-        unseen = without(uploads, self.announced.read(before=batch_id), UPLOAD)
-        news = self.announced.write(unseen, batch_id).groupBy(*REPORT).count()
-        landed = with_record_counts(self.land(batch, batch_id)).drop("header")
+        landed, news, _ = together(
+            self.spark,
+            lambda: with_record_counts(self.land(batch, batch_id)).drop("header"),
+            lambda: self._announce(batch, batch_id).groupBy(*REPORT).count(),
+            lambda: self.quarantine.add(malformed_keys(batch), number=batch_id),
+        )
         entries = self.ledger.gather(landed, matching(self.ledger.read(batch_id), news, REPORT))
         firsts = first_per_key(entries, REPORT, UPLOAD_ORDER, before=F.max("uploads"))
         uploads_so_far = F.coalesce("before", F.lit(0)) + F.col("count")
@@ -75,6 +77,12 @@ class IngestOnce(_LandingJob):
             (F.col("period") == F.col("newest")).alias("is_current"),
         )
 
+    def _announce(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Note the uploads that no earlier batch has announced, and return them."""
+        uploads = report_uploads(batch).select(*UPLOAD).distinct()
+        unseen = without(uploads, self.announced.read(before=batch_id), UPLOAD)
+        return self.announced.rows_of(self.announced.write(unseen, batch_id))
+
 
 class ReportRefresh(_LandingJob):
     """Roll up each allocation report once, and keep for every series its greatest report's value.
@@ -95,10 +103,21 @@ class ReportRefresh(_LandingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         landed = self.land(batch, batch_id)
-        self.quarantine.add(malformed_keys(batch), malformed_records(landed), number=batch_id)
-        reports, key = _keyed(landed), self.snapshot.key
+        together(
+            self.spark,
+            lambda: self._upsert(_keyed(landed), batch_id),
+            lambda: self.quarantine.add(
+                malformed_keys(batch), malformed_records(landed), number=batch_id
+            ),
+        )
+
+    def result(self) -> DataFrame:
+        return self.snapshot.read().dropna(subset="object_key")
+
+    def _upsert(self, reports: DataFrame, batch_id: int) -> None:
+        key = self.snapshot.key
         series = allocation_series(read_lines(reports, ALLOCATION.headers), self._SOURCE)
-        fresh = self.rollups.write(series, batch_id)
+        fresh = self.rollups.rows_of(self.rollups.write(series, batch_id))
 
         earlier = self.rollups.read(before=batch_id)
         displaced = matching(earlier, reports, ["bucket_name", "object_key"]).select(*key)
@@ -107,9 +126,6 @@ class ReportRefresh(_LandingJob):
         candidates = self.rollups.gather(fresh, standing, displaced).drop("object_id")
         self.snapshot.write(last_per_key(candidates, key, ["object_key"]), batch_id)
 
-    def result(self) -> DataFrame:
-        return self.snapshot.read().dropna(subset="object_key")
-
 
 def _keyed(reports: DataFrame) -> DataFrame:
     """Name reports by key, which frees the name ``period`` for the label of their series."""

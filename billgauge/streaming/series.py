@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from billgauge.functions.numbers import is_finite
 from billgauge.functions.times import utc_day, utc_hour
-from billgauge.operators.gauges import SERIES_KEY, WRITE_ORDER, with_samples
+from billgauge.operators.gauges import SERIES_KEY, WRITE_ORDER, samples
 from billgauge.operators.joins import lookup
 from billgauge.operators.scrapes import hourly_summary
 from billgauge.sinks.tables import Table
@@ -31,9 +31,7 @@ class SeriesUpsert(StreamJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return (
-            with_samples(stream)
-            .select("*", F.inline_outer("samples"))
-            .withColumn("labels", F.when(F.col("metric").isNotNull(), F.col("labels")))
+            samples(stream, keep_barren=True)
             .groupBy(*SERIES_KEY)
             .agg(
                 F.max_by("value", F.struct(*WRITE_ORDER)).alias("value"),

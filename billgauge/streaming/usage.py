@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, TimestampType
 
-from billgauge.functions.numbers import total
+from billgauge.functions.hashes import row_hash
+from billgauge.functions.numbers import number, total
 from billgauge.functions.times import utc_day, utc_hour
-from billgauge.operators.costs import charges, daily_charges, with_usage_cost
+from billgauge.operators.costs import charges, daily_charges
 from billgauge.operators.joins import matching
+from billgauge.scratch import stage
 from billgauge.sinks.tables import Table
 from billgauge.streaming.job import History, StreamJob
 
@@ -57,7 +58,9 @@ class SpendAlerts(StreamJob):
 
     _MONTH = ["account_id", "currency_code", "usage_month"]
 
-    def __init__(self, spark: SparkSession, path: str, thresholds: Sequence[int] = SPEND_THRESHOLDS):
+    def __init__(
+        self, spark: SparkSession, path: str, thresholds: Sequence[int] = SPEND_THRESHOLDS
+    ):
         super().__init__(spark, path)
         self.thresholds = list(thresholds)
         month = "account_id long, currency_code string, usage_month date"
@@ -77,7 +80,7 @@ class SpendAlerts(StreamJob):
         return days.withColumn("usage_month", F.trunc("day", "month"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.days.write(batch, batch_id)
+        changed = self.days.rows_of(self.days.write(batch, batch_id))
         to_date = total("day_cost", over=Window.partitionBy(*self._MONTH).orderBy("day"))
         alerts = (
             matching(self.days.read(), changed, self._MONTH)
@@ -96,43 +99,42 @@ class SpendAlerts(StreamJob):
 class RepeatedLines(StreamJob):
     """Groups of lines that are equal in all but ``line_id`` and ``report_file``.
 
-    Any line may be repeated at any later time, so all are remembered, by a SHA-256 digest of their
-    cells. Copies share their time of use, and are looked for in that month only.
+    Any line may be repeated at any later time, so all are remembered, by a 128-bit fingerprint of
+    their cells. Among a trillion lines, the chance of a false match is below one in 10^14. Copies
+    share their time of use, and are looked for in that month only.
     """
 
+    _FINGERPRINT = ["first_hash", "second_hash"]
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
+        line = "first_hash long, second_hash long, resource_id string"
         self.seen = History(
             spark,
             f"{path}/seen",
-            "digest binary, line_id long, report_file string, resource_id string, cost double",
-            ["digest"],
+            f"{line}, line_id long, report_file string, cost double",
+            self._FINGERPRINT,
         )
         self.groups = Table(
             spark,
             f"{path}/groups",
-            "digest binary, first_line_id long, resource_id string, "
-            "copies long, reports long, excess_cost double",
-            ["digest"],
+            f"first_line_id long, {line}, copies long, reports long, excess_cost double",
+            self._FINGERPRINT,
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        cells = [field for field in stream.schema if field.name not in ("line_id", "report_file")]
+        cells = [F.col(name) for name in stream.columns if name not in ("line_id", "report_file")]
+        hashes = {name: row_hash(cells, seed=name) for name in self._FINGERPRINT}
         month = F.trunc(utc_day(F.col("usage_start")), "month").cast("string")
-        return with_usage_cost(stream).select(
-            F.unhex(F.sha2(F.concat(*map(_delimited, cells)), 256)).alias("digest"),
-            "line_id",
-            "report_file",
-            "resource_id",
-            "cost",
-            F.coalesce(month, F.lit("undated")).alias("slot"),
-        )
+        cost = number(F.col("unblended_cost"))
+        return stream.withColumns(hashes | {"cost": cost, "slot": F.nvl(month, F.lit("undated"))})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        copies = F.col("copies")
+        lines, copies = self.seen.extend(batch, batch_id), F.col("copies")
+        repeated = lines.groupBy(*self._FINGERPRINT).count().where(F.col("count") > 1)
         groups = (
-            self.seen.extend(batch, batch_id)
-            .groupBy("digest", "resource_id", "cost")
+            matching(lines, stage(repeated, "repeated"), self._FINGERPRINT)
+            .groupBy(*self._FINGERPRINT, "resource_id", "cost")
             .agg(
                 F.min("line_id").alias("first_line_id"),
                 F.count("*").alias("copies"),
@@ -144,11 +146,4 @@ class RepeatedLines(StreamJob):
         self.groups.write(groups, batch_id)
 
     def result(self) -> DataFrame:
-        return self.groups.read().drop("digest")
-
-
-def _delimited(field: StructField) -> Column:
-    """A cell as text that starts with its length, so that no two rows of cells read alike."""
-    cell = F.col(field.name)
-    text = (F.unix_micros(cell) if field.dataType == TimestampType() else cell).cast("string")
-    return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+        return self.groups.read().drop(*self._FINGERPRINT)
