@@ -31,10 +31,12 @@ def cost_shares(lines: DataFrame) -> DataFrame:
 def workload_clusters(lines: DataFrame, clusters: int = 5, starts: int = 3) -> DataFrame:
     """The cost shares with their k-means ``cluster``.
 
-    One start can settle with two profiles in one cluster, so the best of several is taken.
+    One start can settle with two profiles in one cluster, so the best of several is taken. There
+    are never more clusters than distinct points.
     """
     shares = stage(cost_shares(lines), "shares")
-    if shares.isEmpty():
+    clusters = shares.select(*SHARES).distinct().limit(clusters).count()
+    if clusters < 2:
         return shares.withColumn("cluster", F.lit(0))
     points = shares.withColumn("features", array_to_vector(F.array(*SHARES)))
     trials = [

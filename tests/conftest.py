@@ -3,6 +3,10 @@ import os
 import pytest
 
 from billgauge.session import build_session
+from tests.odd_tables import arrow_table, odd_rows, write_tables
+
+# The tables are tiny, so the JVM's optimizing compiler would cost more time than it saves.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -10,8 +14,11 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
+            # No result may depend on the session's time zone, so the tests run far from UTC.
+            "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -26,3 +33,27 @@ def spark(tmp_path_factory):
 def sample_tables() -> str:
     """The folder of the sample tables."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def larger_tables() -> str:
+    """The folder of the sample tables that are large enough to judge models and estimates."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory) -> str:
+    """The folder of the made-up tables of odd rows."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows(seed=1))
+
+
+@pytest.fixture(params=["odd_tables", "sample_tables"])
+def tables(request) -> str:
+    """Each of the two folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def frame(spark):
+    """A function from a table's name and some rows to a DataFrame with that table's columns."""
+    return lambda name, rows: spark.createDataFrame(arrow_table(name, rows))

@@ -1,0 +1,18 @@
+"""Change Spark settings for part of a test."""
+
+from contextlib import contextmanager
+
+
+@contextmanager
+def configured(spark, settings: dict[str, str]):
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

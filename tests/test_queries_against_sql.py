@@ -1,12 +1,10 @@
 import pytest
 
-from billgauge.plans import allocation, buckets, report_queries, series, sql, streams, usage
+from billgauge.plans import sql
+from billgauge.plans.index import ready_made_queries
 from tests.comparing import assert_matches_sql
 
-MODULES = (allocation, buckets, report_queries, series, streams, usage)
-
 
 @pytest.mark.parametrize("name", sql.stated_queries())
-def test_query_returns_what_its_sql_states(spark, sample_tables, name):
-    query = next(getattr(module, name) for module in MODULES if hasattr(module, name))
-    assert_matches_sql(query(spark, sample_tables), sample_tables, sql.statement(name))
+def test_query_returns_what_its_sql_states(spark, tables, name):
+    assert_matches_sql(ready_made_queries()[name](spark, tables), tables, sql.statement(name))
