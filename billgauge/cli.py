@@ -90,6 +90,7 @@ def _deployment_options() -> argparse.ArgumentParser:
     add("--gzip", action="store_true", help="also take START-END.csv.gz")
     add("--numeric", nargs="+", metavar="COLUMN", help="further columns that hold numbers")
     add("--fold", nargs="+", metavar="COLUMN", help="labels to trim and put in upper case")
+    add("--open-metrics", action="store_true", help="export in the OpenMetrics format")
     add("--prefix", help=f"beginning of every metric name ({Settings.prefix})")
     add("--seconds", type=float, help=f"time limit for all queries ({Settings.seconds})")
     return options

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 REPORT_SUFFIX = ".csv"
-_PERIOD = r"\A[0-9]{14}-[0-9]{14}\z"
+_PERIOD = r"\A(?!0000)[0-9]{14}-(?!0000)[0-9]{14}\z"
 _REPORT_KEY = r"\A[0-9]{14}-[0-9]{14}\.csv\z"
 
 

@@ -12,7 +12,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _DATE_AND_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-_ISO_UTC = rf"\A{_DATE_AND_TIME}Z\z"
+_ISO_UTC = rf"\A(?!0000){_DATE_AND_TIME}Z\z"
 _RFC_3339 = rf"\A{_DATE_AND_TIME}(?:\.[0-9]+)?(?:Z|[+-][0-9]{{2}}:[0-9]{{2}})\z"
 
 

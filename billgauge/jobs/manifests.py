@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billgauge.functions.compression import gunzip_text
 from billgauge.functions.numbers import total
 from billgauge.operators.costs import charges
 from billgauge.operators.joins import without
 from billgauge.operators.rows import last_per_key
 from billgauge.scratch import stage
 from billgauge.sinks.tables import Table, publish
+from billgauge.sources.compression import gunzip
 from billgauge.sources.manifests import read_manifests
 from billgauge.sources.report_kinds import USAGE
 from billgauge.sources.report_text import read_records
@@ -75,7 +75,7 @@ class ManifestReports:
         named = pending.where(ok).select(
             *REPORT, "manifest_id", "assembly_id", F.explode("report_keys").alias("object_key")
         )
-        inflated = named.join(chunks, CHUNK).withColumn("body", gunzip_text(F.col("body")))
+        inflated = gunzip(named.join(chunks, CHUNK), "body")
         texts = stage(inflated.withColumn("intact", F.col("body").isNotNull()), "chunks")
         found = texts.groupBy("manifest_id").agg(
             F.count("*").alias("found"), F.bool_and("intact").alias("intact")

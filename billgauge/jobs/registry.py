@@ -61,7 +61,7 @@ class GaugeRegistry:
 
     def _refused(self, rows: DataFrame) -> DataFrame:
         """Register new metrics, and return the shapes that may not publish, with ``refusal``."""
-        shapes = stage(gauges.shapes(rows), "shapes")
+        shapes = stage(gauges.shapes(rows, count_copies_once=False), "shapes")
         claims = gauges.metric_claims(shapes)
         unclaimed = without(claims, self.families.read(), _METRIC)
         offers = unclaimed.select(*_METRIC, "first_write", F.col("label_names").alias("expected"))

@@ -1,8 +1,11 @@
 """Analyses of the bill in usage lines: totals, changes over time and reconciliations."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from billgauge.functions.labels import folded
 from billgauge.functions.numbers import combine, number, total, total_where
 from billgauge.functions.times import iso_time, utc_day
 from billgauge.operators.costs import (
@@ -12,10 +15,12 @@ from billgauge.operators.costs import (
     with_usage_cost,
     with_usage_day,
 )
+from billgauge.operators.rollups import USAGE_LABELS
 from billgauge.operators.rows import all_present, computed_once
 from billgauge.operators.versions import current_and_prior
 from billgauge.sources.report_kinds import USAGE
 
+GAUGE_LABELS = (*USAGE_LABELS, "currency_code")
 HOST_PRODUCT = "Container Hosts"
 METERED_ITEM_TYPE = "Usage"
 _SLOTS_PER_MONTH = 31
@@ -72,6 +77,32 @@ def export_reconciliation(lines: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(lines: DataFrame, labels: Sequence[str] = GAUGE_LABELS) -> DataFrame:
+    """The label values that are spelt in several ways, differing only in case or outer spaces.
+
+    Each spelling makes series of its own. ``other_lines`` and ``other_cost`` are the charges that
+    a dashboard misses when it asks for the usual spelling only.
+    """
+    count, cost = F.col("lines"), F.col("cost")
+    usual = F.min(F.struct(-count, "spelling", cost))
+    return (
+        charges(lines)
+        .groupBy(*labels)
+        .agg(F.count("*").alias("lines"), total(cost).alias("cost"))
+        .unpivot(["lines", "cost"], list(labels), "label_name", "spelling")
+        .groupBy("label_name", "spelling")
+        .agg(F.sum(count).alias("lines"), total(cost).alias("cost"))
+        .groupBy("label_name", folded(F.col("spelling")).alias("folded"))
+        .agg(
+            F.count("*").alias("spellings"),
+            usual["spelling"].alias("usual_spelling"),
+            (F.sum(count) - F.max(count)).alias("other_lines"),
+            combine((1, total(cost)), (-1, usual["cost"])).alias("other_cost"),
+        )
+        .where(F.col("spellings") > 1)
+    )
+
+
 def host_reconciliation(
     usage: DataFrame, allocation: DataFrame, product: str = HOST_PRODUCT
 ) -> DataFrame:

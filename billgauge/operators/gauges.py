@@ -44,18 +44,21 @@ def faulty_cells() -> Column:
     return F.filter("cells", lambda cell: cell_fault(cell).isNotNull())
 
 
-def shapes(rows: DataFrame) -> DataFrame:
+def shapes(rows: DataFrame, count_copies_once: bool = True) -> DataFrame:
     """One row per bucket, query file and list of column ``names``, with their roles and ``fault``.
 
     Names are checked here once per shape instead of once per row, and cell texts are not read.
+    A caller that does not need an exact ``row_count`` can save the shuffle that removes copies.
     """
-    names = F.col("names")
+    names, shape = F.col("names"), ["bucket_name", "query_file", "names"]
+    named = rows.select("bucket_name", *WRITE_ORDER, column_names().alias("names"))
     return (
-        rows.select("bucket_name", *WRITE_ORDER, column_names().alias("names"))
-        .distinct()
-        .groupBy("bucket_name", "query_file", names)
+        (named.distinct() if count_copies_once else named)
+        .groupBy(*shape, "refreshed_at")
+        .agg(F.count("*").alias("row_count"), F.min("row_id").alias("row_id"))
+        .groupBy(*shape)
         .agg(
-            F.count("*").alias("row_count"),
+            F.sum("row_count").alias("row_count"),
             F.min("row_id").alias("first_row_id"),
             F.min(F.struct(*WRITE_ORDER)).alias("first_write"),
         )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from billgauge.functions.labels import label_set_of_pairs
 from billgauge.functions.numbers import combine, is_finite, total, total_where
-from billgauge.functions.times import DAY, MINUTE, floor_micros, micros_between, utc_day, utc_hour
+from billgauge.functions.times import HOUR, MINUTE, floor_micros, micros_between, utc_day, utc_hour
 from billgauge.operators.joins import lookup
 from billgauge.operators.rows import computed_once
 
@@ -54,27 +54,27 @@ def max_over_time(
 ) -> DataFrame:
     """Each series' maximum over ``look_back`` at every multiple of ``step`` (in microseconds).
 
-    A sample is sent to each day that it reaches into, and only there repeated for its instants.
+    A sample is sent to each hour that it reaches into, and only there repeated for its instants.
     """
-    if DAY % step or look_back < step:
-        raise ValueError("the step must divide a day, and must not exceed the look-back")
-    at, instant, day = F.col("at"), F.col("instant"), F.col("day")
+    if HOUR % step or look_back < step:
+        raise ValueError("the step must divide an hour, and must not exceed the look-back")
+    at, instant, hour = F.col("at"), F.col("instant"), F.col("hour")
     first, last = floor_micros(at + (step - 1), step), floor_micros(at + (look_back - 1), step)
     return (
         settled_samples(samples)
         .select("series_id", "sample_value", F.unix_micros("scraped_at").alias("at"))
-        .withColumn("day", F.explode(F.sequence(floor_micros(first, DAY), last, F.lit(DAY))))
-        .repartition("series_id", day)
+        .withColumn("hour", F.explode(F.sequence(floor_micros(first, HOUR), last, F.lit(HOUR))))
+        .repartition("series_id", hour)
         .withColumn("instant", F.explode(F.sequence(first, last, F.lit(step).cast("long"))))
-        .where(floor_micros(instant, DAY) == day)
-        .groupBy("series_id", day, instant)
+        .where(floor_micros(instant, HOUR) == hour)
+        .groupBy("series_id", hour, instant)
         .agg(
             F.max("sample_value").alias("max_value"),
             F.count("*").alias("samples"),
             (instant - F.max(at) > STALE_AFTER).alias("stale"),
         )
         .withColumn("instant", F.timestamp_micros(instant))
-        .drop("day")
+        .drop("hour")
     )
 
 

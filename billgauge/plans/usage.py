@@ -61,6 +61,11 @@ def usage_export_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return bills.export_reconciliation(_lines(spark, data_dir))
 
 
+def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels whose other case or stray spaces split one series into several."""
+    return bills.spelling_variants(_lines(spark, data_dir))
+
+
 def usage_net_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net bill by product and usage type, with subtotals and a total per report."""
     return bills.net_subtotals(_lines(spark, data_dir))

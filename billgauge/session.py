@@ -1,6 +1,7 @@
 """A Spark session for the command line. The library itself works with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,20 +10,29 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task meets only a few periods, so it can write their folders without sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Every refresh runs the same plans, which are more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Streaming state lives as long as the series do, so it belongs on disk rather than on the heap.
-STREAMING_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with :data:`SETTINGS` and the given overrides."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("billgauge").config(map=settings).getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those of the settings that the session's owner has not chosen."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)

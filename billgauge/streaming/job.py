@@ -9,10 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from billgauge.operators.joins import matching
 from billgauge.scratch import scratch_scope
+from billgauge.session import defaults
 from billgauge.sinks.tables import Table
 
 REFRESH_INTERVAL = "10 minutes"
 
+# State lives as long as the series do, so it belongs on the executors' disks and not on their heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def trigger_for(every: str | None) -> dict[str, str | bool]:
     """The trigger that fires at this interval; for ``None``, until all input is processed."""
@@ -45,14 +55,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = REFRESH_INTERVAL) -> StreamingQuery:
         """Process new input at this interval; with ``None``, stop once all of it is processed."""
-        return (
+        writer = (
             self.changes(stream)
             .writeStream.outputMode("update")
             .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger_for(every))
-            .start()
         )
+        with defaults(self.spark, STATE_SETTINGS):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process the input that has arrived since the last run, and return the result."""
@@ -71,12 +82,12 @@ class StreamJob(ABC):
 class History(Table):
     """A note of every input row so far, for jobs whose memory would outgrow a state store.
 
-    Rows lie in folders by their text column ``slot``, which must follow from ``group`` and never
-    be null. A batch then reads only the folders that it touches itself.
+    Each row has a ``week``, which must follow from its ``group`` and never be null. Rows arrive
+    roughly in time order, so a batch can skip the files of all weeks that it does not touch.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, group: Sequence[str]):
-        super().__init__(spark, path, f"{schema}, slot string", folders=["slot"])
+        super().__init__(spark, path, f"{schema}, week long")
         self.group = list(group)
 
     def extend(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -84,6 +95,6 @@ class History(Table):
         added = self.rows_of(self.write(batch, batch_id))
         if batch_id == 0:
             return added
-        slots = [row.slot for row in added.select("slot").distinct().collect()]
-        earlier = self.read(before=batch_id).where(F.col("slot").isin(slots))
+        weeks = [row.week for row in added.select("week").distinct().collect()]
+        earlier = self.read(before=batch_id).where(F.col("week").isin(weeks))
         return added.unionByName(matching(earlier, added, self.group))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billgauge.functions.numbers import is_finite
-from billgauge.functions.times import utc_day, utc_hour
+from billgauge.functions.times import utc_hour, week_number
 from billgauge.operators.gauges import SERIES_KEY, WRITE_ORDER, samples
 from billgauge.operators.joins import lookup
 from billgauge.operators.scrapes import hourly_summary
@@ -57,8 +57,8 @@ class SeriesUpsert(StreamJob):
 class Downsample(StreamJob):
     """Hourly summaries of a stream of scraped samples.
 
-    A late sample may displace one already counted, so the samples are kept by day, and the hours
-    that a batch touches are summarised again from them.
+    A late sample may displace one already counted, so all samples are kept, and the hours that a
+    batch touches are summarised again from them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -81,7 +81,7 @@ class Downsample(StreamJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         at = F.col("scraped_at")
         usable = stream.where(is_finite(F.col("sample_value")))
-        return usable.withColumns({"hour_start": utc_hour(at), "slot": utc_day(at).cast("string")})
+        return usable.withColumns({"hour_start": utc_hour(at), "week": week_number(at)})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.hours.write(hourly_summary(self.samples.extend(batch, batch_id)), batch_id)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from billgauge.functions.hashes import row_hash
 from billgauge.functions.numbers import number, total
-from billgauge.functions.times import utc_day, utc_hour
+from billgauge.functions.times import utc_hour, week_number
 from billgauge.operators.costs import charges, daily_charges
-from billgauge.operators.joins import matching
+from billgauge.operators.joins import matching, without
 from billgauge.scratch import stage
 from billgauge.sinks.tables import Table
 from billgauge.streaming.job import History, StreamJob
@@ -82,8 +82,9 @@ class SpendAlerts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.days.rows_of(self.days.write(batch, batch_id))
         to_date = total("day_cost", over=Window.partitionBy(*self._MONTH).orderBy("day"))
+        same_months = matching(self.days.read(before=batch_id), changed, self._MONTH)
         alerts = (
-            matching(self.days.read(), changed, self._MONTH)
+            changed.unionByName(without(same_months, changed, self.days.key))
             .withColumn("to_date", to_date)
             .withColumn("threshold", F.explode(F.lit(self.thresholds)))
             .where(F.col("to_date") >= F.col("threshold"))
@@ -101,7 +102,7 @@ class RepeatedLines(StreamJob):
 
     Any line may be repeated at any later time, so all are remembered, by a 128-bit fingerprint of
     their cells. Among a trillion lines, the chance of a false match is below one in 10^14. Copies
-    share their time of use, and are looked for in that month only.
+    share their time of use, and are looked for in that week only.
     """
 
     _FINGERPRINT = ["first_hash", "second_hash"]
@@ -125,9 +126,8 @@ class RepeatedLines(StreamJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         cells = [F.col(name) for name in stream.columns if name not in ("line_id", "report_file")]
         hashes = {name: row_hash(cells, seed=name) for name in self._FINGERPRINT}
-        month = F.trunc(utc_day(F.col("usage_start")), "month").cast("string")
-        cost = number(F.col("unblended_cost"))
-        return stream.withColumns(hashes | {"cost": cost, "slot": F.nvl(month, F.lit("undated"))})
+        week = F.coalesce(week_number(F.col("usage_start")), F.lit(0))
+        return stream.withColumns(hashes | {"cost": number(F.col("unblended_cost")), "week": week})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lines, copies = self.seen.extend(batch, batch_id), F.col("copies")

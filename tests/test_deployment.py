@@ -80,9 +80,9 @@ def test_a_report_published_again_is_fetched_again_only_on_request(bucket, deplo
     (bucket / REPORTS[0]).write_text("name,pvCost\nweb,10\n Web,20")
 
     assert deploy().sync() == []
-    reloading = deploy(reload=True, fold=["name"])
+    reloading = deploy(reload=True, fold=["name"], open_metrics=True)
     assert reloading.sync() == [PERIODS[0]]
-    assert exported(reloading.publish().export)[1:] == ['cost{name="WEB"} 30.0']
+    assert exported(reloading.publish().export)[1:] == ['cost{name="WEB"} 30.0', "# EOF"]
 
 
 def test_a_state_file_is_taken_over_unless_it_is_unreadable(bucket, deploy, tmp_path):

@@ -1,16 +1,17 @@
 import gzip
 import random
 
+import pyarrow as pa
 import pytest
 
 from billgauge.jobs.manifests import ManifestReports
-from billgauge.sources import buckets, report_files
+from billgauge.session import defaults
+from billgauge.sources import buckets, compression, report_files
 from billgauge.sources.report_files import MALFORMED, POSITION, MixedHeadersError, read_report
 from billgauge.streaming.reports import IngestOnce
 from tests.brute_force import parse_csv
 from tests.comparing import records, rows
 from tests.odd_tables import REPORTS
-from tests.settings import configured
 
 
 def write(path, content: str | bytes) -> str:
@@ -28,7 +29,7 @@ def test_a_file_reads_the_same_wherever_it_is_split(spark, tmp_path, torn):
     draw, cells = random.Random(5), ["", '""', "0010", '"a,b"', '"say ""é"""', *torn]
     lines = [",".join(draw.choices(cells, k=draw.choice([3, 3, 3, 2, 0]))) for _ in range(60)]
     text = '\N{BYTE ORDER MARK}a/b,"c.d",e\r\n' + "\r\n".join(lines)
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+    with defaults(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
         report = read_report(spark, write(tmp_path / "a report.csv", text))
         found = in_order(report)
 
@@ -59,6 +60,15 @@ def test_parts_of_a_report_must_share_their_header(spark, tmp_path):
         read_report(spark, str(tmp_path))
 
 
+def test_only_complete_gzip_data_is_inflated(spark, monkeypatch):
+    monkeypatch.setattr(compression, "CHARACTERS_PER_BATCH", 2)
+    # The damaged data is made up for the test.
+    packed = gzip.compress("é".encode())
+    cases = {packed: "é", packed * 2: "éé", packed[:-1]: None, b"": None, packed * 3: "ééé"}
+    given = spark.createDataFrame(pa.table({"given": list(cases), "body": list(cases)}))
+    assert dict(rows(compression.gunzip(given.coalesce(1), "body"))) == cases
+
+
 def test_a_listing_finds_csv_objects_at_any_depth(spark, tmp_path):
     for name in ("a.csv", "b.CSV", "c.csv.gz", "old/d.csv", "e.csv/part-0.csv", "e.csv/part-1.csv"):
         write(tmp_path / "my bills" / name, "x")
