@@ -24,7 +24,6 @@ USAGE_LABELS = {
     "usage_type": "usage_type",
     "pricing_unit": "usage_unit",
 }
-REPORT_ORDER = ("period", "product", "operation")
 
 
 def allocation_components(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -38,9 +37,15 @@ def allocation_sums(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return _labelled(lines).groupBy(*per, *WORKLOAD_WINDOW).agg(*sums)
 
 
-def allocation_rollup(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Cost and efficiency per window, workload and component, apart for each value of ``per``."""
-    return _unpivot(allocation_sums(lines, per), per).select(
+def allocation_rollup(lines: DataFrame, per: Sequence[str] = (), sort: bool = False) -> DataFrame:
+    """Cost and efficiency per window, workload and component, apart for each value of ``per``.
+
+    With ``sort`` the rows come in the order of period, product and operation.
+    """
+    sums = allocation_sums(lines, per)
+    if sort:
+        sums = sums.orderBy("period", "resource_id", "operation")
+    return _unpivot(sums, per).select(
         *per,
         "period",
         "resource_id",
@@ -71,18 +76,22 @@ def allocation_series(lines: DataFrame, per: Sequence[str]) -> DataFrame:
     return allocation_rollup(lines, per).select(*per, *ALLOCATION_GROUP, amount, cost).dropna()
 
 
-def usage_rollup(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Amount and cost per billing period, product, operation and usage type, apart for ``per``."""
+def usage_rollup(lines: DataFrame, per: Sequence[str] = (), sort: bool = False) -> DataFrame:
+    """Amount and cost per billing period, product, operation and usage type, apart for ``per``.
+
+    With ``sort`` the rows come in the order of period, product and operation.
+    """
     require_columns(lines, USAGE.headers)
     period = period_label(F.col("bill_start"), F.col("bill_end")).alias("period")
     labels = [F.col(name).alias(label) for name, label in USAGE_LABELS.items()]
-    return (
+    report = (
         charges(lines)
         .withColumn("amount", number(F.col("usage_amount")))
         .groupBy(*per, period, *labels, F.col("currency_code").alias("currency"))
         .agg(total("amount").alias("metric_amount"), total("cost").alias("metric_cost"))
         .select(*per, "period", *USAGE_LABELS.values(), "metric_amount", "metric_cost", "currency")
     )
+    return report.orderBy("period", "product", "operation") if sort else report
 
 
 def shipped_gauges(lines: DataFrame, kind: ReportKind, per: Sequence[str]) -> DataFrame:

@@ -18,8 +18,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alloc_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cost and efficiency per workload, window and component in the current report."""
-    report = rollups.allocation_rollup(current_report(_lines(spark, data_dir)))
-    return publish(report.orderBy(*rollups.REPORT_ORDER), output_folder(spark, output))
+    report = rollups.allocation_rollup(current_report(_lines(spark, data_dir)), sort=True)
+    return publish(report, output_folder(spark, output))
 
 
 def cost_unpivot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -25,8 +25,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The current report's amount and cost per period, product, operation and usage type."""
     lines = current_report(_lines(spark, data_dir))
-    report = rollups.usage_rollup(lines, per=["bill_start", "bill_end"])
-    return publish(report.orderBy(*rollups.REPORT_ORDER), output_folder(spark, output))
+    report = rollups.usage_rollup(lines, per=["bill_start", "bill_end"], sort=True)
+    return publish(report, output_folder(spark, output))
 
 
 def usage_archive_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -30,9 +30,10 @@ def read_records(reports: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """
     wanted = F.array(*map(F.lit, headers.values())).cast("array<string>")
     raw = {name: F.get("_cells", F.get("_places", index)) for index, name in enumerate(headers)}
-    # In one step, the generated method would grow too long for the JVM to compile it.
     texts = {name: csv_text.cell_text(F.col(name)) for name in headers}
-    return _split(reports, wanted).withColumns(raw).withColumns(texts).drop("_cells", "_places")
+    # Without a step between the two, the generated method grows too long for the JVM to compile.
+    records = computed_once(_split(reports, wanted), **raw).withColumns(texts)
+    return records.drop("_cells", "_places")
 
 
 def read_lines(reports: DataFrame, headers: Mapping[str, str]) -> DataFrame:

@@ -127,7 +127,8 @@ class RepeatedLines(StreamJob):
         cells = [F.col(name) for name in stream.columns if name not in ("line_id", "report_file")]
         hashes = {name: row_hash(cells, seed=name) for name in self._FINGERPRINT}
         week = F.coalesce(week_number(F.col("usage_start")), F.lit(0))
-        return stream.withColumns(hashes | {"cost": number(F.col("unblended_cost")), "week": week})
+        noted = stream.withColumns(hashes | {"cost": number(F.col("unblended_cost")), "week": week})
+        return noted.select(*self.seen.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lines, copies = self.seen.extend(batch, batch_id), F.col("copies")
