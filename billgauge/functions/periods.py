@@ -44,7 +44,7 @@ def report_key(period: Column) -> Column:
 
 def period_folder(report_file: Column) -> Column:
     """A safe folder name for a report: its period, or a digest if it is named otherwise."""
-    period = F.substring_index(report_file, ".", 1)
+    period = report_file.substr(1, 29)
     return F.when(report_file.rlike(_REPORT_KEY), period).otherwise(F.sha2(report_file, 256))
 
 

@@ -6,32 +6,46 @@ from pyspark.sql import functions as F
 from billgauge.functions.hashes import row_hash
 from billgauge.functions.numbers import number, total
 from billgauge.functions.periods import period_folder
+from billgauge.operators.rollups import allocation_components
 from billgauge.sinks.tables import Table
 
 FOLDER_COLUMN = "billing_period"
 
 
-def store_by_report(rows: DataFrame, path: str) -> DataFrame:
-    """Store the rows of each ``report_file`` that is new or has changed; return the whole table.
+def with_period_folder(lines: DataFrame) -> DataFrame:
+    """Add the column that :func:`store_by_period` files the rows under."""
+    return lines.withColumn(FOLDER_COLUMN, period_folder(F.col("report_file")))
 
-    A changed report replaces its period as a whole. All other periods are left untouched, and a
-    rerun writes no row. Nothing is shuffled: each task writes the periods it has read.
+
+def store_by_period(rows: DataFrame, path: str) -> DataFrame:
+    """Store the rows of each billing period that is new or has changed; return the whole table.
+
+    A changed period is replaced as a whole. All other periods are left untouched, and a rerun
+    writes no row. Nothing is shuffled: each task writes the periods it has read.
     """
-    placed = rows.withColumn(FOLDER_COLUMN, period_folder(F.col("report_file")))
-    table = Table(rows.sparkSession, path, placed.schema, [FOLDER_COLUMN], [FOLDER_COLUMN])
-    if table.next_number() > 0:
-        offered = _fingerprints(placed)
+    table = Table(rows.sparkSession, path, rows.schema, [FOLDER_COLUMN], [FOLDER_COLUMN])
+    if table.commits():
+        offered = _fingerprints(rows)
         stored = _fingerprints(table.read().where(F.col(FOLDER_COLUMN).isin(list(offered))))
         changed = [period for period in offered if offered[period] != stored.get(period)]
-        placed = placed.where(F.col(FOLDER_COLUMN).isin(changed))
-    table.write(placed)
+        rows = rows.where(F.col(FOLDER_COLUMN).isin(changed))
+    table.write(rows)
     return table.read().drop(FOLDER_COLUMN)
 
 
 def archive_usage(lines: DataFrame, path: str) -> DataFrame:
     """Archive usage lines with their cells unchanged, and ``amount`` and ``cost`` as numbers."""
     numbers = {"amount": number(F.col("usage_amount")), "cost": number(F.col("unblended_cost"))}
-    return store_by_report(lines.withColumns(numbers), path)
+    return store_by_period(with_period_folder(lines).withColumns(numbers), path)
+
+
+def archive_components(lines: DataFrame, path: str) -> DataFrame:
+    """Store allocation lines as one row per ``line_id`` and ``usage_type`` with a cost."""
+    kept = ["line_id", "report_file", FOLDER_COLUMN]
+    components = allocation_components(with_period_folder(lines), kept)
+    key = ["line_id", "usage_type"]
+    others = [name for name in components.columns if name not in key]
+    return store_by_period(components.select(*key, *others), path)
 
 
 def control_totals(archive: DataFrame) -> DataFrame:

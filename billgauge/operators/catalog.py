@@ -23,7 +23,7 @@ from billgauge.operators.ordered import Running, last_known, with_preceding
 from billgauge.operators.rows import computed_once, last_per_key, top_per_key
 from billgauge.scratch import stage
 from billgauge.sources.report_kinds import ALLOCATION, USAGE
-from billgauge.sources.report_text import with_record_counts
+from billgauge.sources.report_text import with_header, with_record_counts
 from billgauge.sources.sync_states import fetch_time
 
 REPORT = ["bucket_name", "period"]
@@ -113,7 +113,7 @@ def header_drift(objects: DataFrame) -> DataFrame:
     Bodies are reduced to their header and counts where they are read, and never shuffled.
     """
     period, header = F.col("period"), F.col("header")
-    summaries = with_record_counts(report_uploads(objects))
+    summaries = with_record_counts(with_header(report_uploads(objects)))
     reports = stage(last_per_key(summaries, REPORT, UPLOAD_ORDER), "headers")
     chained = with_preceding(
         reports, ["bucket_name"], ["period"], start_day(period), before=Running(header, last_known)

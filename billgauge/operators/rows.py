@@ -24,8 +24,6 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies a projected expression into every filter that mentions it, which repeats
     parsing. It does not look into a generator. Filters on other columns still reach the scan.
     """
-    if not columns:
-        return rows
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     replaced = ", ".join(name for name in rows.columns if name in columns)
     others = F.expr(f"* EXCEPT ({replaced})" if replaced else "*")

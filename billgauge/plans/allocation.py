@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billgauge.jobs.archive import store_by_report
+from billgauge.jobs.archive import archive_components
 from billgauge.models.profiles import workload_clusters
 from billgauge.operators import allocation, rollups
 from billgauge.operators.line_gauges import replayed_allocation_series
@@ -24,10 +24,7 @@ def alloc_rollup(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def cost_unpivot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All reports as one row per line and cost component, stored by report for further use."""
-    components = rollups.allocation_components(_lines(spark, data_dir), ["line_id", "report_file"])
-    key = ["line_id", "usage_type"]
-    keyed = components.select(*key, *(name for name in components.columns if name not in key))
-    return store_by_report(keyed, output_folder(spark, output))
+    return archive_components(_lines(spark, data_dir), output_folder(spark, output))
 
 
 def alloc_history_backfill(

@@ -29,7 +29,7 @@ def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def _resumed_stores(spark: SparkSession, data_dir: str, output: str | None) -> Stores:
     """The stores in ``output``. New ones take over the states saved in ``sync_states``."""
     stores = Stores.under(spark, output_folder(spark, output))
-    if stores.states.next_number() == 0:
+    if not stores.states.commits():
         stores.states.write(read_table(spark, data_dir, "sync_states"))
     return stores
 

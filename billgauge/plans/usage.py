@@ -45,7 +45,7 @@ def snapshot_upsert(spark: SparkSession, data_dir: str, output: str | None = Non
     series = line_gauges.resource_cost_series(lines.where(is_current))
     labels = line_gauges.RESOURCE_LABELS
     snapshot = Table(spark, output_folder(spark, output), series.schema, labels)
-    if snapshot.next_number() == 0:
+    if not snapshot.commits():
         snapshot.write(line_gauges.resource_cost_series(lines.where(~is_current)))
     return upsert_values(snapshot, series)
 

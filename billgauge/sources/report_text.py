@@ -11,6 +11,9 @@ from billgauge.operators.rows import computed_once
 
 COST_HEADER_ENDING = "Cost"
 
+# With more cells in one step, the generated method grows too long for the JVM to compile it.
+_CELLS_PER_STEP = 6
+
 
 def with_header(reports: DataFrame) -> DataFrame:
     """Add ``header``, the names in the body's first record, unless it is there already."""
@@ -28,29 +31,39 @@ def read_records(reports: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     ``well_formed``, or ``malformed`` if they have more or fewer cells than the header. Only
     well-formed records have cells. Of equal header names the first counts; absent ones give null.
     """
-    wanted = F.array(*map(F.lit, headers.values())).cast("array<string>")
-    raw = {name: F.get("_cells", F.get("_places", index)) for index, name in enumerate(headers)}
-    texts = {name: csv_text.cell_text(F.col(name)) for name in headers}
-    # Without a step between the two, the generated method grows too long for the JVM to compile.
-    records = computed_once(_split(reports, wanted), **raw).withColumns(texts)
+    records = _with_cells(reports, F.lit(list(headers.values())))
+    texts = [
+        (name, csv_text.cell_text(F.get("_cells", F.get("_places", index))))
+        for index, name in enumerate(headers)
+    ]
+    for start in range(0, len(texts), _CELLS_PER_STEP):
+        records = computed_once(records, **dict(texts[start : start + _CELLS_PER_STEP]))
     return records.drop("_cells", "_places")
 
 
 def read_lines(reports: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """The well-formed records of those reports that have any of the headers."""
-    wanted = F.array(*map(F.lit, headers.values()))
-    fitting = with_header(reports).where(F.arrays_overlap("header", wanted))
+    fitting = with_header(reports).where(F.arrays_overlap("header", F.lit(list(headers.values()))))
     records = read_records(fitting, headers)
     return records.where(F.col("status") == "well_formed").drop("status", "record")
 
 
+def read_malformed(reports: DataFrame) -> DataFrame:
+    """``record_no`` and ``record`` where there are more or fewer cells than in the header."""
+    width = csv_text.cell_count(F.col("_first"))
+    first = reports.withColumn("_first", csv_text.first_record(F.col("body")))
+    records = _records(computed_once(first, _width=width).drop("_first"))
+    return records.where(csv_text.cell_count(F.col("record")) != F.col("_width")).drop("_width")
+
+
 def with_record_counts(reports: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``header`` and the numbers of ``records`` and ``malformed_records``."""
-    widths = F.transform(csv_text.records(F.col("body")), lambda r: F.size(csv_text.raw_cells(r)))
-    malformed = F.size(F.array_remove("_widths", F.size("header"))).cast("long")
+    """Replace ``body`` by its numbers of well-formed ``records`` and ``malformed_records``."""
+    widths = F.transform(csv_text.records(F.col("body")), csv_text.cell_count)
+    misfits = F.array_remove("_widths", F.coalesce(F.get("_widths", 0), F.lit(0)))
+    malformed = F.size(misfits).cast("long")
     after_header = F.greatest(F.size("_widths") - 1, F.lit(0))
     return (
-        computed_once(with_header(reports), _widths=widths)
+        computed_once(reports, _widths=widths)
         .withColumns({"records": after_header - malformed, "malformed_records": malformed})
         .drop("body", "_widths")
     )
@@ -62,31 +75,34 @@ def report_totals(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
     The cost is taken from all columns whose header ends in ``Cost``.
     """
     names = F.array_distinct(F.filter("header", lambda name: name.endswith(COST_HEADER_ENDING)))
-    cells = _split(reports, names).select(
+    cells = _with_cells(reports, names).select(
         *keys, "status", "_cells", F.posexplode_outer("_places").alias("_nth", "_place")
     )
     cost = F.col("cost")
     opens_record = (F.col("status") == "well_formed") & (F.coalesce("_nth", F.lit(0)) == 0)
     return (
-        computed_once(cells, cost=number(csv_text.cell_text(F.get("_cells", "_place"))))
+        cells.withColumn("_text", csv_text.cell_text(F.get("_cells", "_place")))
+        .withColumn("cost", number(F.col("_text")))
         .groupBy(*keys)
         .agg(F.count_if(opens_record).alias("records"), total_where(cost > 0, cost).alias("cost"))
     )
 
 
-def _split(reports: DataFrame, wanted: Column) -> DataFrame:
-    """Explode into records with raw ``_cells``, and the ``_places`` of the wanted names in them."""
+def _records(reports: DataFrame) -> DataFrame:
+    """Replace ``body`` by ``record_no`` and ``record``; both are null for an empty report."""
+    records = F.posexplode_outer(csv_text.records(F.col("body"))).alias("record_no", "record")
+    return reports.select("*", records).drop("body", "header")
+
+
+def _with_cells(reports: DataFrame, wanted: Column) -> DataFrame:
+    """Records with their ``status``, raw ``_cells`` and the ``_places`` of the wanted names."""
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
     placed = computed_once(with_header(reports), _places=places, _width=F.size("header"))
-    records = placed.select(
-        *(name for name in placed.columns if name not in ("body", "header")),
-        F.posexplode_outer(csv_text.records(F.col("body"))).alias("record_no", "record"),
-    )
     record_no = F.coalesce("record_no", F.lit(0)).cast("long")
     fits = (record_no > 0) & (F.size("_cells") == F.col("_width"))
     status = F.when(fits, "well_formed").when(record_no > 0, "malformed").otherwise("header")
     return (
-        computed_once(records, _cells=csv_text.raw_cells(F.col("record")))
+        computed_once(_records(placed), _cells=csv_text.raw_cells(F.col("record")))
         .withColumns(
             {"record_no": record_no, "status": status, "_cells": F.when(fits, F.col("_cells"))}
         )

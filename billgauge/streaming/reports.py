@@ -53,7 +53,7 @@ class IngestOnce(_LandingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         landed, news, _ = together(
             self.spark,
-            lambda: with_record_counts(self.land(batch, batch_id)).drop("header"),
+            lambda: with_record_counts(self.land(batch, batch_id)),
             lambda: self._announce(batch, batch_id).groupBy(*REPORT).count(),
             lambda: self.quarantine.add(malformed_keys(batch), number=batch_id),
         )
