@@ -22,4 +22,9 @@ def stated_queries() -> list[str]:
 
 def statement(query: str) -> str:
     """The complete statement for the query of this name."""
-    return f"WITH\n{_text(_SHARED)}\nSELECT * FROM (\n{_text(query)})"
+    return with_shared_relations(_text(query))
+
+
+def with_shared_relations(select: str) -> str:
+    """A complete statement from one that uses the shared relations."""
+    return f"WITH\n{_text(_SHARED)}\nSELECT * FROM (\n{select})"

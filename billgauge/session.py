@@ -26,7 +26,7 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 
 @contextmanager
-def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Inside the block, apply those of the settings that the session's owner has not chosen."""
     unchosen = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unchosen:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from billgauge.operators.joins import matching
 from billgauge.scratch import scratch_scope
-from billgauge.session import defaults
+from billgauge.session import default_settings
 from billgauge.sinks.tables import Table
 
 REFRESH_INTERVAL = "10 minutes"
@@ -62,7 +62,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger_for(every))
         )
-        with defaults(self.spark, STATE_SETTINGS):
+        with default_settings(self.spark, STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -41,6 +41,11 @@ def exported(folder: str | Path) -> list[str]:
     return "".join(part.read_text() for part in parts).splitlines()
 
 
+def saved_state(deployment: Deployment) -> dict:
+    (file,) = max(Path(deployment.state.path).iterdir()).glob("part-*")
+    return json.loads(file.read_text())
+
+
 def test_start_fetches_the_newest_reports_and_offers_them_by_rank(bucket, deploy):
     for month in range(3):
         (bucket / REPORTS[month]).write_text(f"name,pvCost\nweb,{month}.5\ncut off")
@@ -54,7 +59,7 @@ def test_start_fetches_the_newest_reports_and_offers_them_by_rank(bucket, deploy
     )
 
     assert exported(deployment.start(EPOCH).export) == ["# TYPE both gauge", 'both{name="web"} 4.0']
-    assert json.loads(deployment.states.read().first().body)["BillingPeriod"] == PERIODS[1:3]
+    assert saved_state(deployment)["BillingPeriod"] == PERIODS[1:3]
     assert rows(deployment.quarantine.read(), "object_key", "content") == [
         (REPORTS[1], "cut off"),
         (REPORTS[2], "cut off"),
@@ -96,7 +101,7 @@ def test_a_state_file_is_taken_over_unless_it_is_unreadable(bucket, deploy, tmp_
     fetched = {PERIODS[0]: "2025-02-01T10:00:00.1234567+01:00"}
     file.write_text(json.dumps({"reportLastModified": fetched}))
     deployment.sync()
-    assert json.loads(deployment.states.read().first().body)["reportLastModified"] == fetched
+    assert saved_state(deployment)["reportLastModified"] == fetched
 
 
 def test_watching_publishes_once_for_each_arrival(bucket, deploy):

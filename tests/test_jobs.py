@@ -76,6 +76,7 @@ def test_a_refresh_moves_on_when_the_period_is_over_and_keeps_absent_series(fram
     later = fleet.refresh(both, stores, EPOCH + timedelta(32))
     assert rows(later, "action", "current_period", "cost") == [("fetch", PERIODS[1], 5.0)]
     assert costs_in(stores.snapshot.read()) == {"web": 5, "gone": 2}
+    assert 'resource_id="web"' in stores.snapshot.gauges().where("value = 5").first().labels
     assert json.loads(stores.states.read().first().body)["BillingPeriod"] == PERIODS[:2]
 
 

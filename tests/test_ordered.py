@@ -12,7 +12,7 @@ from billgauge.operators.hierarchy import account_tree_costs, ancestor_levels
 from billgauge.operators.ordered import Running, in_even_blocks, last_known, with_preceding
 from billgauge.operators.resources import active_spans
 from billgauge.plans import sql, usage
-from billgauge.session import defaults
+from billgauge.session import default_settings
 from tests.comparing import assert_matches_sql, assert_rows, rows
 from tests.odd_tables import EPOCH
 
@@ -28,7 +28,7 @@ def test_running_values_over_blocks_equal_a_plain_window(spark):
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     expected = given.withColumns({n: f(F.col("value")).over(earlier) for n, f in folds.items()})
 
-    with defaults(spark, MANY_TASKS):
+    with default_settings(spark, MANY_TASKS):
         blocked = in_even_blocks(given, ["key"], ["id"])
     measures = {name: Running(F.col("value"), fold) for name, fold in folds.items()}
     found = with_preceding(blocked, ["key"], ["id"], F.col("block"), **measures)
@@ -39,7 +39,7 @@ def test_running_values_over_blocks_equal_a_plain_window(spark):
 @pytest.mark.parametrize("name", ["usage_team_showback", "resource_cost_concentration"])
 def test_queries_keep_their_results_when_keys_are_split(spark, odd_tables, monkeypatch, name):
     monkeypatch.setattr(ordered, "ROWS_PER_BLOCK", 10)
-    with defaults(spark, MANY_TASKS):
+    with default_settings(spark, MANY_TASKS):
         assert_matches_sql(getattr(usage, name)(spark, odd_tables), odd_tables, sql.statement(name))
 
 

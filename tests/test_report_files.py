@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from billgauge.jobs.manifests import ManifestReports
-from billgauge.session import defaults
+from billgauge.session import default_settings
 from billgauge.sources import buckets, compression, report_files
 from billgauge.sources.report_files import MALFORMED, POSITION, MixedHeadersError, read_report
 from billgauge.streaming.reports import IngestOnce
@@ -29,7 +29,7 @@ def test_a_file_reads_the_same_wherever_it_is_split(spark, tmp_path, torn):
     draw, cells = random.Random(5), ["", '""', "0010", '"a,b"', '"say ""é"""', *torn]
     lines = [",".join(draw.choices(cells, k=draw.choice([3, 3, 3, 2, 0]))) for _ in range(60)]
     text = '\N{BYTE ORDER MARK}a/b,"c.d",e\r\n' + "\r\n".join(lines)
-    with defaults(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
         report = read_report(spark, write(tmp_path / "a report.csv", text))
         found = in_order(report)
 
