@@ -10,7 +10,6 @@ from billgauge.functions.numbers import number, total
 from billgauge.functions.times import utc_hour, week_number
 from billgauge.operators.costs import charges, daily_charges
 from billgauge.operators.joins import matching, without
-from billgauge.scratch import stage
 from billgauge.sinks.tables import Table
 from billgauge.streaming.job import History, StreamJob
 
@@ -131,15 +130,15 @@ class RepeatedLines(StreamJob):
         return noted.select(*self.seen.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lines, copies = self.seen.extend(batch, batch_id), F.col("copies")
-        repeated = lines.groupBy(*self._FINGERPRINT).count().where(F.col("count") > 1)
+        copies = F.col("copies")
         groups = (
-            matching(lines, stage(repeated, "repeated"), self._FINGERPRINT)
+            self.seen.extend(batch, batch_id)
             .groupBy(*self._FINGERPRINT, "resource_id", "cost")
             .agg(
                 F.min("line_id").alias("first_line_id"),
                 F.count("*").alias("copies"),
-                F.count_distinct("report_file").alias("reports"),
+                # There is one name per billing period, and a distinct count would shuffle twice.
+                F.size(F.collect_set("report_file")).alias("reports"),
             )
             .where(copies > 1)
             .withColumn("excess_cost", (copies - 1) * F.col("cost"))

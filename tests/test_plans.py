@@ -4,17 +4,28 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
+from billgauge.operators.joins import lookup, matching, without
 from billgauge.operators.rollups import allocation_rollup
 from billgauge.operators.versions import current_report
 from billgauge.plans import buckets
 from billgauge.plans.index import ready_made_queries
+from billgauge.session import default_settings
 from billgauge.sources.tables import read_table
 from tests.odd_tables import SCHEMAS, write_tables
 
 QUERIES = ready_made_queries()
 NEVER = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython|ResolvedHint")
 
+# Sizes scaled down so far that the sample tables count as large, and nothing can be broadcast.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+}
+
 
 @pytest.fixture(scope="module")
 def empty_tables(tmp_path_factory) -> str:
@@ -41,6 +52,24 @@ def test_empty_tables_give_no_rows_and_no_plan_pairs_all_rows_or_forces_a_broadc
     assert result.collect() == []
 
 
+@pytest.mark.parametrize("join", [lookup, matching, without])
+def test_joins_split_a_hot_key_even_against_an_aggregate_of_the_same_key(spark, capsys, join):
+    key = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id"))
+    skewed = spark.range(0, 20_000, 1, 8).withColumn("key", key)
+    with default_settings(spark, AS_IF_LARGE):
+        joined = join(skewed, skewed.groupBy("key").count(), ["key"])
+        joined.collect()
+    assert "skew=true" in plan_of(joined, capsys)
+
+
+@pytest.mark.parametrize("name", ["approx_heavy_resources", "resource_cost_concentration"])
+def test_one_currency_is_not_left_to_one_task(spark, sample_tables, capsys, name):
+    with default_settings(spark, AS_IF_LARGE):
+        result = QUERIES[name](spark, sample_tables)
+        result.collect()
+    assert "skew=true" in plan_of(result, capsys)
+
+
 def test_the_allocation_report_scans_once_and_only_the_current_report(spark, odd_tables, capsys):
     report = allocation_rollup(current_report(read_table(spark, odd_tables, "alloc_lines")))
     plan = plan_of(report, capsys)
