@@ -13,6 +13,7 @@ from billgauge import __version__
 from billgauge.jobs.deployment import Deployment, Settings
 from billgauge.plans.index import ready_made_queries
 from billgauge.session import build_session
+from billgauge.sinks.tables import obsolete_folders
 from billgauge.streaming.job import REFRESH_INTERVAL
 
 
@@ -25,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in ready_made_queries().items():
             print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
         return 0
-    run = _run_query if options.command == "query" else _run_deployment
+    run = {"query": _run_query, "obsolete": _list_obsolete}.get(options.command, _run_deployment)
     return run(build_session(), options)
 
 
@@ -55,6 +56,12 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _list_obsolete(spark: SparkSession, options: argparse.Namespace) -> int:
+    for folder in obsolete_folders(spark, options.folder):
+        print(folder)
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("billgauge", description="Cost gauges from billing reports.")
     parser.add_argument("--version", action="version", version=__version__)
@@ -75,6 +82,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--queries", help="directory of report queries, where the query runs any")
     query.add_argument("--now", type=_moment, default=datetime.now(UTC), help="ISO time of the run")
     query.add_argument("--result", help="new folder for the result; without it, show some rows")
+
+    obsolete = commands.add_parser("obsolete", help="name the stored folders that may be expired")
+    obsolete.add_argument("folder", help="a deployment's home, or a query's output")
     return parser
 
 

@@ -18,6 +18,8 @@ def clipped_baseline(lines: DataFrame, deviations: float = 3.0) -> DataFrame:
     A group holds one cost per calendar day, so it is clipped to the end inside its own row. The
     slowest group does not make all others take another pass.
     """
+    if deviations < 1:
+        raise ValueError("a limit below one deviation could remove every day")
     keys = ["account_id", "product_name", "currency_code"]
     groups = (
         daily_charges(lines, keys)
@@ -25,47 +27,48 @@ def clipped_baseline(lines: DataFrame, deviations: float = 3.0) -> DataFrame:
         .agg(F.sort_array(F.collect_list("day_cost")).alias("costs"))
     )
     kept = F.col("clipped.kept")
+    removed = F.filter("costs", lambda cost: ~cost.between(kept[0], F.element_at(kept, -1)))
     return computed_once(groups, clipped=_clip(F.col("costs"), deviations)).select(
         *keys,
         F.size("costs").alias("days"),
         F.size(kept).alias("kept_days"),
         (_sum(kept) / F.size(kept)).alias("baseline"),
-        F.col("clipped.removed_cost"),
-        F.col("clipped.rounds"),
+        _sum(removed).alias("removed_cost"),
+        (F.col("clipped.passes") - 1).alias("rounds"),
     )
 
 
 def _clip(costs: Column, deviations: float) -> Column:
-    """Clip until nothing changes. A pass that changes anything removes a day, so one per day do."""
+    """The costs ``kept`` once a pass removes nothing, and the number of ``passes`` with that one.
 
-    def state(kept: Column, removed_cost: Column, rounds: Column, done: Column) -> Column:
-        names = ("kept", "removed_cost", "rounds", "done")
-        return F.struct(*(c.alias(n) for c, n in zip((kept, removed_cost, rounds, done), names)))
+    Every other pass removes a day, so folding over the days offers enough passes.
+    """
 
-    def split(before: Column, mean: Column, limit: Column) -> Column:
-        kept = F.filter(before["kept"], lambda cost: F.abs(cost - mean) <= limit)
-        lost = _sum(F.filter(before["kept"], lambda cost: F.abs(cost - mean) > limit))
-        return _let(
-            lost,
-            lambda cost: state(
-                kept,
-                before["removed_cost"] + cost,
-                before["rounds"] + (cost > 0).cast("int"),
-                cost == 0,
-            ),
+    def state(kept: Column, passes: Column, done: Column) -> Column:
+        return F.struct(kept.alias("kept"), passes.alias("passes"), done.alias("done"))
+
+    def one_pass(before: Column, _day: Column) -> Column:
+        after = _let(
+            _inliers(before["kept"], deviations),
+            lambda kept: state(kept, before["passes"] + 1, F.size(kept) == F.size(before["kept"])),
         )
+        return F.when(before["done"], before).otherwise(after)
 
-    def step(before: Column, _: Column) -> Column:
-        kept, days = before["kept"], F.size(before["kept"])
+    return F.aggregate(costs, state(costs, F.lit(0), F.lit(False)), one_pass)
 
-        def around(mean: Column) -> Column:
-            squares = _sum(F.transform(kept, lambda cost: (cost - mean) * (cost - mean)))
-            limit = F.sqrt(squares / F.greatest(days - 1, F.lit(1))) * (deviations * _TIE_MARGIN)
-            return _let(limit, lambda bound: split(before, mean, bound))
 
-        return F.when(before["done"], before).otherwise(_let(_sum(kept) / days, around))
+def _inliers(costs: Column, deviations: float) -> Column:
+    """The costs within so many sample standard deviations of their mean."""
+
+    def around(mean: Column) -> Column:
+        squares = _sum(F.transform(costs, lambda cost: (cost - mean) ** 2))
+        deviation = F.sqrt(squares / F.greatest(F.size(costs) - 1, F.lit(1)))
+        return _let(
+            deviation * deviations * _TIE_MARGIN,
+            lambda limit: F.filter(costs, lambda cost: F.abs(cost - mean) <= limit),
+        )
 
-    return F.aggregate(costs, state(costs, F.lit(0.0), F.lit(0), F.lit(False)), step)
+    return _let(_sum(costs) / F.size(costs), around)
 
 
 def _sum(values: Column) -> Column:

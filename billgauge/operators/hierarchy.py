@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billgauge.concurrency import together
 from billgauge.functions.numbers import from_parts, to_parts, total
 from billgauge.operators.costs import charges
 from billgauge.operators.joins import lookup, matching
@@ -25,19 +26,11 @@ def account_tree_costs(accounts: DataFrame, lines: DataFrame) -> DataFrame:
     The members of a cycle share one subtree. ``root_id`` and ``depth`` are null for accounts whose
     parents lead into a cycle.
     """
-    levels = ancestor_levels(accounts)
-    units, remainder = to_parts(F.col("cost"))
-    own = (
-        charges(lines.dropna(subset=_KEY))
-        .groupBy(*_KEY)
-        .agg(
-            total("cost").alias("own_cost"),
-            F.sum(units).alias("units"),
-            F.sum(remainder).alias("remainder"),
-        )
-        .withColumn("paying_accounts", F.lit(1).cast("long"))
+    levels, own = together(
+        accounts.sparkSession,
+        lambda: ancestor_levels(accounts),
+        lambda: stage(matching(_own_costs(lines), accounts, ["account_id"]), "own"),
     )
-    own = stage(matching(own, accounts, ["account_id"]), "own")
 
     # In the last level only accounts that lead into a cycle still have an ancestor. These
     # ancestors are the cycles' members, and the least member names its cycle.
@@ -89,6 +82,20 @@ def ancestor_levels(accounts: DataFrame) -> list[DataFrame]:
     return levels
 
 
+def _own_costs(lines: DataFrame) -> DataFrame:
+    units, remainder = to_parts(F.col("cost"))
+    return (
+        charges(lines.dropna(subset=_KEY))
+        .groupBy(*_KEY)
+        .agg(
+            total("cost").alias("own_cost"),
+            F.sum(units).alias("units"),
+            F.sum(remainder).alias("remainder"),
+        )
+        .withColumn("paying_accounts", F.lit(1).cast("long"))
+    )
+
+
 def _climbing(level: DataFrame) -> DataFrame:
     return level.where(F.col("ancestor").isNotNull()).select("account_id", "ancestor", "least")
 
@@ -106,14 +113,14 @@ def _doubled(level: DataFrame, steps: int) -> DataFrame:
 
 
 def _progress(level: DataFrame) -> tuple:
-    """The number of distinct ancestors and the sum of their ``least``.
+    """The number of distinct ancestors, and the sum of ``least`` over the climbing accounts.
 
-    The number falls until only members of cycles are left. The sum then falls until every member
-    has seen its whole cycle. So the levels are complete when a doubling changes neither.
+    The number falls until only members of cycles are left. The sum falls until every account has
+    seen the least id on its endless path. So the levels are complete when a doubling changes
+    neither.
     """
-    ancestors = _climbing(level).select(F.col("ancestor").alias("account_id"))
-    reached = matching(level, ancestors.distinct(), ["account_id"])
-    return tuple(reached.agg(F.count("*"), F.sum(F.col("least").cast("decimal(20,0)"))).first())
+    least = F.col("least").cast("decimal(20,0)")
+    return tuple(_climbing(level).agg(F.count_distinct("ancestor"), F.sum(least)).first())
 
 
 def _hand_up(sums: DataFrame, level: DataFrame) -> DataFrame:

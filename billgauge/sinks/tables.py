@@ -158,6 +158,23 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.rows_of(table.replace(rows))
 
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that were last given to :func:`publish` for this path."""
+    table = Table(spark, path, StructType())
+    commits = table.commits()
+    if not commits:
+        raise FileNotFoundError(f"nothing has been published at {path}")
+    return spark.read.parquet(table.location(commits[-1]))
+
+
+def obsolete_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders that are no longer needed in any table at or below ``root``."""
+    folders = [entry.name for entry in filesystem.entries(spark, root) if entry.is_folder]
+    if any(map(_FOLDER.fullmatch, folders)):
+        return Table(spark, root, StructType()).obsolete()
+    return [path for name in folders for path in obsolete_folders(spark, f"{root}/{name}")]
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that joins with it vanish."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

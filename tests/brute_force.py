@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 from datetime import UTC, datetime
 from fractions import Fraction
+from functools import cache
 
 import duckdb
 import pyarrow as pa
@@ -41,6 +42,7 @@ def grouped(rows, *names: str) -> dict[tuple, list]:
     return groups
 
 
+@cache
 def charged_lines(folder: str) -> list[dict]:
     """The usage lines with a positive ``cost``, and their ``day``."""
     return [

@@ -4,6 +4,7 @@ import math
 from datetime import UTC, datetime
 from decimal import Decimal
 from fractions import Fraction
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -11,8 +12,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
+@cache
 def table(folder: str, name: str) -> list[dict]:
-    """An input table as Python rows."""
+    """An input table as Python rows, which all tests share and none may change."""
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from billgauge import cli
 from billgauge.jobs.deployment import Deployment, Settings, UnreadableStateError
+from billgauge.sinks.tables import read_published
 from tests.comparing import rows
 from tests.odd_tables import EPOCH, REPORTS
 
@@ -129,10 +130,16 @@ def test_the_command_line_fails_when_a_report_query_does(bucket, deploy, command
     assert command("refresh", *folders) == 1
 
 
-def test_the_command_line_lists_and_runs_ready_made_queries(
+def test_the_command_line_runs_ready_made_queries_and_names_what_they_leave_behind(
     spark, command, odd_tables, tmp_path, capsys
 ):
     assert command("list") == 0
     assert "usage_rollup" in capsys.readouterr().out
-    assert command("query", "usage_rollup", "--data", odd_tables, "--result", tmp_path / "r") == 0
-    assert "metric_cost" in spark.read.parquet(str(tmp_path / "r")).columns
+    query = "query", "usage_rollup", "--data", odd_tables, "--output", tmp_path / "kept"
+    for run in range(3):
+        assert command(*query, "--result", tmp_path / f"result{run}") == 0
+    published = read_published(spark, str(tmp_path / "kept"))
+    assert rows(published) == rows(spark.read.parquet(str(tmp_path / "result2"))) != []
+
+    assert command("obsolete", tmp_path) == 0
+    assert capsys.readouterr().out.split() == [str(min((tmp_path / "kept").iterdir()))]

@@ -14,7 +14,7 @@ from billgauge.operators.resources import active_spans
 from billgauge.plans import sql, usage
 from billgauge.session import default_settings
 from tests.comparing import assert_matches_sql, assert_rows, rows
-from tests.odd_tables import EPOCH
+from tests.odd_tables import EPOCH, write_tables
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -62,6 +62,20 @@ def test_spans_are_the_unbroken_stretches_of_covered_hours(frame):
     assert_rows(active_spans(frame("usage_lines", lines)), expected)
 
 
+def test_a_random_forest_with_cycles_rolls_up_as_its_sql_states(spark, tmp_path):
+    draw = random.Random(7)
+    ids = draw.sample(range(-500, 500), 300)
+    parents = [ids[(place + draw.randint(-1, 3)) % 300] for place in range(300)]
+    accounts = [(a, parent if draw.random() < 0.9 else None) for a, parent in zip(ids, parents)]
+    lines = [
+        {"account_id": account, "unblended_cost": "0.1", "currency_code": draw.choice("AB")}
+        for account in draw.choices(ids, k=200)
+    ]
+    folder = write_tables(tmp_path, billing_accounts=accounts, usage_lines=lines)
+    result = usage.account_tree_rollup(spark, folder)
+    assert_matches_sql(result, folder, sql.statement("account_tree_rollup"))
+
+
 def test_deep_chains_and_long_cycles_need_few_levels(frame):
     chain = [(account, account - 1) for account in range(100)]
     ring = [(1000 + step, 1000 + (step + 1) % 37) for step in range(37)]
