@@ -23,8 +23,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("billgauge").setLevel(logging.INFO)
     if options.command == "list":
-        for name, query in ready_made_queries().items():
-            print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(query) for name, query in ready_made_queries().items()}
+        print("\n".join(f"{name:28} {text.splitlines()[0]}" for name, text in purposes.items()))
         return 0
     run = {"query": _run_query, "obsolete": _list_obsolete}.get(options.command, _run_deployment)
     return run(build_session(), options)

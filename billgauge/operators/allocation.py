@@ -7,9 +7,9 @@ from billgauge.functions.numbers import number, total, total_where
 from billgauge.functions.times import DAY, SECOND, floor_micros, iso_time, seconds_between
 from billgauge.operators.costs import (
     COMPONENTS,
-    COSTS,
     by_component,
     component_costs,
+    has_cost,
     priced,
     with_line_cost,
 )
@@ -135,8 +135,8 @@ def workload_churn(lines: DataFrame) -> DataFrame:
     Every window here sees one row per report at most, however many lines there are.
     """
     name, previous = F.col("name"), F.col("previous")
-    active_name = F.when(F.coalesce(*COSTS).isNotNull(), F.col("alloc_name"))
-    appearances = priced(lines).select("report_file", active_name.alias("name")).distinct()
+    active_name = F.when(has_cost(), F.col("alloc_name"))
+    appearances = lines.select("report_file", active_name.alias("name")).distinct()
     last_active = F.lag("report_file").over(Window.partitionBy(name).orderBy("report_file"))
     reports = (
         appearances.withColumn("previous", last_active)

@@ -1,6 +1,8 @@
 """The costs in allocation and usage lines, as every report and analysis reads them."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +62,11 @@ def component_costs(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return by_component(sums, keys, cost=costs).where(F.col("cost").isNotNull())
 
 
+def has_cost() -> Column:
+    """Whether any cost of an allocation line is above zero. The first such cell ends the search."""
+    return reduce(operator.or_, (number(F.col(cost)) > 0 for cost in COSTS))
+
+
 def with_line_cost(lines: DataFrame) -> DataFrame:
     """Add ``cost``, the sum of an allocation line's positive components."""
     costs = {cost: F.greatest(number(F.col(cost)), F.lit(0.0)) for cost in COSTS}

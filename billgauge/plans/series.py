@@ -59,7 +59,7 @@ def snapshot_exposition(spark: SparkSession, data_dir: str, output: str | None =
     """Export every deployment's latest gauge values as text in the exposition format."""
     latest = scrapes.latest_gauges(_series(spark, data_dir), _samples(spark, data_dir))
     lines = stage(exposition_lines(latest), "lines")
-    write_exposition(lines, output_folder(spark, output))
+    write_exposition(lines, output_folder(spark, output), many_buckets=True)
     return numbered(lines)
 
 
