@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billgauge.functions.numbers import number, total, total_where
-from billgauge.functions.times import DAY, SECOND, floor_micros, iso_time, seconds_between
+from billgauge.functions.times import DAY, floor_micros, iso_time, seconds_between, week_number
 from billgauge.operators.costs import (
     COMPONENTS,
     by_component,
@@ -14,7 +14,7 @@ from billgauge.operators.costs import (
     with_line_cost,
 )
 from billgauge.operators.joins import lookup
-from billgauge.operators.ordered import merge_intervals
+from billgauge.operators.ordered import Running, in_bounded_blocks, last_known, with_preceding
 from billgauge.operators.rows import computed_once
 from billgauge.operators.versions import current_and_prior
 from billgauge.scratch import stage
@@ -112,20 +112,38 @@ def daily_proration(lines: DataFrame) -> DataFrame:
 def window_overlaps(lines: DataFrame) -> DataFrame:
     """The workloads whose distinct windows share time, which may thus be billed twice.
 
-    A window overlaps another exactly if it is not alone in its merged span, so no pairs are formed.
+    No pairs are formed. A sweep over the moments at which windows start or end keeps the number of
+    open ones. A window overlaps no other if it is the only one open from one moment to the next.
     """
-    texts = lines.select("alloc_name", "window_start", "window_end").dropna().distinct()
-    spans = merge_intervals(_usable_windows(texts), "alloc_name", join_touching=False)
-    windows = F.col("intervals")
+    name, at, open_windows = ["alloc_name"], F.col("at"), F.col("open")
+    starts, ends = F.col("starts"), F.col("ends")
+    windows = _usable_windows(lines.select(*name, "window_start", "window_end").dropna().distinct())
+    moments = stage(
+        windows.selectExpr(*name, "stack(2, `start`, 1, 0, `end`, 0, 1) AS (at, starts, ends)")
+        .groupBy(*name, at)
+        .agg(F.sum(starts).alias("starts"), F.sum(ends).alias("ends")),
+        "moments",
+    )
+    swept = with_preceding(
+        in_bounded_blocks(moments, name, ["at"], week_number(at), source=moments),
+        name,
+        ["at"],
+        F.col("block"),
+        open=Running(starts - ends, F.sum),
+        since=Running(at, F.max),
+        started_then=Running(starts, last_known),
+    )
+    seconds = seconds_between(F.col("since"), at)
+    alone = (open_windows == 1) & (F.col("started_then") == 1) & (ends == 1)
     return (
-        spans.groupBy("alloc_name")
+        swept.groupBy(*name)
         .agg(
-            F.sum(windows).alias("windows"),
-            F.sum(F.when(windows > 1, windows)).alias("overlapping_windows"),
-            (F.sum("claimed_micros") / SECOND).cast("long").alias("claimed_seconds"),
-            F.sum(seconds_between(F.col("start"), F.col("end"))).alias("covered_seconds"),
+            F.sum(starts).alias("windows"),
+            (F.sum(starts) - F.count_if(alone)).alias("overlapping_windows"),
+            F.sum(open_windows * seconds).alias("claimed_seconds"),
+            F.sum(F.when(open_windows > 0, seconds)).alias("covered_seconds"),
         )
-        .where(F.col("overlapping_windows").isNotNull())
+        .where(F.col("overlapping_windows") > 0)
     )
 
 

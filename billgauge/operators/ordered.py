@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billgauge.functions.times import SECOND, micros_between, week_number
+from billgauge.operators.joins import matching, without
 from billgauge.scratch import stage
 
 # The most rows of one key that a single task is asked to sort as a block.
@@ -35,7 +36,7 @@ def with_preceding(
 ) -> DataFrame:
     """Add each measure, folded over all strictly earlier rows of the key; null for the first.
 
-    ``order`` must be unique within a key, and ``block`` must never fall as it rises. A fold is
+    ``order`` must be unique within a block, and ``block`` must never fall as it rises. A fold is
     ``F.sum``, ``F.min``, ``F.max`` or :func:`last_known`. What earlier blocks hand to a block
     enters its window as an extra first row, so no join is needed.
     """
@@ -44,7 +45,9 @@ def with_preceding(
     def summary(name: str) -> Column:
         value, fold = F.col(name), measures[name].fold
         if fold is last_known:
-            return F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
+            # A struct would turn the hash aggregate into a sort.
+            place = F.struct(*order) if len(order) > 1 else F.col(order[0])
+            return F.max_by(value, F.when(value.isNotNull(), place))
         return fold(value)
 
     def folded(window) -> dict[str, Column]:
@@ -76,39 +79,43 @@ def in_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def in_bounded_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], calendar: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], calendar: Column, source: DataFrame
 ) -> DataFrame:
-    """Add a ``block``: the ``calendar`` unit, which is free, unless a key crowds one of these."""
-    dated = rows.withColumn("block", calendar)
-    crowded = dated.groupBy(*keys, "block").count().where(F.col("count") > ROWS_PER_BLOCK)
-    return dated if crowded.count() == 0 else in_even_blocks(rows, keys, order)
+    """Add a ``block``: the ``calendar`` unit, cut into even blocks where a key crowds it.
 
-
-def merge_intervals(intervals: DataFrame, key: str, join_touching: bool) -> DataFrame:
-    """Merge each key's intervals from ``start`` to a later ``end`` into spans.
-
-    Returns the key, ``span_no`` from 1 in time order, ``start``, ``end``, the number of
-    ``intervals`` and their summed length ``claimed_micros``. A session window merges the intervals
-    that start in one week. The far fewer pieces left are then chained across weeks.
+    Only the crowded units pay for a range shuffle. They are looked for in the ``source`` that the
+    rows were reduced from, which spares computing the rows once more.
+    """
+    unit = [*keys, "unit"]
+    sizes = source.groupBy(*keys, calendar.alias("unit")).count()
+    crowded = stage(sizes.where(F.col("count") > ROWS_PER_BLOCK), "crowded")
+    dated = rows.withColumn("unit", calendar)
+    if crowded.isEmpty():
+        return dated.withColumnRenamed("unit", "block")
+    cut = in_even_blocks(matching(dated, crowded, unit), keys, order)
+    uncut = without(dated, crowded, unit).withColumn("block", F.lit(0))
+    return uncut.unionByName(cut).withColumn("block", F.struct("unit", "block")).drop("unit")
+
+
+def merge_intervals(intervals: DataFrame, key: str) -> DataFrame:
+    """Merge each key's intervals, from ``start`` to a later ``end``, where they overlap or touch.
+
+    Returns the key, ``span_no`` from 1 in time order, ``start``, ``end`` and the number of
+    ``intervals``. Equal intervals are combined before the shuffle, and a session window merges
+    those that start in one week. The far fewer pieces left are then chained across weeks.
     """
     start, end, reach = F.col("start"), F.col("end"), F.col("reach")
-    length = micros_between(start, end).cast("decimal(18,0)")
-    # Sessions that touch are merged; one microsecond less keeps them apart.
-    gap = F.make_interval(secs=(length if join_touching else length - 1) / SECOND)
+    length = F.make_interval(secs=micros_between(start, end).cast("decimal(18,0)") / SECOND)
     week = week_number(start)
     extent = [F.min(start).alias("start"), F.max(end).alias("end")]
     pieces = stage(
-        intervals.groupBy(key, week.alias("week"), F.session_window(start, gap))
-        .agg(*extent, F.count("*").alias("intervals"), F.sum(length).alias("claimed_micros"))
+        intervals.groupBy(key, week.alias("week"), F.session_window(start, length))
+        .agg(*extent, F.count("*").alias("intervals"))
         .drop("week", "session_window"),
         "pieces",
     )
-    apart = start > reach if join_touching else start >= reach
-    opens = (reach.isNull() | apart).cast("long")
+    opens = (reach.isNull() | (start > reach)).cast("long")
     reached = with_preceding(pieces, [key], ["start"], week, reach=Running(end, F.max))
     counted = with_preceding(reached, [key], ["start"], week, opened=Running(opens, F.sum))
-    return counted.groupBy(key, (F.coalesce("opened", F.lit(0)) + opens).alias("span_no")).agg(
-        *extent,
-        F.sum("intervals").alias("intervals"),
-        F.sum("claimed_micros").alias("claimed_micros"),
-    )
+    span_no = (F.coalesce("opened", F.lit(0)) + opens).alias("span_no")
+    return counted.groupBy(key, span_no).agg(*extent, F.sum("intervals").alias("intervals"))

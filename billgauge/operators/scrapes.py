@@ -13,6 +13,7 @@ from billgauge.functions.labels import label_set_of_pairs
 from billgauge.functions.numbers import combine, is_finite, total, total_where
 from billgauge.functions.times import HOUR, MINUTE, floor_micros, micros_between, utc_day, utc_hour
 from billgauge.operators.joins import lookup
+from billgauge.operators.ordered import in_bounded_blocks
 from billgauge.operators.rows import computed_once
 
 # Gauges are scraped every ten minutes, and a sample goes stale after two.
@@ -84,18 +85,19 @@ def runs(samples: DataFrame, breaks: Callable[[Column, Column], Column]) -> Data
     Returns ``series_id``, the number of ``samples``, and the run's ``first`` and ``last`` sample
     and the ``next`` after it (null at the end), each a struct of ``at`` and ``value``.
 
-    Each day of a series is cut on its own. Only a day's first and last piece can continue into
-    another day, so only these two meet the rest of their series, however dense it is.
+    Each block of a series, a day at most, is cut on its own. Only its first and last piece can
+    continue into another block, so only these two meet the rest of their series. Every other piece
+    is a finished run, and passes the second window alone in a lane of its own.
     """
     at, value, sample, piece = F.col("at"), F.col("value"), F.struct("at", "value"), F.col("piece")
-    in_day = Window.partitionBy("series_id", "day").orderBy(at)
-    opens = F.coalesce(breaks(F.lag(sample).over(in_day), sample), F.lit(True))
+    in_block = Window.partitionBy("series_id", "block").orderBy(at)
+    opens = F.coalesce(breaks(F.lag(sample).over(in_block), sample), F.lit(True))
     next_at = F.max_by("next.at", at)
     pieces = (
-        _by_day(samples)
-        .withColumns({"opens": opens, "next": F.lead(sample).over(in_day)})
-        .withColumn("piece", F.count_if("opens").over(_so_far(in_day)))
-        .groupBy("series_id", "day", piece)
+        _in_blocks(samples)
+        .withColumns({"opens": opens, "next": F.lead(sample).over(in_block)})
+        .withColumn("piece", F.count_if("opens").over(_so_far(in_block)))
+        .groupBy("series_id", "block", piece)
         .agg(
             F.count("*").alias("samples"),
             _sample(F.min(at), F.min_by(value, at)).alias("first"),
@@ -160,30 +162,35 @@ def value_history(samples: DataFrame) -> DataFrame:
 def daily_increase(samples: DataFrame) -> DataFrame:
     """What each gauge gained per UTC day. A fall is a reset, and counts from zero.
 
-    The steps of a day telescope: they add up to its closing value, less the value it started from,
-    plus every value that a reset fell from. So days are summed apart, then joined at midnight.
+    The steps of a block telescope: they add up to its closing value, less the value it started
+    from, plus every value that a reset fell from. So blocks are summed apart, and then chained.
     """
     at, value, before = F.col("at"), F.col("value"), F.col("before")
     fell = F.coalesce(value < before, F.lit(False))
-    days = (
-        _by_day(samples)
-        .withColumn("before", F.lag(value).over(Window.partitionBy("series_id", "day").orderBy(at)))
-        .groupBy("series_id", "day")
+    in_block = Window.partitionBy("series_id", "block").orderBy(at)
+    blocks = (
+        _in_blocks(samples)
+        .withColumn("before", F.lag(value).over(in_block))
+        .groupBy("series_id", "block")
         .agg(
+            F.min(at).alias("at"),
             F.min_by(value, at).alias("value"),
             F.max_by(value, at).alias("closing_value"),
             total_where(fell, before).alias("peaks"),
             F.count_if(fell).alias("resets"),
         )
     )
-    overnight = F.lag("closing_value").over(Window.partitionBy("series_id").orderBy("day"))
+    handed_over = F.lag("closing_value").over(Window.partitionBy("series_id").orderBy(at))
     start = F.when(fell, 0.0).otherwise(F.coalesce(before, value))
-    return days.withColumn("before", overnight).select(
-        "series_id",
-        "day",
-        combine((1, F.col("closing_value")), (-1, start), (1, F.col("peaks"))).alias("increase"),
-        (F.col("resets") + fell.cast("long")).alias("resets"),
-        "closing_value",
+    return (
+        blocks.withColumn("before", handed_over)
+        .withColumn("gain", combine((1, F.col("closing_value")), (-1, start), (1, F.col("peaks"))))
+        .groupBy("series_id", utc_day(at).alias("day"))
+        .agg(
+            total("gain").alias("increase"),
+            F.sum(F.col("resets") + fell.cast("long")).alias("resets"),
+            F.max_by("closing_value", at).alias("closing_value"),
+        )
     )
 
 
@@ -243,11 +250,13 @@ def _without_nulls(pair: Column) -> Column:
     return F.struct(*(F.coalesce(pair[name], F.lit("")).alias(name) for name in fields))
 
 
-def _by_day(samples: DataFrame) -> DataFrame:
-    at = F.col("scraped_at")
-    return settled_samples(samples).select(
-        "series_id", utc_day(at).alias("day"), at.alias("at"), F.col("sample_value").alias("value")
+def _in_blocks(samples: DataFrame) -> DataFrame:
+    """The settled samples as ``at`` and ``value``, each ``block`` within one UTC day."""
+    at, value = F.col("scraped_at"), F.col("sample_value")
+    blocked = in_bounded_blocks(
+        settled_samples(samples), ["series_id"], ["scraped_at"], utc_day(at), source=samples
     )
+    return blocked.select("series_id", "block", at.alias("at"), value.alias("value"))
 
 
 def _sample(at: Column, value: Column) -> Column:

@@ -12,6 +12,7 @@ from billgauge.operators.hierarchy import account_tree_costs, ancestor_levels
 from billgauge.operators.ordered import Running, in_even_blocks, last_known, with_preceding
 from billgauge.operators.resources import active_spans
 from billgauge.plans import sql, usage
+from billgauge.plans.index import ready_made_queries
 from billgauge.session import default_settings
 from tests.comparing import assert_matches_sql, assert_rows, rows
 from tests.odd_tables import EPOCH, write_tables
@@ -36,11 +37,22 @@ def test_running_values_over_blocks_equal_a_plain_window(spark):
     assert max(size for _, size in rows(blocked.groupBy("block").count())) < 400
 
 
-@pytest.mark.parametrize("name", ["usage_team_showback", "resource_cost_concentration"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "alloc_window_overlaps",
+        "gauge_daily_increase",
+        "resource_cost_concentration",
+        "series_stale_gaps",
+        "series_value_history",
+        "usage_team_showback",
+    ],
+)
 def test_queries_keep_their_results_when_keys_are_split(spark, odd_tables, monkeypatch, name):
     monkeypatch.setattr(ordered, "ROWS_PER_BLOCK", 10)
     with default_settings(spark, MANY_TASKS):
-        assert_matches_sql(getattr(usage, name)(spark, odd_tables), odd_tables, sql.statement(name))
+        result = ready_made_queries()[name](spark, odd_tables)
+        assert_matches_sql(result, odd_tables, sql.statement(name))
 
 
 def test_spans_are_the_unbroken_stretches_of_covered_hours(frame):
