@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""A Spark session for the command line. The library itself works with any classic session."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager

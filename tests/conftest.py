@@ -5,17 +5,15 @@ import pytest
 from billgauge.session import build_session
 from tests.odd_tables import arrow_table, odd_rows, write_tables
 
-# The tables are tiny, so the JVM's optimizing compiler would cost more time than it saves.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.driver.memory": "6g",
+            # Tasks would otherwise take and clear 64 MB for every sort of a few rows.
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the session's time zone, so the tests run far from UTC.
             "spark.sql.session.timeZone": "Pacific/Chatham",

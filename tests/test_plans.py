@@ -1,6 +1,7 @@
 """Properties of the plans that the queries run, their own writes included."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -16,6 +17,9 @@ from billgauge.sources.tables import read_table
 from tests.odd_tables import SCHEMAS, write_tables
 
 QUERIES = ready_made_queries()
+QUERY_PAGE = Path(__file__).parents[1] / "docs" / "queries.md"
+
+# Pairing all rows, Python for each row, and a forced broadcast.
 NEVER = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython|ResolvedHint")
 
 # Sizes scaled down so far that the sample tables count as large, and nothing can be broadcast.
@@ -38,7 +42,7 @@ def plan_of(rows: DataFrame, capsys) -> str:
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows_and_no_plan_pairs_all_rows_or_forces_a_broadcast(
+def test_empty_tables_give_the_documented_columns_from_plans_that_scale(
     spark, empty_tables, monkeypatch, capsys, name
 ):
     def explained(rows: DataFrame) -> DataFrameWriter:
@@ -50,6 +54,8 @@ def test_empty_tables_give_no_rows_and_no_plan_pairs_all_rows_or_forces_a_broadc
     result.explain(extended=True)
     assert not NEVER.search(capsys.readouterr().out)
     assert result.collect() == []
+    documented = re.search(rf"`{name}`.*\n`(.*)`", QUERY_PAGE.read_text("utf-8"))[1]
+    assert ", ".join(map(" ".join, result.dtypes)) == documented
 
 
 @pytest.mark.parametrize("join", [lookup, matching, without])

@@ -11,7 +11,7 @@ from billgauge.streaming.series import Downsample, SeriesUpsert
 from billgauge.streaming.usage import HourlyCost, RepeatedLines, SpendAlerts
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_rows, rows
-from tests.odd_tables import EPOCH, REPORTS
+from tests.odd_tables import EPOCH, REPORTS, arrow_table
 
 JOBS = {
     "stream_report_refresh": (ReportRefresh, "bucket_objects"),
@@ -53,6 +53,24 @@ def test_batches_stops_and_repeats_do_not_change_the_result(spark, odd_tables, t
         assert_rows(result, getattr(brute_force, name)(odd_tables))
 
 
+def test_a_started_job_keeps_running_and_takes_in_what_arrives(spark, tmp_path):
+    arrivals = tmp_path / "usage_lines.parquet"
+    arrivals.mkdir()
+    line = arrow_table("usage_lines", [{"usage_start": EPOCH, "unblended_cost": "0.1"}])
+    pq.write_table(line, arrivals / "first.parquet")
+    job = HourlyCost(spark, str(tmp_path / "home"))
+    query = job.start(stream_table(spark, str(tmp_path), "usage_lines"), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert rows(job.result(), "cost") == [(0.1,)]
+        # A file must appear whole, as it does in an object store.
+        (arrivals / "second.parquet").hardlink_to(arrivals / "first.parquet")
+        query.processAllAvailable()
+        assert rows(job.result(), "cost") == [(0.2,)]
+    finally:
+        query.stop()
+
+
 def test_an_earlier_upload_that_arrives_late_displaces_the_later_one(spark, frame, tmp_path):
     def upload(object_id: int, key: str, *records: str):
         body = "\n".join(["name,pvCost,start,end,operation,type", *records])
