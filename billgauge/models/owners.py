@@ -57,7 +57,10 @@ def _resources(lines: DataFrame, train_before: date) -> DataFrame:
 
 
 def _clues(resources: DataFrame) -> DataFrame:
-    """One row per resource and clue. All share the empty clue, which names the commonest team."""
+    """One row per resource and clue. Serial numbers in names are no clues.
+
+    All resources share the empty clue, which names the commonest team.
+    """
     words = F.regexp_extract_all(F.lower("resource_id"), F.lit(r"[\p{L}\p{N}]+"), 0)
     traits = F.array(
         F.lit(""),

@@ -14,6 +14,7 @@ from billgauge.operators.catalog import REPORT, UPLOAD, UPLOAD_ORDER, report_upl
 from billgauge.operators.joins import lookup, matching, without
 from billgauge.operators.rollups import ALLOCATION_GROUP, allocation_series
 from billgauge.operators.rows import first_per_key, last_per_key
+from billgauge.scratch import stage
 from billgauge.sinks.quarantine import Quarantine, malformed_keys, malformed_records
 from billgauge.sinks.tables import Table
 from billgauge.sources.report_kinds import ALLOCATION
@@ -120,6 +121,10 @@ class ReportRefresh(_LandingJob):
         fresh = self.rollups.rows_of(self.rollups.write(series, batch_id))
 
         earlier = self.rollups.read(before=batch_id)
+        if batch_id > 0:
+            # The buckets that this batch leaves alone are kept out of the shuffles below.
+            buckets = stage(reports.select("bucket_name").distinct(), "buckets")
+            earlier = matching(earlier, buckets, ["bucket_name"])
         displaced = matching(earlier, reports, ["bucket_name", "object_key"]).select(*key)
         rivals = matching(earlier, fresh.select(*key).unionByName(displaced), key)
         standing = matching(rivals, _keyed(self.cache.read()), self._SOURCE)

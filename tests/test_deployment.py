@@ -47,7 +47,7 @@ def saved_state(deployment: Deployment) -> dict:
     return json.loads(file.read_text())
 
 
-def test_start_fetches_the_newest_reports_and_offers_them_by_rank(bucket, deploy):
+def test_start_fetches_the_newest_reports_and_offers_them_by_rank(bucket, deploy, caplog):
     for month in range(3):
         (bucket / REPORTS[month]).write_text(f"name,pvCost\nweb,{month}.5\ncut off")
     (bucket / "notes.csv").write_text("x")
@@ -61,11 +61,11 @@ def test_start_fetches_the_newest_reports_and_offers_them_by_rank(bucket, deploy
 
     assert exported(deployment.start(EPOCH).export) == ["# TYPE both gauge", 'both{name="web"} 4.0']
     assert saved_state(deployment)["BillingPeriod"] == PERIODS[1:3]
-    assert rows(deployment.quarantine.read(), "object_key", "content") == [
-        (REPORTS[1], "cut off"),
-        (REPORTS[2], "cut off"),
-        ("notes.csv", None),
-    ]
+    assert rows(deployment.quarantine.read(), "object_key") == [("notes.csv",)]
+    repository = deployment.repository
+    set_aside = [rows(repository.malformed(copy), "_malformed") for copy in repository.copies()]
+    assert set_aside == [[("cut off",)]] * 2
+    assert caplog.text.count("1 malformed records were set aside") == 2
     (bucket / REPORTS[3] / "_SUCCESS").touch()
     assert deployment.sync() == [PERIODS[3]]
 
@@ -91,6 +91,16 @@ def test_a_report_published_again_is_fetched_again_only_on_request(bucket, deplo
     assert exported(reloading.publish().export)[1:] == ['cost{name="WEB"} 30.0', "# EOF"]
 
 
+def test_reports_without_records_are_fetched_and_publish_nothing(bucket, deploy):
+    (bucket / REPORTS[0]).write_text('name,pvCost\n"two\nlines",1')
+    (bucket / REPORTS[1]).write_text("\n")
+    (bucket / REPORTS[2]).write_text("name,pvCost\n")
+    outcomes, export = deploy().start()
+    assert [outcome.status for outcome in outcomes] == ["published"]
+    assert exported(export) == []
+    assert len(deploy().repository.copies()) == 3
+
+
 def test_a_state_file_is_taken_over_unless_it_is_unreadable(bucket, deploy, tmp_path):
     file = tmp_path / "state.json"
     deployment = deploy(initial_state=str(file))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from billgauge.plans import sql
+from billgauge.sinks import tables
 from billgauge.sources.tables import stream_table
 from billgauge.streaming.reports import IngestOnce, ReportRefresh
 from billgauge.streaming.series import Downsample, SeriesUpsert
@@ -25,7 +26,10 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_stops_and_repeats_do_not_change_the_result(spark, odd_tables, tmp_path, name):
+def test_batches_stops_and_repeats_do_not_change_the_result(
+    spark, odd_tables, tmp_path, monkeypatch, name
+):
+    monkeypatch.setattr(tables, "FOLD_EVERY", 2)
     job, table = JOBS[name]
 
     class StoppedAfterWriting(job):
