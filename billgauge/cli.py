@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from billgauge import __version__
 from billgauge.jobs.deployment import Deployment, Settings
+from billgauge.jobs.report_queries import QueryFailedError
 from billgauge.plans.index import ready_made_queries
 from billgauge.session import build_session
 from billgauge.sinks.tables import obsolete_folders
@@ -37,11 +38,15 @@ def _run_deployment(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.command == "watch":
         deployment.watch(None if options.once else options.every).awaitTermination()
         return 0
-    outcomes, export = deployment.start() if options.command == "start" else deployment.refresh()
+    try:
+        outcomes, export = getattr(deployment, options.command)()
+    except QueryFailedError as error:
+        print(error, "- nothing was published")
+        return 1
     for outcome in outcomes:
         print(*outcome)
     print("exported to", export)
-    return int(any(outcome.status in ("failed", "timed_out") for outcome in outcomes))
+    return int(any(outcome.ends_run for outcome in outcomes))
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -70,9 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     shared = [_deployment_options()]
     commands.add_parser("start", parents=shared, help="fetch reports, publish gauges from scratch")
     commands.add_parser("refresh", parents=shared, help="publish again, keeping earlier series")
-    watch = commands.add_parser("watch", parents=shared, help="publish whenever reports arrive")
-    watch.add_argument("--every", default=REFRESH_INTERVAL, help="how often to look for reports")
-    watch.add_argument("--once", action="store_true", help="stop when caught up")
+    watch = commands.add_parser("watch", parents=shared, help="fetch and publish at every interval")
+    watch.add_argument("--every", default=REFRESH_INTERVAL, help="the interval")
+    watch.add_argument("--once", action="store_true", help="stop after one turn")
 
     commands.add_parser("list", help="name the ready-made queries")
     query = commands.add_parser("query", help="run a ready-made query over Parquet tables")
@@ -98,7 +103,6 @@ def _deployment_options() -> argparse.ArgumentParser:
     add("--recent", type=int, help=f"how many newest reports to fetch ({Settings.recent})")
     add("--reload", action="store_true", help="fetch reports again that are published again")
     add("--gzip", action="store_true", help="also take START-END.csv.gz")
-    add("--numeric", nargs="+", metavar="COLUMN", help="further columns that hold numbers")
     add("--fold", nargs="+", metavar="COLUMN", help="labels to trim and put in upper case")
     add("--open-metrics", action="store_true", help="export in the OpenMetrics format")
     add("--prefix", help=f"beginning of every metric name ({Settings.prefix})")

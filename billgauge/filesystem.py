@@ -15,6 +15,14 @@ class Entry(NamedTuple):
     is_folder: bool
 
 
+class File(NamedTuple):
+    """A file's full path, its size, and when it was written, in milliseconds since 1970."""
+
+    path: str
+    size: int
+    modified: int
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     files, location = _resolve(spark, path)
@@ -34,6 +42,15 @@ def entries(spark: SparkSession, folder: str) -> list[Entry]:
     return sorted(Entry(status.getPath().getName(), status.isDirectory()) for status in found)
 
 
+def files_below(spark: SparkSession, folder: str) -> Iterator[File]:
+    """All files at any depth. Unlike Spark's file sources, this also finds the empty ones."""
+    files, location = _resolve(spark, folder)
+    found = files.listFiles(location, True)
+    while found.hasNext():
+        status = found.next()
+        yield File(status.getPath().toString(), status.getLen(), status.getModificationTime())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a configuration-sized UTF-8 file."""
     files, location = _resolve(spark, path)

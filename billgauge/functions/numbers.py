@@ -1,18 +1,21 @@
 """Numbers in report cells, and sums of them that do not depend on the order of the rows.
 
 Adding doubles gives 0.1 + 0.2 != 0.3, and other last digits from run to run. That breaks ties in
-rankings, moves threshold crossings and leaves dust where credits cancel charges. So a value is
-split into whole units of 1e-10, the precision of a bill, which add up exactly as decimals, and a
-remainder. The remainder is zero for ordinary cells. It carries finer digits and huge magnitudes
-at double precision, so that no finite number is rounded away or overflows.
+rankings, moves threshold crossings and leaves dust where credits cancel charges. So a cell's text
+is read as an *exact* number: a ``decimal`` with ten places, the precision of a bill, and a
+``rest``. Exact numbers are carried through every level of a sum, and rounded to a double once.
+
+The rest is zero for any sum of money. It holds at double precision what Spark's decimals cannot,
+finer digits and cells of 1e18 or more, so that no finite number is rounded away or overflows.
 """
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-UNITS_PER_ONE = 1e10
-# Larger values go to the remainder as a whole, so that units stay far below the limit of a long.
-LARGEST_IN_UNITS = 1e7
+_CELL = "decimal(28,10)"
+# Four digits below Spark's limit, so that adding and scaling sums never costs a decimal place.
+_SUM = "decimal(34,10)"
+EXACT = f"struct<decimal: {_SUM}, rest: double>"
 
 # Among texts of these characters, the cast to double accepts exactly the decimal numbers.
 _DECIMAL_CHARACTERS = r"\A *[0-9.eE+-]+ *\z"
@@ -32,42 +35,79 @@ def number(cell: Column) -> Column:
     return F.when(cell.rlike(_DECIMAL_CHARACTERS) & is_finite(value), value)
 
 
+def is_number_sql(text: str) -> str:
+    """The test that :func:`number` makes, as SQL over a text expression."""
+    finite = f"abs(try_cast({text} AS double)) < double('inf')"
+    return f"{text} RLIKE r'{_DECIMAL_CHARACTERS}' AND {finite}"
+
+
 def positive(value: Column) -> Column:
     """The value if it is above zero, otherwise null."""
     return F.when(value > 0, value)
 
 
-def to_parts(value: Column) -> tuple[Column, Column]:
-    """A double as whole decimal units and a remainder, to be summed separately."""
-    units, remainder = _split(value)
-    return units.cast("decimal(18,0)"), remainder
+def exact(value: Column | str, cell: Column | str | None = None) -> Column:
+    """A double as an exact number, by the text of the ``cell`` that it was read from.
 
+    Without the cell, it stands for the shortest decimal that gives it, which is what a cell of up
+    to 15 digits said. Both parts are null if the value is.
+    """
+    value, source = _column(value), _column(value if cell is None else cell)
+    written = F.when(F.abs(value) >= 1e-11, source.try_cast(_CELL))
+    decimal = F.coalesce(written, F.when(value.isNotNull(), F.lit(0).cast(_CELL)))
+    return from_parts(decimal, value - decimal.cast("double"))
 
-def from_parts(units: Column, remainder: Column) -> Column:
-    """The inverse of :func:`to_parts`."""
-    return units.cast("double") / UNITS_PER_ONE + remainder
 
+def from_parts(decimal: Column, rest: Column) -> Column:
+    """The exact number with these parts."""
+    return F.struct(decimal.cast(_SUM).alias("decimal"), rest.alias("rest"))
 
-def total(value: Column | str, over: WindowSpec | None = None) -> Column:
-    """The exact sum of a group or window frame; null if it holds no value."""
-    parts = [F.sum(part) for part in to_parts(F.col(value) if isinstance(value, str) else value)]
-    return from_parts(*(part if over is None else part.over(over) for part in parts))
 
+def rounded(amount: Column | str) -> Column:
+    """An exact number as the nearest double."""
+    return _column(amount)["decimal"].cast("double") + _column(amount)["rest"]
 
-def total_where(condition: Column, value: Column) -> Column:
-    """The exact sum over the rows that meet the condition; zero if there are none."""
-    return F.coalesce(total(F.when(condition, value)), F.lit(0.0))
+
+def exact_sum(
+    amount: Column | str, over: WindowSpec | None = None, where: Column | None = None
+) -> Column:
+    """The exact sum of exact numbers in a group or window frame.
+
+    Its parts are null if there is no value, but zero if none meets a condition ``where``.
+    """
+
+    def summed(part: Column) -> Column:
+        result = F.sum(part if where is None else F.when(where, part).otherwise(0))
+        return result if over is None else result.over(over)
+
+    return from_parts(summed(_column(amount)["decimal"]), summed(_column(amount)["rest"]))
+
+
+def rounded_sum(
+    amount: Column | str, over: WindowSpec | None = None, where: Column | None = None
+) -> Column:
+    """:func:`exact_sum` as a double, for the last level of a sum."""
+    return rounded(exact_sum(amount, over, where))
 
 
 def combine(*terms: tuple[int, Column]) -> Column:
-    """The exact sum of ``factor * value`` over the given terms of one row."""
-    parts = [(factor, *_split(value)) for factor, value in terms]
-    return from_parts(
-        sum(units * factor for factor, units, _ in parts),
-        sum(remainder * factor for factor, _, remainder in parts),
-    )
+    """The exact sum of ``factor * amount`` over exact numbers of one row, for small factors."""
+    decimal, rest = F.lit(0), F.lit(0.0)
+    for factor, amount in terms:
+        decimal = (decimal + (amount["decimal"] * factor).cast(_SUM)).cast(_SUM)
+        rest += amount["rest"] * factor
+    return from_parts(decimal, rest)
+
+
+def total(value: Column | str) -> Column:
+    """The sum of doubles, each taken as :func:`exact`; null if there is no value."""
+    return rounded_sum(exact(value))
+
+
+def total_where(condition: Column, value: Column) -> Column:
+    """:func:`total` over the rows that meet the condition; zero if there are none."""
+    return F.coalesce(total(F.when(condition, value)), F.lit(0.0))
 
 
-def _split(value: Column) -> tuple[Column, Column]:
-    units = F.when(F.abs(value) < LARGEST_IN_UNITS, F.rint(value * UNITS_PER_ONE)).otherwise(0.0)
-    return units.cast("long"), value - units / UNITS_PER_ONE
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billgauge.functions.hashes import row_hash
-from billgauge.functions.numbers import number, total
+from billgauge.functions.numbers import exact, number, rounded_sum
 from billgauge.functions.periods import period_folder
 from billgauge.operators.rollups import allocation_components
 from billgauge.sinks.tables import Table
@@ -54,7 +54,7 @@ def control_totals(archive: DataFrame) -> DataFrame:
         F.count("*").alias("line_count"),
         F.count("cost").alias("cost_lines"),
         F.count("amount").alias("amount_lines"),
-        total("cost").alias("net_cost"),
+        rounded_sum(exact("cost", "unblended_cost")).alias("net_cost"),
         F.min("usage_start").alias("first_usage"),
         F.max("usage_start").alias("last_usage"),
     )

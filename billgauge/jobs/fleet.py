@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billgauge.concurrency import together
@@ -11,13 +11,13 @@ from billgauge.functions.periods import is_period, period_end
 from billgauge.jobs.stores import Stores
 from billgauge.jobs.sync import lacks_time, listings, plan_sync, planned_states
 from billgauge.operators.catalog import REPORT, UPLOAD, report_uploads, upload_range
-from billgauge.operators.joins import matching
+from billgauge.operators.joins import matching, without
 from billgauge.operators.rollups import shipped_gauges
 from billgauge.operators.rows import computed_once
 from billgauge.scratch import stage
-from billgauge.sinks.quarantine import malformed_keys, malformed_records, unreadable_states
+from billgauge.sinks.quarantine import as_malformed, malformed_keys, unreadable_states
 from billgauge.sources.report_kinds import ALLOCATION, USAGE, ReportKind
-from billgauge.sources.report_text import read_lines, report_totals
+from billgauge.sources.report_text import cost_headers, read_records, record_totals
 from billgauge.sources.sync_states import mark_fetched, read_states, state_document
 
 ALL_KINDS = (ALLOCATION, USAGE)
@@ -29,7 +29,8 @@ def start_up(
     """List the buckets, cache their newest reports, save the states and publish the gauges.
 
     What is cached is never fetched again, so a restart publishes the same values. A listed report
-    that a state knows but the cache has lost is fetched anew. Returns the whole snapshot.
+    that a state knows but the cache has lost is fetched anew. The snapshot is replaced, so that it
+    holds no series of an earlier run, and is returned.
     """
     uploads = report_uploads(objects)
     plan = plan_sync(uploads, stores.states.read(), now)
@@ -37,13 +38,13 @@ def start_up(
 
     cached = stores.cache.read()
     newest = cached.groupBy("bucket_name").agg(F.max("period").alias("period"))
-    current = matching(cached, stage(newest, "current"), REPORT)
+    current = _parsed(matching(cached, stage(newest, "current"), REPORT), kinds)
     together(
         objects.sparkSession,
-        lambda: _publish(current, stores, kinds),
+        lambda: stores.snapshot.replace(_gauges(current, stores, kinds)),
         lambda: stores.states.write(planned_states(plan)),
         lambda: stores.quarantine.add(
-            malformed_keys(objects), unreadable_states(plan), malformed_records(current)
+            malformed_keys(objects), unreadable_states(plan), _malformed(current)
         ),
     )
     return stores.snapshot.read()
@@ -55,8 +56,9 @@ def refresh(
     """One refresh of every running deployment; returns what was done for each, and its cost.
 
     A deployment whose saved period is over moves to its bucket's newest report. The gauges of the
-    current report are upserted, so series that it lacks keep their value. Unreadable states and
-    malformed saved periods go to the quarantine and stop no other bucket.
+    current report are upserted, so series that it lacks keep their value, and only values
+    that have changed are written. Unreadable states and malformed saved periods go to the
+    quarantine and stop no other bucket.
     """
     uploads = report_uploads(objects)
     plan = _plan_refresh(uploads, read_states(stores.states.read()), now)
@@ -67,18 +69,19 @@ def refresh(
         F.col("saved_period").alias("content"),
     )
     stores.cache.fetch(running, uploads)
-    current = matching(stores.cache.read(), running, REPORT)
+    current = _parsed(matching(stores.cache.read(), running, REPORT), kinds, cost_headers())
+    fetched = matching(running, current.where("status = 'header'"), REPORT)
+    stored = stores.snapshot.read()
+    changed = without(_gauges(current, stores, kinds), stored, stored.columns)
     together(
         objects.sparkSession,
-        lambda: _publish(current, stores, kinds),
-        lambda: stores.states.write(_refreshed_states(matching(running, current, REPORT), now)),
-        lambda: stores.quarantine.add(
-            unreadable_states(plan), malformed, malformed_records(current)
-        ),
+        lambda: stores.snapshot.write(changed),
+        lambda: stores.states.write(_refreshed_states(fetched, now)),
+        lambda: stores.quarantine.add(unreadable_states(plan), malformed, _malformed(current)),
     )
     return (
         running.drop("object_id")
-        .join(report_totals(current, UPLOAD), REPORT, "left")
+        .join(record_totals(current, UPLOAD), REPORT, "left")
         .select(
             "bucket_name",
             "saved_period",
@@ -128,7 +131,23 @@ def _refreshed_states(plan: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def _publish(reports: DataFrame, stores: Stores, kinds: Sequence[ReportKind]) -> None:
-    bodies = reports.select("bucket_name", "body")
-    gauges = [shipped_gauges(read_lines(bodies, k.headers), k, ["bucket_name"]) for k in kinds]
-    stores.snapshot.write(stores.snapshot.gather(*gauges))
+def _parsed(
+    reports: DataFrame, kinds: Sequence[ReportKind], further: Column | None = None
+) -> DataFrame:
+    """The records with the cells of all kinds, staged so that each body is parsed only once."""
+    headers = {f"{k.name}_{name}": header for k in kinds for name, header in k.headers.items()}
+    records = read_records(reports.select(*UPLOAD, "body"), headers, further)
+    as_written = F.when(F.col("status") == "malformed", F.col("record"))
+    return stage(records.withColumn("record", as_written), "records")
+
+
+def _malformed(records: DataFrame) -> DataFrame:
+    return as_malformed(records.where("status = 'malformed'"))
+
+
+def _gauges(records: DataFrame, stores: Stores, kinds: Sequence[ReportKind]) -> DataFrame:
+    def lines(kind: ReportKind) -> DataFrame:
+        cells = (F.col(f"{kind.name}_{name}").alias(name) for name in kind.headers)
+        return records.select("bucket_name", *cells)
+
+    return stores.snapshot.gather(*(shipped_gauges(lines(k), k, ["bucket_name"]) for k in kinds))

@@ -21,7 +21,7 @@ class AllocationRecords(Table):
 
     Each ``status`` has its own folder: ``well_formed`` is the data, ``malformed`` the quarantine,
     and ``header`` the list of uploads loaded. One pass and one commit write all three, so they
-    always agree.
+    always agree. Files are sorted by bucket and period, so a read of one skips the others' pages.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -39,14 +39,13 @@ class AllocationRecords(Table):
         """Load the reports that are new or uploaded again; these replace their stored records."""
         order = F.struct(*UPLOAD_ORDER)
         loaded = self._with_status("header").select(*REPORT, order.alias("loaded"))
-        uploads = lookup(report_uploads(objects), loaded, REPORT)
-        newer = uploads.where(F.col("loaded").isNull() | (order > F.col("loaded"))).drop("loaded")
         # Other reports are noted as empty: they replace an earlier upload and are not read again.
         fits = F.size(F.array_except(F.lit(IDENTIFYING_HEADERS), "header")) == 0
-        reports = with_header(last_per_key(newer, REPORT, UPLOAD_ORDER))
-        records = read_records(
-            reports.withColumn("body", F.when(fits, F.col("body"))), ALLOCATION.headers
-        )
+        body = F.when(fits, F.col("body"))
+        emptied = with_header(report_uploads(objects)).withColumn("body", body)
+        uploads = lookup(emptied, loaded, REPORT)
+        newer = uploads.where(F.col("loaded").isNull() | (order > F.col("loaded"))).drop("loaded")
+        records = read_records(last_per_key(newer, REPORT, UPLOAD_ORDER), ALLOCATION.headers)
         numbers = {name: number(F.col(name)) for name in ALLOCATION.numeric}
         as_written = F.when(F.col("status") != "well_formed", F.col("record"))
         self.write(records.withColumns({**numbers, "record": as_written}))
@@ -59,6 +58,9 @@ class AllocationRecords(Table):
         """The malformed records as written, with their position in their file."""
         return self._positioned("malformed", "record")
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self.schema).sortWithinPartitions("status", *REPORT, "record_no")
+
     def _with_status(self, status: str) -> DataFrame:
         return self.read().where(F.col("status") == status)
 

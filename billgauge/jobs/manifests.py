@@ -1,15 +1,18 @@
 """Check report manifests, and load the usage reports that they describe."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billgauge.functions.numbers import total
+from billgauge.functions.csv_text import header_names
+from billgauge.functions.numbers import rounded_sum
 from billgauge.operators.costs import charges
-from billgauge.operators.joins import without
+from billgauge.operators.joins import matching, without
 from billgauge.operators.rows import last_per_key
 from billgauge.scratch import stage
 from billgauge.sinks.tables import Table, publish
-from billgauge.sources.compression import gunzip
+from billgauge.sources.compression import gunzip_csv
 from billgauge.sources.manifests import read_manifests
 from billgauge.sources.report_kinds import USAGE
 from billgauge.sources.report_text import read_records
@@ -51,22 +54,25 @@ class ManifestReports:
     """Usage reports loaded through their manifests, each whole or not at all.
 
     The ``ledger`` holds the verdict on each report's latest manifest. It is written after the
-    ``records`` and under the same commit number, and readers go by it: records of a run that
-    stopped are never seen, nor are those of a report whose newer manifest was rejected.
+    ``records`` and under the same commit number, and readers see only the records of the manifests
+    that it accepts: none of a run that stopped, of a broken report or of a replaced one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         manifest = "bucket_name string, manifest_key string, manifest_id long, assembly_id string"
         cells = ", ".join(f"{name} string" for name in USAGE.headers)
-        record = f"object_key string, record_no long, {cells}, record string, status string"
+        record = (
+            f"object_key string, piece int, record_no long, {cells}, "
+            "further_cells map<string, string>, record string, status string"
+        )
         self.ledger = Table(spark, f"{path}/ledger", f"{manifest}, verdict string", REPORT)
-        self.records = Table(spark, f"{path}/records", f"{manifest}, {record}", REPORT)
+        self.records = Table(spark, f"{path}/records", f"{manifest}, {record}", REPORT, ["status"])
 
     def load(self, uploads: DataFrame, chunks: DataFrame) -> None:
         """Load each report's latest manifest unless it is loaded; rejected ones are tried again.
 
         Beyond the manifest's own checks, a report is rejected for a ``missing_chunk`` or a
-        ``broken_chunk``. Each chunk is inflated once, and a report's chunks in parallel.
+        ``broken_chunk``. Chunks are inflated in parallel, each as a stream, and written once.
         """
         latest = last_per_key(uploads, REPORT, UPLOAD_ORDER)
         not_loaded = without(latest, self.accepted(), ["manifest_id"])
@@ -75,10 +81,26 @@ class ManifestReports:
         named = pending.where(ok).select(
             *REPORT, "manifest_id", "assembly_id", F.explode("report_keys").alias("object_key")
         )
-        inflated = gunzip(named.join(chunks, CHUNK), "body")
-        texts = stage(inflated.withColumn("intact", F.col("body").isNotNull()), "chunks")
-        found = texts.groupBy("manifest_id").agg(
-            F.count("*").alias("found"), F.bool_and("intact").alias("intact")
+        pieces = gunzip_csv(named.join(chunks.select(*CHUNK, "body"), CHUNK))
+        others = F.array_except("header", F.lit([*USAGE.headers.values(), ""]))
+        status = F.col("status")
+        records = read_records(
+            pieces.withColumn("broken", F.col("body").isNull()), USAGE.headers, others
+        ).withColumns(
+            {
+                "record": F.when(status != "well_formed", F.col("record")),
+                "status": F.when(F.col("broken"), "broken").otherwise(status),
+            }
+        )
+        number = self.ledger.next_number()
+        written = self.records.rows_of(self.records.write(records, number))
+        found = (
+            written.where(status.isin("header", "broken"))
+            .groupBy("manifest_id")
+            .agg(
+                F.count_if(F.col("piece") == 0).alias("found"),
+                F.bool_and(status != "broken").alias("intact"),
+            )
         )
         verdict = (
             F.when(~ok, F.col("verdict"))
@@ -87,15 +109,7 @@ class ManifestReports:
             .otherwise("ok")
         )
         judged = pending.join(found, "manifest_id", "left").withColumn("verdict", verdict)
-        verdicts = stage(judged.select(*self.ledger.schema.names), "verdicts")
-
-        records = read_records(without(texts, verdicts.where(~ok), ["manifest_id"]), USAGE.headers)
-        status = F.col("status")
-        as_written = F.when(status == "malformed", F.col("record"))
-        records = records.where(status != "header").withColumn("record", as_written)
-        number = self.ledger.next_number()
-        self.records.write(records, number)
-        self.ledger.write(verdicts, number)
+        self.ledger.write(judged, number)
 
     def accepted(self) -> DataFrame:
         """The manifests whose reports are stored."""
@@ -107,8 +121,41 @@ class ManifestReports:
 
     def lines(self) -> DataFrame:
         """The well-formed records of the accepted reports, as usage lines."""
-        records = self.records.read(before=self.ledger.next_number())
-        return without(records.where(F.col("status") == "well_formed"), self.rejected(), REPORT)
+        return self._with_status("well_formed")
+
+    def headers(self) -> DataFrame:
+        """The names in each distinct ``header`` of the accepted reports' chunks."""
+        texts = self._with_status("header").select("record").distinct()
+        return texts.select(header_names(F.col("record")).alias("header"))
+
+    def ranked(self) -> DataFrame:
+        """The accepted manifests with their ``rank``, from 0 for each bucket's greatest key.
+
+        A bucket whose greatest key is rejected has none, as nothing older may stand in. The window
+        sees one row per report.
+        """
+        ok = F.col("verdict") == "ok"
+        newest_first = Window.partitionBy("bucket_name").orderBy(F.desc("manifest_key"))
+        places = {
+            "rank": F.count_if(ok).over(newest_first) - 1,
+            "running": F.first(ok).over(newest_first),
+        }
+        return self.ledger.read().withColumns(places).where(ok & F.col("running"))
+
+    def buckets(self) -> DataFrame:
+        """Per bucket, its number of ranked ``reports`` and the current one's ``assembly_id``."""
+        current = F.min_by("assembly_id", "rank").alias("assembly_id")
+        return self.ranked().groupBy("bucket_name").agg(F.count("*").alias("reports"), current)
+
+    def cells(self, headers: Mapping[str, str]) -> DataFrame:
+        """The ranked reports' records, with a column for the cells under each of the headers."""
+        own = {header: F.col(name) for name, header in USAGE.headers.items()}
+        cells = (
+            own.get(header, F.try_element_at("further_cells", F.lit(header))).alias(name)
+            for name, header in headers.items()
+        )
+        ranks = self.ranked().select("manifest_id", "rank")
+        return self.lines().select("bucket_name", "manifest_id", *cells).join(ranks, "manifest_id")
 
     def costs(self) -> DataFrame:
         """The charges of each accepted report per product and currency."""
@@ -117,5 +164,9 @@ class ManifestReports:
         return (
             charges(self.lines())
             .groupBy(*REPORT, "assembly_id", product, currency)
-            .agg(F.count("*").alias("record_count"), total("cost").alias("cost"))
+            .agg(F.count("*").alias("record_count"), rounded_sum("exact_cost").alias("cost"))
         )
+
+    def _with_status(self, status: str) -> DataFrame:
+        records = self.records.read(before=self.ledger.next_number())
+        return matching(records.where(F.col("status") == status), self.accepted(), ["manifest_id"])

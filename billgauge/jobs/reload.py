@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billgauge.jobs.stores import ReportCache
-from billgauge.operators.catalog import REPORT, UPLOAD, UPLOAD_ORDER, report_uploads, with_bodies
-from billgauge.operators.joins import matching, without
+from billgauge.operators.catalog import REPORT, UPLOAD_ORDER, report_uploads, with_bodies
+from billgauge.operators.joins import without
 from billgauge.scratch import stage
 from billgauge.sinks.tables import Table
 from billgauge.sources.report_text import report_totals
 
+_SIDES = ["first", "latest"]
+
 
 def reload_log(spark: SparkSession, path: str) -> Table:
-    """Each report's last comparison: its ``first`` (cached) copy against the ``latest`` upload."""
+    """Each report's ``first`` upload, which a load-once cache holds, against its ``latest``."""
     schema = (
         "bucket_name string, period string, uploads long, first_object_id long, "
         "latest_object_id long, changed boolean, first_records long, latest_records long, "
@@ -22,7 +24,7 @@ def reload_log(spark: SparkSession, path: str) -> Table:
 
 
 def republished_reports(objects: DataFrame) -> DataFrame:
-    """The reports with several ``uploads``, and their ``first_id`` and ``latest_id``; staged."""
+    """The reports with several ``uploads``, and the ids of the first and the latest; staged."""
     order = F.struct(*UPLOAD_ORDER)
     reports = (
         report_uploads(objects)
@@ -31,8 +33,8 @@ def republished_reports(objects: DataFrame) -> DataFrame:
         .groupBy(*REPORT)
         .agg(
             F.count("*").alias("uploads"),
-            F.min(order)["object_id"].alias("first_id"),
-            F.max(order)["object_id"].alias("latest_id"),
+            F.min(order)["object_id"].alias("first_object_id"),
+            F.max(order)["object_id"].alias("latest_object_id"),
         )
     )
     return stage(reports.where(F.col("uploads") > 1), "republished")
@@ -41,40 +43,37 @@ def republished_reports(objects: DataFrame) -> DataFrame:
 def reload_reports(
     objects: DataFrame, cache: ReportCache, log: Table, republished: DataFrame | None = None
 ) -> DataFrame:
-    """Compare cached reports with later uploads, and replace those whose body has changed.
+    """Compare the reports that have new uploads, and replace cached copies that are out of date.
 
-    The log is written first and the cache last, so a stopped run loses neither. An upload found
-    equal to the cached copy is not read again. Returns this run's comparisons.
+    The log is written last, so a stopped run is taken again, and a report in it is not read again
+    until it has another upload. Returns this run's comparisons.
     """
     republished = republished_reports(objects) if republished is None else republished
-    latest = republished.withColumnRenamed("latest_id", "object_id")
-    equal = log.read().where(~F.col("changed")).withColumnRenamed("latest_object_id", "object_id")
-    cached = matching(cache.read(), republished, REPORT)
-    fresh = with_bodies(without(latest, equal, UPLOAD), report_uploads(objects))
-    copy = F.struct(*UPLOAD_ORDER, "body")
-    pairs = stage(
-        cached.select(*REPORT, copy.alias("first"))
-        .join(fresh.select(*REPORT, copy.alias("latest")), REPORT)
-        .where(F.col("first.object_id") != F.col("latest.object_id"))
-        .join(republished.select(*REPORT, "uploads"), REPORT)
-        .withColumn("changed", ~F.col("first.body").eqNullSafe(F.col("latest.body"))),
-        "pairs",
-    )
-    comparisons = log.rows_of(log.write(_compare(pairs)))
-    cache.write(pairs.where("changed").select(*REPORT, "latest.*"))
-    return comparisons
+    pairs = due = stage(without(republished, log.read(), republished.columns), "due")
+    for side in _SIDES:
+        wanted = due.withColumnRenamed(f"{side}_object_id", "object_id")
+        copies = with_bodies(wanted, report_uploads(objects))
+        copy = F.struct(*UPLOAD_ORDER, "body").alias(side)
+        pairs = pairs.join(copies.select(*REPORT, copy), REPORT)
+    pairs = stage(pairs, "pairs")
+
+    cached = cache.read().select(*REPORT, F.sha2("body", 256).alias("cached"))
+    latest = pairs.select(*REPORT, "latest.*").join(cached, REPORT)
+    cache.write(latest.where(~F.sha2("body", 256).eqNullSafe(F.col("cached"))))
+    return log.rows_of(log.write(_compare(pairs)))
 
 
 def _compare(pairs: DataFrame) -> DataFrame:
-    report, sides = [*REPORT, "uploads", "changed"], ["first", "latest"]
-    copies = pairs.unpivot(report, sides, "side", "copy").select(*report, "side", "copy.*")
+    report = [*REPORT, "uploads", "changed"]
+    judged = pairs.withColumn("changed", ~F.col("first.body").eqNullSafe(F.col("latest.body")))
+    copies = judged.unpivot(report, _SIDES, "side", "copy").select(*report, "side", "copy.*")
     return (
         report_totals(copies, [*report, "side", "object_id"])
         .groupBy(*report)
         .agg(
             *(
                 F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
-                for side in sides
+                for side in _SIDES
                 for name in ("object_id", "records", "cost")
             )
         )

@@ -23,6 +23,9 @@ SHIPPED_LABELS = (
     "usage_unit",
     "currency",
 )
+CACHED_REPORT = (
+    "bucket_name string, period string, object_id long, modified_at timestamp, body string"
+)
 
 
 class ReportCache(Table):
@@ -33,10 +36,7 @@ class ReportCache(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = (
-            "bucket_name string, period string, object_id long, modified_at timestamp, body string"
-        )
-        super().__init__(spark, path, schema, REPORT)
+        super().__init__(spark, path, CACHED_REPORT, REPORT)
 
     def fetch(self, wanted: DataFrame, uploads: DataFrame) -> None:
         """Copy the wanted uploads of the reports that are not cached yet."""

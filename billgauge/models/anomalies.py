@@ -11,6 +11,8 @@ DAYS_FOR_TREND = 21
 DAYS_FOR_WEEKDAY = 3
 # The median absolute deviation of a normal distribution times this is its standard deviation.
 MAD_TO_DEVIATION = 1.4826
+# A deviation measured on this many days counts double, and on ten times as many a tenth more.
+DAYS_OF_DOUBT = 3
 # Even a flat cost is taken to vary by about 5%, so that a cent more is no anomaly.
 LEAST_DEVIATION = 0.05
 
@@ -22,16 +24,25 @@ def anomaly_scores(lines: DataFrame, threshold: float = 3.5) -> DataFrame:
     medians of the earlier and the later half. The score is the residual in robust standard
     deviations. Only medians are used, so a spike does not hide itself by bending the fit. A
     resource with too few days has no score and no anomaly.
+
+    A level lies close to the few days that it was fitted on. So the deviation is measured from each
+    day to the level of the others, and is widened for being an estimate from few days.
     """
     log_cost, time = F.log("day_cost"), F.col("time")
     series = Window.partitionBy(*SERIES)
     weekday = Window.partitionBy(*SERIES, "weekday")
 
-    def level(value: Column) -> Column:
+    def among_peers(aggregate: Column) -> Column:
         seen_enough = F.count("*").over(weekday) >= DAYS_FOR_WEEKDAY
-        return F.when(seen_enough, F.median(value).over(weekday)).otherwise(
-            F.median(value).over(series)
-        )
+        return F.when(seen_enough, aggregate.over(weekday)).otherwise(aggregate.over(series))
+
+    def level_of_others(value: Column) -> Column:
+        def other(index: Column) -> Column:
+            past_own = index >= F.array_position("peers", value) - 1
+            return F.get("peers", index + past_own.cast("int"))
+
+        count = F.size("peers") - 1
+        return (other(F.shiftright(count - 1, 1)) + other(F.shiftright(count, 1))) / 2
 
     def rise(value: Column) -> Column:
         later, earlier = (F.median(F.when(half, value)) for half in (time > 0, time < 0))
@@ -39,7 +50,9 @@ def anomaly_scores(lines: DataFrame, threshold: float = 3.5) -> DataFrame:
 
     days, residual = F.col("days"), log_cost - F.col("fitted")
     slope = F.when(days < DAYS_FOR_TREND, 0.0).otherwise(rise(F.col("without_rhythm")) / rise(time))
-    deviation = F.median(F.abs(residual)).over(series) * MAD_TO_DEVIATION
+    flat = F.col("without_trend")
+    spread = F.median(F.abs(flat - level_of_others(flat))).over(series)
+    deviation = spread * MAD_TO_DEVIATION * (1 + DAYS_OF_DOUBT / days)
     score = F.when(days >= DAYS_FOR_SCORE, residual / F.greatest(deviation, F.lit(LEAST_DEVIATION)))
     day_number = F.unix_date("day")
     return (
@@ -51,9 +64,15 @@ def anomaly_scores(lines: DataFrame, threshold: float = 3.5) -> DataFrame:
                 "time": day_number - F.avg(day_number).over(series),
             }
         )
-        .withColumn("without_rhythm", log_cost - level(log_cost))
+        .withColumn("without_rhythm", log_cost - among_peers(F.median(log_cost)))
         .withColumn("trend", slope * time)
-        .withColumn("fitted", F.col("trend") + level(log_cost - F.col("trend")))
+        .withColumn("without_trend", log_cost - F.col("trend"))
+        .withColumns(
+            {
+                "fitted": F.col("trend") + among_peers(F.median(flat)),
+                "peers": F.sort_array(among_peers(F.collect_list(flat))),
+            }
+        )
         .select(*SERIES, "day", "day_cost", F.exp("fitted").alias("expected"), score.alias("score"))
         .withColumn("is_anomaly", F.coalesce(F.abs("score") > threshold, F.lit(False)))
     )

@@ -23,6 +23,7 @@ def predict_teams(lines: DataFrame, train_before: date) -> DataFrame:
     Tagged resources first used before ``train_before`` are ``train``, later ones ``test``, and the
     rest ``untagged``. Every clue (the account, the product, each word of the name) votes for the
     team that most train resources with it belong to, the more strongly the more reliably it does.
+    A resource without a known clue goes to the commonest team.
     """
     resources = stage(_resources(lines, train_before), "resources")
     clues = _clues(resources)
@@ -31,7 +32,10 @@ def predict_teams(lines: DataFrame, train_before: date) -> DataFrame:
         .groupBy("resource_id", "known_team", "split", "predicted_team")
         .agg(total("weight").alias("weight"))
     )
-    return last_per_key(votes, ["resource_id"], ["weight", "predicted_team"]).drop("weight")
+    teams = resources.where(F.col("split") == "train").groupBy("known_team").count()
+    commonest = teams.agg(F.max(F.struct("count", "known_team"))["known_team"]).scalar()
+    winners = last_per_key(votes, ["resource_id"], ["weight", "predicted_team"]).drop("weight")
+    return winners.withColumn("predicted_team", F.coalesce("predicted_team", commonest))
 
 
 def _resources(lines: DataFrame, train_before: date) -> DataFrame:
@@ -57,23 +61,21 @@ def _resources(lines: DataFrame, train_before: date) -> DataFrame:
 
 
 def _clues(resources: DataFrame) -> DataFrame:
-    """One row per resource and clue. Serial numbers in names are no clues.
-
-    All resources share the empty clue, which names the commonest team.
-    """
+    """One row per resource and clue, or one without. Serial numbers in names are no clues."""
     words = F.regexp_extract_all(F.lower("resource_id"), F.lit(r"[\p{L}\p{N}]+"), 0)
     traits = F.array(
-        F.lit(""),
         F.concat(F.lit("account:"), F.col("account_id").cast("string")),
         F.concat(F.lit("product:"), "product_name"),
     )
     clues = F.array_union(F.array_compact(traits), F.filter(words, lambda w: ~w.rlike(r"\p{N}{3}")))
-    return resources.select("resource_id", "known_team", "split", F.explode(clues).alias("clue"))
+    clue = F.explode_outer(clues).alias("clue")
+    return resources.select("resource_id", "known_team", "split", clue)
 
 
 def _rules(train_clues: DataFrame) -> DataFrame:
     """Per clue, its team and a weight. Squaring keeps many weak clues from outvoting a good one."""
-    counts = train_clues.groupBy("clue", F.col("known_team").alias("predicted_team")).count()
+    team = F.col("known_team").alias("predicted_team")
+    counts = train_clues.dropna(subset="clue").groupBy("clue", team).count()
     leaders = last_per_key(counts, ["clue"], ["count", "predicted_team"], seen=F.sum("count"))
     reliability = F.col("count") / (F.col("seen") + 1)
     return leaders.select("clue", "predicted_team", (-F.log1p(-(reliability**2))).alias("weight"))

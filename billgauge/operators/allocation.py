@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billgauge.functions.numbers import number, total, total_where
+from billgauge.functions.numbers import combine, exact_sum, number, rounded, total, total_where
 from billgauge.functions.times import DAY, floor_micros, iso_time, seconds_between, week_number
 from billgauge.operators.costs import (
     COMPONENTS,
@@ -29,15 +29,16 @@ def period_delta(lines: DataFrame) -> DataFrame:
     Both reports are summed in one aggregate, so there is no join and null names match.
     """
     both, is_current = current_and_prior(lines)
-    cost, current, prior = F.col("cost"), F.col("current_cost"), F.col("prior_cost")
+    current, prior = F.col("current_cost"), F.col("prior_cost")
+    now, before = (exact_sum("exact_cost", where=side) for side in (is_current, ~is_current))
     status = F.when(prior == 0, "new").when(current == 0, "gone").otherwise("both")
     return (
         component_costs(both, ["report_file", "alloc_name"])
         .groupBy("alloc_name", "usage_type")
         .agg(
-            total_where(is_current, cost).alias("current_cost"),
-            total_where(~is_current, cost).alias("prior_cost"),
-            total(F.when(is_current, cost).otherwise(-cost)).alias("delta"),
+            rounded(now).alias("current_cost"),
+            rounded(before).alias("prior_cost"),
+            rounded(combine((1, now), (-1, before))).alias("delta"),
         )
         .withColumns({"ratio": F.try_divide(current, prior), "status": status})
     )

@@ -1,26 +1,21 @@
 """Analyses of the bill in usage lines: totals, changes over time and reconciliations."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billgauge.functions.labels import folded
-from billgauge.functions.numbers import combine, number, total, total_where
+from billgauge.functions.numbers import combine, exact_sum, number, rounded, rounded_sum
 from billgauge.functions.times import iso_time, utc_day
 from billgauge.operators.costs import (
     charges,
-    daily_charges,
+    exact_daily_charges,
     with_line_cost,
     with_usage_cost,
     with_usage_day,
 )
-from billgauge.operators.rollups import USAGE_LABELS
 from billgauge.operators.rows import all_present, computed_once
 from billgauge.operators.versions import current_and_prior
 from billgauge.sources.report_kinds import USAGE
 
-GAUGE_LABELS = (*USAGE_LABELS, "currency_code")
 HOST_PRODUCT = "Container Hosts"
 METERED_ITEM_TYPE = "Usage"
 _SLOTS_PER_MONTH = 31
@@ -34,9 +29,9 @@ def net_subtotals(lines: DataFrame) -> DataFrame:
     bill, cost = ["report_file", "currency_code"], F.col("cost")
     levels = [bill, [*bill, "product_name"], [*bill, "product_name", "usage_type"]]
     sums = {
-        "charges": total_where(cost > 0, cost),
-        "credits": total_where(cost < 0, cost),
-        "net_cost": total(cost),
+        "charges": exact_sum("exact_cost", where=cost > 0),
+        "credits": exact_sum("exact_cost", where=cost < 0),
+        "net_cost": exact_sum("exact_cost"),
     }
     return (
         with_usage_cost(lines)
@@ -46,7 +41,7 @@ def net_subtotals(lines: DataFrame) -> DataFrame:
         .groupingSets(levels, *levels[-1])
         .agg(
             (2 - F.bit_count(F.grouping_id())).alias("depth"),
-            *(total(name).alias(name) for name in sums),
+            *(rounded_sum(name).alias(name) for name in sums),
             F.sum("lines").alias("line_count"),
         )
         .select(*bill, "depth", "product_name", "usage_type", *sums, "line_count")
@@ -69,37 +64,11 @@ def export_reconciliation(lines: DataFrame) -> DataFrame:
         .groupBy("report_file", *labels, lost_alone.alias("loss"))
         .agg(
             F.count("*").alias("line_count"),
-            total(cost).alias("cost"),
+            exact_sum("exact_cost").alias("exact_cost"),
             F.count(number(F.col("usage_amount"))).alias("amounts"),
         )
         .groupBy("report_file", "currency_code", outcome.alias("outcome"))
-        .agg(F.sum("line_count").alias("line_count"), total(cost).alias("cost"))
-    )
-
-
-def spelling_variants(lines: DataFrame, labels: Sequence[str] = GAUGE_LABELS) -> DataFrame:
-    """The label values that are spelt in several ways, differing only in case or outer spaces.
-
-    Each spelling makes series of its own. ``other_lines`` and ``other_cost`` are the charges that
-    a dashboard misses when it asks for the usual spelling only.
-    """
-    count, cost = F.col("lines"), F.col("cost")
-    usual = F.min(F.struct(-count, "spelling", cost))
-    return (
-        charges(lines)
-        .groupBy(*labels)
-        .agg(F.count("*").alias("lines"), total(cost).alias("cost"))
-        .unpivot(["lines", "cost"], list(labels), "label_name", "spelling")
-        .groupBy("label_name", "spelling")
-        .agg(F.sum(count).alias("lines"), total(cost).alias("cost"))
-        .groupBy("label_name", folded(F.col("spelling")).alias("folded"))
-        .agg(
-            F.count("*").alias("spellings"),
-            usual["spelling"].alias("usual_spelling"),
-            (F.sum(count) - F.max(count)).alias("other_lines"),
-            combine((1, total(cost)), (-1, usual["cost"])).alias("other_cost"),
-        )
-        .where(F.col("spellings") > 1)
+        .agg(F.sum("line_count").alias("line_count"), rounded_sum("exact_cost").alias("cost"))
     )
 
 
@@ -108,21 +77,21 @@ def host_reconciliation(
 ) -> DataFrame:
     """Per UTC day, the dollars billed for container hosts against those handed out to workloads."""
     hosts = usage.where((F.col("product_name") == product) & (F.col("currency_code") == "USD"))
-    billed = charges(with_usage_day(hosts)).select("day", "cost")
+    billed = charges(with_usage_day(hosts)).selectExpr("day", "exact_cost", "true AS billed")
     dated = computed_once(allocation, start=iso_time(F.col("window_start")))
-    cost = F.col("cost")
     handed_out = (
         with_line_cost(dated.where(F.col("start").isNotNull()))
-        .where(cost > 0)
-        .select(utc_day(F.col("start")).alias("day"), (-cost).alias("cost"))
+        .where(F.col("cost") > 0)
+        .select(utc_day(F.col("start")).alias("day"), "exact_cost", F.lit(False).alias("billed"))
     )
+    bill, shares = (exact_sum("exact_cost", where=F.col("billed") == b) for b in (True, False))
     return (
         billed.unionByName(handed_out)
         .groupBy("day")
         .agg(
-            total_where(cost > 0, cost).alias("billed"),
-            total_where(cost < 0, -cost).alias("allocated"),
-            total(cost).alias("unallocated"),
+            rounded(bill).alias("billed"),
+            rounded(shares).alias("allocated"),
+            rounded(combine((1, bill), (-1, shares))).alias("unallocated"),
         )
         .withColumn("coverage", F.try_divide("allocated", "billed"))
     )
@@ -135,16 +104,16 @@ def price_volume_delta(lines: DataFrame) -> DataFrame:
     """
     both, is_new = current_and_prior(lines)
     metered = charges(both.where(F.col("item_type") == METERED_ITEM_TYPE))
-    amount, cost = F.col("amount"), F.col("cost")
+    amount, cost = exact("amount", "usage_amount"), F.col("exact_cost")
     return (
         computed_once(metered, amount=number(F.col("usage_amount")))
-        .where(amount > 0)
+        .where(F.col("amount") > 0)
         .groupBy("account_id", "product_name", "usage_type", "pricing_unit", "currency_code")
         .agg(
-            total_where(~is_new, amount).alias("old_amount"),
-            total_where(is_new, amount).alias("new_amount"),
-            total_where(~is_new, cost).alias("old_cost"),
-            total_where(is_new, cost).alias("new_cost"),
+            rounded_sum(amount, where=~is_new).alias("old_amount"),
+            rounded_sum(amount, where=is_new).alias("new_amount"),
+            rounded_sum(cost, where=~is_new).alias("old_cost"),
+            rounded_sum(cost, where=is_new).alias("new_cost"),
         )
         .withColumn("old_price", F.try_divide("old_cost", "old_amount"))
         .withColumn("new_price", F.try_divide("new_cost", "new_amount"))
@@ -170,13 +139,13 @@ def month_to_date(lines: DataFrame) -> DataFrame:
     then = F.last(F.struct("month", "month_to_date")).over(up_to_a_month_ago)
     prior = F.when(F.col("then.month") == F.col("month") - 1, F.col("then.month_to_date"))
     return (
-        daily_charges(lines, account)
+        exact_daily_charges(lines, account)
         .withColumns({"month": month, "slot": slot})
         .repartition(*account)
-        .withColumn("month_to_date", total("day_cost", over=this_month))
+        .withColumn("month_to_date", rounded_sum("exact_cost", over=this_month))
         .withColumn("then", then)
         .withColumn("prior_month_to_date", prior.otherwise(0.0))
-        .drop("month", "slot", "then")
+        .drop("month", "slot", "then", "exact_cost")
     )
 
 
@@ -190,8 +159,9 @@ def late_charges(lines: DataFrame) -> DataFrame:
         .where(F.col("cost").isNotNull())
         .withColumn("usage_month", F.trunc("day", "month"))
         .groupBy(*month, "report_file")
-        .agg(F.count("*").alias("line_count"), total("cost").alias("net_cost"))
-        .withColumn("known_cost", total("net_cost", over=so_far))
+        .agg(F.count("*").alias("line_count"), exact_sum("exact_cost").alias("net_cost"))
+        .withColumn("known_cost", rounded_sum("net_cost", over=so_far))
+        .withColumn("net_cost", rounded("net_cost"))
         .withColumn("late", F.substring("report_file", 1, 6) > year_and_month)
     )
 
@@ -202,24 +172,24 @@ def daily_spikes(
     """The days on which an account spends over ``factor`` times its recent median on a product."""
     keys = ["account_id", "product_name", "currency_code"]
     before = Window.partitionBy(*keys).orderBy(F.unix_date("day")).rangeBetween(-look_back_days, -1)
-    days, cost = F.size("history"), F.col("day_cost")
+    days, cost = F.size("history"), F.col("exact_cost")
     lower, upper = _middle("history", days - 1), _middle("history", days)
-    baseline = combine((1, lower), (1, upper)) / 2
+    baseline = rounded(combine((1, lower), (1, upper))) / 2
     recent = (
-        daily_charges(lines, keys)
+        exact_daily_charges(lines, keys)
         .withColumn("history", F.collect_list(cost).over(before))
         .where(days >= least_days)
     )
     return (
         computed_once(recent, history=F.sort_array("history"))
-        .where(combine((2, cost), (-factor, lower), (-factor, upper)) > 0)
+        .where(rounded(combine((2, cost), (-factor, lower), (-factor, upper))) > 0)
         .select(
             *keys,
             "day",
-            cost,
+            "day_cost",
             baseline.alias("baseline"),
             days.alias("history_days"),
-            (cost / baseline).alias("ratio"),
+            (F.col("day_cost") / baseline).alias("ratio"),
         )
     )
 

@@ -107,6 +107,13 @@ def coverage_gaps(objects: DataFrame) -> DataFrame:
     )
 
 
+def kind_name(header: Column) -> Column:
+    """The kind of report that shares more names with the header; ``unknown`` on a tie."""
+    allocation, usage = (F.lit(list(kind.headers.values())) for kind in (ALLOCATION, USAGE))
+    lead = F.size(F.array_intersect(allocation, header)) - F.size(F.array_intersect(usage, header))
+    return F.when(lead > 0, ALLOCATION.name).when(lead < 0, USAGE.name).otherwise("unknown")
+
+
 def header_drift(objects: DataFrame) -> DataFrame:
     """Check each report's header against its schema and against the report before it.
 
@@ -119,9 +126,8 @@ def header_drift(objects: DataFrame) -> DataFrame:
         reports, ["bucket_name"], ["period"], start_day(period), before=Running(header, last_known)
     )
     allocation, usage = (F.lit(list(kind.headers.values())) for kind in (ALLOCATION, USAGE))
-    lead = F.size(F.array_intersect(allocation, header)) - F.size(F.array_intersect(usage, header))
-    kind = F.when(lead > 0, ALLOCATION.name).when(lead < 0, USAGE.name).otherwise("unknown")
-    schema = F.when(lead > 0, allocation).when(lead < 0, usage)
+    kind = kind_name(header)
+    schema = F.when(kind == ALLOCATION.name, allocation).when(kind == USAGE.name, usage)
     return chained.select(
         "bucket_name",
         report_key(period).alias("object_key"),

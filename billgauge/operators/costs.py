@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billgauge.functions.numbers import combine, number, positive, total
+from billgauge.functions.numbers import combine, exact, exact_sum, number, positive, rounded
 from billgauge.functions.times import utc_day
 from billgauge.operators.rows import computed_once
 
@@ -56,10 +56,11 @@ def by_component(
 
 
 def component_costs(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``cost`` of allocation lines per key and ``usage_type``, where there is any."""
-    sums = priced(lines).groupBy(*keys).agg(*(total(cost).alias(cost) for cost in COSTS))
+    """``cost`` and ``exact_cost`` of allocation lines per key and ``usage_type``, if any."""
+    sums = _exact_costs(lines).groupBy(*keys).agg(*(exact_sum(cost).alias(cost) for cost in COSTS))
     costs = {usage_type: F.col(cost) for usage_type, (cost, _) in COMPONENTS.items()}
-    return by_component(sums, keys, cost=costs).where(F.col("cost").isNotNull())
+    components = by_component(sums, keys, exact_cost=costs)
+    return components.withColumn("cost", rounded("exact_cost")).where(F.col("cost") > 0)
 
 
 def has_cost() -> Column:
@@ -68,15 +69,26 @@ def has_cost() -> Column:
 
 
 def with_line_cost(lines: DataFrame) -> DataFrame:
-    """Add ``cost``, the sum of an allocation line's positive components."""
-    costs = {cost: F.greatest(number(F.col(cost)), F.lit(0.0)) for cost in COSTS}
+    """Add ``cost`` and ``exact_cost``, the sum of an allocation line's positive components."""
     whole = combine(*((1, F.col(cost)) for cost in COSTS))
-    return computed_once(lines.withColumns(costs), cost=whole)
+    summed = computed_once(_exact_costs(lines), exact_cost=whole)
+    return summed.withColumn("cost", rounded("exact_cost"))
+
+
+def _exact_costs(lines: DataFrame) -> DataFrame:
+    """Allocation lines with their cost cells as exact numbers, zero unless they are above it."""
+    values = {f"_{cost}": F.greatest(number(F.col(cost)), F.lit(0.0)) for cost in COSTS}
+    costs = {cost: exact(f"_{cost}", cost) for cost in COSTS}
+    return lines.withColumns(values).withColumns(costs).drop(*values)
 
 
 def with_usage_cost(lines: DataFrame) -> DataFrame:
-    """Add ``cost`` to usage lines: of any sign, null if the cell is no number."""
-    return computed_once(lines, cost=number(F.col("unblended_cost")))
+    """Add ``cost`` to usage lines: of any sign, null if the cell is no number.
+
+    ``exact_cost`` is the same as an exact number.
+    """
+    read = computed_once(lines, cost=number(F.col("unblended_cost")))
+    return read.withColumn("exact_cost", exact("cost", "unblended_cost"))
 
 
 def charges(lines: DataFrame) -> DataFrame:
@@ -96,7 +108,14 @@ def daily_charges(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     However many lines a key has, it is left with one row per calendar day at most. That is what
     makes it safe to run a window over a whole key afterwards.
     """
-    return charges(with_usage_day(lines)).groupBy(*keys, "day").agg(total("cost").alias("day_cost"))
+    return exact_daily_charges(lines, keys).drop("exact_cost")
+
+
+def exact_daily_charges(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`daily_charges` with the ``exact_cost`` too, for sums and comparisons of days."""
+    days = charges(with_usage_day(lines)).groupBy(*keys, "day")
+    sums = days.agg(exact_sum("exact_cost").alias("exact_cost"))
+    return sums.withColumn("day_cost", rounded("exact_cost"))
 
 
 def names_resource() -> Column:

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billgauge.concurrency import together
-from billgauge.functions.numbers import from_parts, to_parts, total
+from billgauge.functions.numbers import from_parts, rounded, rounded_sum
 from billgauge.operators.costs import charges
 from billgauge.operators.joins import lookup, matching
 from billgauge.scratch import stage
 
 _KEY = ["account_id", "currency_code"]
-_SUMS = ["units", "remainder", "paying_accounts"]
+_SUMS = ["decimal", "rest", "paying_accounts"]
 
 
 def account_tree_costs(accounts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def account_tree_costs(accounts: DataFrame, lines: DataFrame) -> DataFrame:
     return lookup(subtrees, roots, ["account_id"]).select(
         *_KEY,
         F.coalesce("own_cost", F.lit(0.0)).alias("own_cost"),
-        from_parts(F.col("units"), F.col("remainder")).alias("subtree_cost"),
+        rounded(from_parts(F.col("decimal"), F.col("rest"))).alias("subtree_cost"),
         "paying_accounts",
         "root_id",
         F.col("depth").cast("int"),
@@ -83,14 +83,13 @@ def ancestor_levels(accounts: DataFrame) -> list[DataFrame]:
 
 
 def _own_costs(lines: DataFrame) -> DataFrame:
-    units, remainder = to_parts(F.col("cost"))
     return (
         charges(lines.dropna(subset=_KEY))
         .groupBy(*_KEY)
         .agg(
-            total("cost").alias("own_cost"),
-            F.sum(units).alias("units"),
-            F.sum(remainder).alias("remainder"),
+            rounded_sum("exact_cost").alias("own_cost"),
+            F.sum("exact_cost.decimal").alias("decimal"),
+            F.sum("exact_cost.rest").alias("rest"),
         )
         .withColumn("paying_accounts", F.lit(1).cast("long"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billgauge.functions.numbers import number, total
+from billgauge.functions.numbers import number, rounded_sum
 from billgauge.operators.costs import by_component, charges
 from billgauge.operators.rollups import (
     ALLOCATION_GROUP,
@@ -35,7 +35,7 @@ def last_line_per_label_set(lines: DataFrame) -> DataFrame:
 def resource_cost_series(report: DataFrame) -> DataFrame:
     """One usage report's charges per account, resource, usage type and currency, as ``value``."""
     labelled = charges(report.dropna(subset=RESOURCE_LABELS))
-    return labelled.groupBy(*RESOURCE_LABELS).agg(total("cost").alias("value"))
+    return labelled.groupBy(*RESOURCE_LABELS).agg(rounded_sum("exact_cost").alias("value"))
 
 
 def replayed_allocation_series(lines: DataFrame) -> DataFrame:

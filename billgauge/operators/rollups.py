@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billgauge.functions.labels import VALUE_MARK, metric_name
-from billgauge.functions.numbers import number, total
+from billgauge.functions.numbers import exact, number, rounded_sum
 from billgauge.functions.periods import period_label
 from billgauge.operators.costs import COMPONENTS, by_component, charges, priced
+from billgauge.operators.rows import last_per_key
 from billgauge.sources.report_kinds import ALLOCATION, USAGE, ReportKind, require_columns
 
 # Allocation reports name neither a unit nor a currency; their gauges carry these labels.
@@ -33,7 +34,7 @@ def allocation_components(lines: DataFrame, keep: Sequence[str] = ()) -> DataFra
 
 def allocation_sums(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """All costs and efficiencies side by side, summed per ``per``, window and workload."""
-    sums = (total(name).alias(name) for name in ALLOCATION.numeric)
+    sums = (rounded_sum(exact(name, f"{name}_cell")).alias(name) for name in ALLOCATION.numeric)
     return _labelled(lines).groupBy(*per, *WORKLOAD_WINDOW).agg(*sums)
 
 
@@ -88,15 +89,26 @@ def usage_rollup(lines: DataFrame, per: Sequence[str] = (), sort: bool = False)
         charges(lines)
         .withColumn("amount", number(F.col("usage_amount")))
         .groupBy(*per, period, *labels, F.col("currency_code").alias("currency"))
-        .agg(total("amount").alias("metric_amount"), total("cost").alias("metric_cost"))
+        .agg(
+            rounded_sum(exact("amount", "usage_amount")).alias("metric_amount"),
+            rounded_sum("exact_cost").alias("metric_cost"),
+        )
         .select(*per, "period", *USAGE_LABELS.values(), "metric_amount", "metric_cost", "currency")
     )
     return report.orderBy("period", "product", "operation") if sort else report
 
 
 def shipped_gauges(lines: DataFrame, kind: ReportKind, per: Sequence[str]) -> DataFrame:
-    """The kind's roll-up as ``metric``, ``value`` and labels. Rows with a null drop out."""
-    rollup = (allocation_rollup if kind is ALLOCATION else usage_rollup)(lines, per).dropna()
+    """The kind's roll-up as ``metric``, ``value`` and labels. Rows with a null drop out.
+
+    Usage is summed per start and end. Where two such pairs give one label, the greater start wins.
+    """
+    if kind is ALLOCATION:
+        rollup = allocation_rollup(lines, per).dropna()
+    else:
+        groups = usage_rollup(lines, [*per, "bill_start"]).dropna()
+        series = [*per, "period", *USAGE_LABELS.values(), "currency"]
+        rollup = last_per_key(groups, series, ["bill_start"]).drop("bill_start")
     values = [name for name in rollup.columns if name.startswith(VALUE_MARK)]
     labels = [name for name in rollup.columns if name not in values]
     samples = rollup.unpivot(labels, values, "metric", "value")
@@ -110,7 +122,8 @@ def _labelled(lines: DataFrame) -> DataFrame:
         "resource_id": F.col("alloc_name"),
         "item_type": F.col("alloc_type"),
     }
-    return priced(lines).withColumns(labels)
+    cells = {f"{name}_cell": F.col(name) for name in ALLOCATION.numeric}
+    return priced(lines.withColumns(cells | labels))
 
 
 def _unpivot(wide: DataFrame, keep: Sequence[str]) -> DataFrame:

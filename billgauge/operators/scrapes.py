@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from billgauge.functions.labels import label_set_of_pairs
-from billgauge.functions.numbers import combine, is_finite, total, total_where
+from billgauge.functions.numbers import combine, exact, is_finite, rounded_sum, total, total_where
 from billgauge.functions.times import HOUR, MINUTE, floor_micros, micros_between, utc_day, utc_hour
 from billgauge.operators.joins import lookup
 from billgauge.operators.ordered import in_bounded_blocks
@@ -184,10 +184,12 @@ def daily_increase(samples: DataFrame) -> DataFrame:
     start = F.when(fell, 0.0).otherwise(F.coalesce(before, value))
     return (
         blocks.withColumn("before", handed_over)
-        .withColumn("gain", combine((1, F.col("closing_value")), (-1, start), (1, F.col("peaks"))))
+        .withColumn(
+            "gain", combine((1, exact("closing_value")), (-1, exact(start)), (1, exact("peaks")))
+        )
         .groupBy("series_id", utc_day(at).alias("day"))
         .agg(
-            total("gain").alias("increase"),
+            rounded_sum("gain").alias("increase"),
             F.sum(F.col("resets") + fell.cast("long")).alias("resets"),
             F.max_by("closing_value", at).alias("closing_value"),
         )

@@ -97,7 +97,7 @@ def republished_reload(spark: SparkSession, data_dir: str, output: str | None =
     objects, home = _objects(spark, data_dir), output_folder(spark, output)
     cache, log = ReportCache(spark, f"{home}/cache"), reload_log(spark, f"{home}/reloads")
     republished = republished_reports(objects)
-    first_uploads = republished.withColumnRenamed("first_id", "object_id")
+    first_uploads = republished.withColumnRenamed("first_object_id", "object_id")
     cache.fetch(first_uploads, catalog.report_uploads(objects))
     reload_reports(objects, cache, log, republished)
     keyed = log.read().withColumn("period", report_key(F.col("period")))

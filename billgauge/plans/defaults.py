@@ -8,6 +8,7 @@ from billgauge.scratch import scratch_path
 
 # A fixed clock makes results repeatable. Scheduled runs pass their own.
 NOW = datetime(2025, 6, 25, tzinfo=UTC)
+FIRST_REFRESH = datetime(2025, 5, 1, tzinfo=UTC)
 FORECAST_FROM = date(2025, 6, 11)
 TRAIN_TEAMS_BEFORE = date(2025, 5, 15)
 

@@ -1,16 +1,23 @@
-SELECT
-  label_name, upper(trim(spelling, ' ')) AS folded, count(*) AS spellings,
-  first(spelling ORDER BY lines DESC, spelling) AS usual_spelling,
-  (sum(lines) - max(lines))::BIGINT AS other_lines,
-  (sum(cost) - first(cost ORDER BY lines DESC, spelling))::DOUBLE AS other_cost
-FROM (
-  SELECT label_name, spelling, count(*) AS lines, sum(cost) AS cost
-  FROM charges UNPIVOT (
+WITH
+uses AS (
+  SELECT label_name, upper(trim(spelling, ' ')) AS folded, spelling, currency, cost
+  FROM (SELECT *, upper(trim(currency_code, ' ')) AS currency FROM charges) UNPIVOT (
     spelling FOR label_name IN (
       product_name, operation, item_type, usage_type, pricing_unit, currency_code
     )
   )
+),
+usual AS (
+  SELECT
+    label_name, folded, count(*) AS spellings,
+    first(spelling ORDER BY lines DESC, spelling) AS usual_spelling
+  FROM (SELECT label_name, folded, spelling, count(*) AS lines FROM uses GROUP BY ALL)
   GROUP BY ALL
 )
-GROUP BY label_name, folded
-HAVING spellings > 1
+SELECT
+  label_name, folded, spellings, usual_spelling, currency,
+  count(*) FILTER (spelling != usual_spelling) AS other_lines,
+  coalesce(sum(cost) FILTER (spelling != usual_spelling), 0)::DOUBLE AS other_cost
+FROM uses JOIN usual USING (label_name, folded)
+WHERE spellings > 1
+GROUP BY ALL

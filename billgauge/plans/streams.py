@@ -3,10 +3,13 @@
 To keep one of these jobs running, call its ``start`` method instead.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from billgauge.plans.defaults import output_folder
-from billgauge.sources.tables import stream_table
+from billgauge.plans.defaults import FIRST_REFRESH, NOW, output_folder
+from billgauge.sources.tables import stream_table, table_path
+from billgauge.streaming.deployments import QueryRefresh, events
 from billgauge.streaming.reports import IngestOnce, ReportRefresh
 from billgauge.streaming.series import Downsample, SeriesUpsert
 from billgauge.streaming.usage import HourlyCost, RepeatedLines, SpendAlerts
@@ -20,6 +23,16 @@ def stream_report_refresh(
     return job.catch_up(stream_table(spark, data_dir, "bucket_objects"))
 
 
+def stream_query_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Refresh deployments every ten minutes while reports arrive and users edit their queries."""
+    blocks = table_path(data_dir, "report_file_blocks")
+    job = QueryRefresh(spark, output_folder(spark, output), blocks, FIRST_REFRESH, now)
+    files = stream_table(spark, data_dir, "report_files")
+    return job.catch_up(events(files, stream_table(spark, data_dir, "query_versions")))
+
+
 def stream_ingest_once(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land every report exactly once, however often it is announced or published again."""
     job = IngestOnce(spark, output_folder(spark, output))

@@ -10,10 +10,11 @@ from billgauge.models.anomalies import anomaly_scores
 from billgauge.models.baseline import clipped_baseline
 from billgauge.models.forecast import cost_forecast
 from billgauge.models.owners import predict_teams
-from billgauge.operators import bills, line_gauges, resources, rollups, sketches
+from billgauge.operators import bills, line_gauges, resources, rollups, sketches, spellings
 from billgauge.operators.hierarchy import account_tree_costs
 from billgauge.operators.versions import current_and_prior, current_report
 from billgauge.plans.defaults import FORECAST_FROM, TRAIN_TEAMS_BEFORE, output_folder
+from billgauge.scratch import stage
 from billgauge.sinks.tables import Table, publish
 from billgauge.sources.tables import read_table
 
@@ -63,7 +64,16 @@ def usage_export_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels whose other case or stray spaces split one series into several."""
-    return bills.spelling_variants(_lines(spark, data_dir))
+    return spellings.spelling_variants(_lines(spark, data_dir))
+
+
+def label_fold_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the cost gauges under one spelling per label value, and show what was merged."""
+    home, labels = output_folder(spark, output), spellings.GAUGE_LABELS
+    labelled = _lines(spark, data_dir).dropna(subset=labels)
+    series = stage(spellings.series_as_spelt(labelled, ["report_file", *labels]), "series")
+    replaced = publish(spellings.replaced_spellings(series), f"{home}/spellings")
+    return publish(spellings.folded_series(series, replaced), f"{home}/gauges")
 
 
 def usage_net_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ _session_folders: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDicti
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
-def stage(rows: DataFrame, name: str) -> DataFrame:
-    """Write the rows to scratch space and read them back.
+def stage(rows: DataFrame, name: str, reader: SparkSession | None = None) -> DataFrame:
+    """Write the rows to scratch space and read them back, in the session ``reader`` if given.
 
     This cuts the lineage and fixes the content, like a reliable checkpoint. Being Parquet, it also
     lets later steps prune columns and choose joins by true size.
@@ -26,7 +26,7 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, name)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (reader or spark).read.schema(rows.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

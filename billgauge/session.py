@@ -18,6 +18,15 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Report queries are written for CSV cells. Names bind exactly, text may meet a number as in
+# coalesce(name, 0), and a division by zero gives null.
+REPORT_SETTINGS = {
+    "spark.sql.caseSensitive": "true",
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.variable.substitute": "false",
+}
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with :data:`SETTINGS` and the given overrides."""
@@ -25,6 +34,21 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("billgauge").config(map=settings).getOrCreate()
 
 
+def report_session(spark: SparkSession) -> SparkSession:
+    """A session for reading and querying reports: this one's settings and :data:`REPORT_SETTINGS`.
+
+    It has its own views. It also cuts a file at the same places on every scan, where Spark would
+    otherwise go by the number of executors that it has at the moment.
+    """
+    session = spark.newSession()
+    splits = {_LEAST_SPLITS: str(spark.sparkContext.defaultParallelism)}
+    present = session.conf.getAll
+    for name, value in (splits | spark.conf.getAll | REPORT_SETTINGS).items():
+        if present.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Inside the block, apply those of the settings that the session's owner has not chosen."""

@@ -9,7 +9,7 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -60,18 +60,22 @@ class Table:
         self.folders = list(folders)
         self.file_format = file_format
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows, or what they were before the commit with that number."""
-        return self.rows_of(*self.commits(before))
+    def read(self, before: int | None = None, within: Column | None = None) -> DataFrame:
+        """The table's rows, or what they were before the commit with that number.
 
-    def rows_of(self, *commits: Commit) -> DataFrame:
+        Only the folders that meet the condition ``within`` are opened. That needs a table in which
+        a row's folder follows from its key.
+        """
+        return self.rows_of(*self.commits(before), within=within)
+
+    def rows_of(self, *commits: Commit, within: Column | None = None) -> DataFrame:
         """The rows that these commits, given oldest first, leave standing."""
         if not commits:
             return no_rows(self.spark, self.schema)
-        rows = self._scan(commits)
+        rows = self._scan(commits, within)
         if self.key and len(commits) > 1:
             commit, last = F.col("commit"), F.col("last_commit")
-            changed = self._scan(commits[1:]).groupBy(*self.key)
+            changed = self._scan(commits[1:], within).groupBy(*self.key)
             rows = lookup(rows, changed.agg(F.max(commit).alias("last_commit")), self.key)
             rows = rows.where(last.isNull() | (commit == last))
         return rows.selectExpr(*self.schema.names)
@@ -133,7 +137,7 @@ class Table:
         earlier = [commit.attempt for commit in self._attempts() if commit.number == number]
         commit = Commit(number, max(earlier, default=-1) + 1, since)
         (
-            rows.to(self.schema)
+            self._laid_out(rows)
             .write.format(self.file_format)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.folders)
@@ -141,10 +145,16 @@ class Table:
         )
         return commit
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("commit", StringType())])
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are written. A subclass may sort them, or derive their folders."""
+        return rows.to(self.schema)
+
+    def _scan(self, commits: Sequence[Commit], within: Column | None) -> DataFrame:
+        derived = [name for name in ("commit", *self.folders) if name not in self.schema.names]
+        schema = StructType([*self.schema, *(StructField(name, StringType()) for name in derived)])
         reader = self.spark.read.format(self.file_format).schema(schema)
-        return reader.load([self.location(commit) for commit in commits], basePath=self.path)
+        rows = reader.load([self.location(commit) for commit in commits], basePath=self.path)
+        return rows if within is None else rows.where(within)
 
     def _attempts(self) -> list[Commit]:
         names = (entry.name for entry in filesystem.entries(self.spark, self.path))
@@ -152,6 +162,30 @@ class Table:
         return sorted(Commit(*map(int, match.groups())) for match in found)
 
 
+class MonthlyTable(Table):
+    """A table with a folder for each month in which a ``period`` starts.
+
+    New rows fall into few months, so a job that looks up their keys leaves the rest unread.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+        super().__init__(spark, path, schema, key, folders=["month"])
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self.schema).withColumn("month", _month())
+
+
+def months_of(rows: DataFrame) -> Column:
+    """The condition that picks the folders of a :class:`MonthlyTable` with these rows' periods."""
+    return F.col("month").isin([month for (month,) in rows.select(_month()).distinct().collect()])
+
+
+def _month() -> Column:
+    """``yyyyMM`` of a period name or label. What names no month of this century is ``other``."""
+    digits = F.replace(F.left("period", F.lit(7)), F.lit("-")).substr(1, 6)
+    return F.when(digits.rlike(r"\A20[0-9]{2}(0[1-9]|1[0-2])"), digits).otherwise("other")
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the whole content of the table at ``path``, and return them as stored."""
     table = Table(rows.sparkSession, path, rows.schema)

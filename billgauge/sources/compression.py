@@ -1,6 +1,8 @@
-"""Gzip data held in a column, for which Spark has no built-in function."""
+"""Gzipped CSV held in a column, for which Spark has no built-in function."""
 
 import gzip
+import io
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -8,33 +10,54 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Text leaves the Python worker in batches of about this size, however well it was compressed.
-CHARACTERS_PER_BATCH = 32 * 2**20
+# Text leaves the Python worker in pieces of about this size, however well it was compressed.
+CHARACTERS_PER_PIECE = 4 * 2**20
 
+# One record and its line end. A quote opens only at the start of a cell.
+_RECORD = r'(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])")*+\n'
+_HEADER = re.compile(rf"(?:\r?\n)*+{_RECORD}")
+_WHOLE_RECORDS = re.compile(f"(?:{_RECORD})*+")
 
-def gunzip(rows: DataFrame, column: str) -> DataFrame:
-    """Replace gzip data by the UTF-8 text inside; by null if it is empty, cut off or corrupt.
+
+def gunzip_csv(rows: DataFrame, piece_size: int = CHARACTERS_PER_PIECE) -> DataFrame:
+    """Inflate each ``body`` as a stream, into one row for each ``piece`` of it, numbered from 0.
+
+    A piece is a CSV document of its own: the header and whole records. Data that is empty, cut off
+    or corrupt ends in a piece whose body is null, and its earlier pieces must be discarded.
 
     The functions are local so that they travel by value: executors need not have this package.
     """
-    place = rows.columns.index(column)
 
-    def inflate(packed: bytes | None) -> str | None:
+    def documents(packed: bytes | None) -> Iterator[str | None]:
+        header, pending = "", ""
         try:
-            return gzip.decompress(packed).decode("utf-8", "replace") if packed else None
+            with gzip.open(io.BytesIO(packed), "rt", 9, "utf-8-sig", "replace", "") as text:
+                pending = text.read(piece_size)
+                while more := text.read(max(piece_size, len(pending) // 2)):
+                    if found := header or _HEADER.match(pending):
+                        end = _WHOLE_RECORDS.match(pending).end()
+                        yield header + pending[:end]
+                        header, pending = header or found[0], pending[end:]
+                    pending += more
         except (EOFError, gzip.BadGzipFile, zlib.error):
-            return None
+            packed = None
+        yield header + pending if packed else None
 
-    def inflate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, size = [], 0
-            for done, packed in enumerate(batch.column(place), 1):
-                texts.append(inflate(packed.as_py()))
-                size += len(texts[-1] or "")
-                if size >= CHARACTERS_PER_BATCH or done == len(batch):
-                    part = batch.slice(done - len(texts), len(texts))
-                    yield part.set_column(place, column, pa.array(texts, pa.string()))
-                    texts, size = [], 0
-
-    as_text = rows.withColumn(column, F.lit(None).cast("string"))
-    return rows.mapInArrow(inflate_batches, as_text.schema)
+            others, ready, size = batch.drop_columns("body"), [], 0
+            for row, packed in enumerate(batch["body"]):
+                for piece, text in enumerate(documents(packed.as_py())):
+                    if size >= piece_size:
+                        yield with_pieces(others, *zip(*ready))
+                        ready, size = [], 0
+                    ready.append((row, piece, text))
+                    size += len(text or "")
+            yield with_pieces(others, *zip(*ready))
+
+    def with_pieces(others: pa.RecordBatch, places, pieces, texts) -> pa.RecordBatch:
+        numbered = others.take(list(places)).append_column("piece", pa.array(pieces, pa.int32()))
+        return numbered.append_column("body", pa.array(texts, pa.string()))
+
+    result = rows.drop("body").selectExpr("*", "int(NULL) AS piece", "string(NULL) AS body")
+    return rows.mapInArrow(inflate, result.schema)

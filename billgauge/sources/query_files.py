@@ -1,9 +1,10 @@
 """Directories of report queries. Every file is one query, whatever its name."""
 
+from collections.abc import Iterable
 from importlib import resources
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from billgauge import filesystem
@@ -34,6 +35,19 @@ def read_query_table(directory: DataFrame) -> list[QueryFile]:
     return sorted(QueryFile(row.file_name, row.sql_text or "") for row in files)
 
 
+def read_query_versions(versions: DataFrame, directory: str) -> list[QueryFile]:
+    """The files that a ``query_dir`` holds after all its saves, by ``saved_at`` and id."""
+    ordered = versions.withColumn("order", F.struct(F.unix_micros("saved_at"), "version_id"))
+    saves = ordered.where(F.col("query_dir") == directory).collect()
+    return latest_files(sorted(saves, key=lambda save: save.order))
+
+
+def latest_files(saves: Iterable[Row]) -> list[QueryFile]:
+    """The files after these saves of ``file_name`` and ``sql_text``; a null text removes one."""
+    texts = {save.file_name: save.sql_text for save in saves}
+    return sorted(QueryFile(name, text) for name, text in texts.items() if text is not None)
+
+
 def shipped_queries(kind: ReportKind) -> list[QueryFile]:
     """The queries that come with the package for this kind of report."""
     folder = resources.files("billgauge") / "shipped_queries" / kind.name

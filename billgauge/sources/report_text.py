@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billgauge.functions import csv_text
-from billgauge.functions.numbers import number, total_where
+from billgauge.functions.numbers import exact, number, rounded_sum
 from billgauge.operators.rows import computed_once
 
 COST_HEADER_ENDING = "Cost"
@@ -23,15 +23,30 @@ def with_header(reports: DataFrame) -> DataFrame:
     return computed_once(first, header=csv_text.header_names(F.col("header")))
 
 
-def read_records(reports: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def read_records(
+    reports: DataFrame, headers: Mapping[str, str], further: Column | None = None
+) -> DataFrame:
     """One row per record, with a text column for each entry of ``headers``.
 
     Beside the report's other columns come ``record_no``, the ``record`` as written and its
     ``status``. Number 0 is the ``header``; even an empty report has that row. Other records are
     ``well_formed``, or ``malformed`` if they have more or fewer cells than the header. Only
     well-formed records have cells. Of equal header names the first counts; absent ones give null.
+
+    ``further`` may pick more names from each report's ``header``. Their cells come as the map
+    ``further_cells``.
     """
-    records = _with_cells(reports, F.lit(list(headers.values())))
+    wanted = F.lit(list(headers.values())).cast("array<string>")
+    if further is None:
+        records = _with_cells(reports, wanted)
+    else:
+        named = computed_once(with_header(reports), _further=F.array_distinct(further))
+        places = F.slice("_places", len(headers) + 1, F.size("_further"))
+        cells = F.transform(places, lambda place: csv_text.cell_text(F.get("_cells", place)))
+        records = computed_once(
+            _with_cells(named, F.concat(wanted, "_further")),
+            further_cells=F.map_from_arrays("_further", cells),
+        ).drop("_further")
     texts = [
         (name, csv_text.cell_text(F.get("_cells", F.get("_places", index))))
         for index, name in enumerate(headers)
@@ -69,22 +84,27 @@ def with_record_counts(reports: DataFrame) -> DataFrame:
     )
 
 
+def cost_headers() -> Column:
+    """The names in a ``header`` that end in ``Cost``."""
+    return F.filter("header", lambda name: name.endswith(COST_HEADER_ENDING))
+
+
 def report_totals(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per report, whatever its schema: its well-formed ``records`` and their positive ``cost``.
+    """Per report, whatever its schema: its well-formed ``records`` and their positive ``cost``."""
+    return record_totals(read_records(reports, {}, cost_headers()), keys)
 
-    The cost is taken from all columns whose header ends in ``Cost``.
-    """
-    names = F.array_distinct(F.filter("header", lambda name: name.endswith(COST_HEADER_ENDING)))
-    cells = _with_cells(reports, names).select(
-        *keys, "status", "_cells", F.posexplode_outer("_places").alias("_nth", "_place")
+
+def record_totals(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`report_totals` for records whose further cells are the :func:`cost_headers`."""
+    cells = records.select(
+        *keys, "status", F.posexplode_outer(F.map_values("further_cells")).alias("_nth", "_text")
     )
-    cost = F.col("cost")
     opens_record = (F.col("status") == "well_formed") & (F.coalesce("_nth", F.lit(0)) == 0)
+    cost = rounded_sum(exact("cost", "_text"), where=F.col("cost") > 0)
     return (
-        cells.withColumn("_text", csv_text.cell_text(F.get("_cells", "_place")))
-        .withColumn("cost", number(F.col("_text")))
+        cells.withColumn("cost", number(F.col("_text")))
         .groupBy(*keys)
-        .agg(F.count_if(opens_record).alias("records"), total_where(cost > 0, cost).alias("cost"))
+        .agg(F.count_if(opens_record).alias("records"), cost.alias("cost"))
     )
 
 

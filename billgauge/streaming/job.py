@@ -83,18 +83,18 @@ class History(Table):
     """A note of every input row so far, for jobs whose memory would outgrow a state store.
 
     Each row has a ``week``, which must follow from its ``group`` and never be null. Rows arrive
-    roughly in time order, so a batch can skip the files of all weeks that it does not touch.
+    roughly in time order, and each week has its folder, so a batch opens only those it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, group: Sequence[str]):
-        super().__init__(spark, path, f"{schema}, week long")
+        super().__init__(spark, path, f"{schema}, week long", folders=["week"])
         self.group = list(group)
 
     def extend(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch, and return all rows, old and new, of the groups that it touches."""
-        added = self.rows_of(self.write(batch, batch_id))
+        added = self.rows_of(self.write(batch.hint("rebalance", "week"), batch_id))
         if batch_id == 0:
             return added
         weeks = [row.week for row in added.select("week").distinct().collect()]
-        earlier = self.read(before=batch_id).where(F.col("week").isin(weeks))
+        earlier = self.read(before=batch_id, within=F.col("week").isin(weeks))
         return added.unionByName(matching(earlier, added, self.group))

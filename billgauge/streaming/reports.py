@@ -2,21 +2,23 @@
 
 A report counts once, by its first upload. Should an earlier upload be announced after a later one
 has been taken, it takes that one's place, so the order of arrival does not matter.
+
+The tables have a folder per month, and a batch reads only the months that it brings.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billgauge.concurrency import together
 from billgauge.functions.periods import report_key
-from billgauge.jobs.stores import ReportCache
-from billgauge.operators.catalog import REPORT, UPLOAD, UPLOAD_ORDER, report_uploads
+from billgauge.jobs.stores import CACHED_REPORT
+from billgauge.operators.catalog import REPORT, UPLOAD, UPLOAD_ORDER, report_uploads, with_bodies
 from billgauge.operators.joins import lookup, matching, without
 from billgauge.operators.rollups import ALLOCATION_GROUP, allocation_series
 from billgauge.operators.rows import first_per_key, last_per_key
 from billgauge.scratch import stage
 from billgauge.sinks.quarantine import Quarantine, malformed_keys, malformed_records
-from billgauge.sinks.tables import Table
+from billgauge.sinks.tables import MonthlyTable, months_of
 from billgauge.sources.report_kinds import ALLOCATION
 from billgauge.sources.report_text import read_lines, with_record_counts
 from billgauge.streaming.job import StreamJob
@@ -25,16 +27,28 @@ from billgauge.streaming.job import StreamJob
 class _LandingJob(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.cache = ReportCache(spark, f"{path}/cache")
+        self.cache = MonthlyTable(spark, f"{path}/cache", CACHED_REPORT, REPORT)
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
 
-    def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Cache the batch's uploads that are the first of their report so far, and return them."""
+    def announcements(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, Column | None]:
+        """The batch's uploads without their bodies, and the stored months that they concern."""
+        uploads = report_uploads(batch).select(*REPORT, *UPLOAD_ORDER)
+        if batch_id == 0:
+            return uploads, None
+        uploads = stage(uploads, "uploads")
+        return uploads, months_of(uploads)
+
+    def to_land(self, uploads: DataFrame, months: Column | None, batch_id: int) -> DataFrame:
+        """Those that are the first of their report so far, with the upload ``held`` until now."""
         order, held = F.struct(*UPLOAD_ORDER), F.col("held")
-        cached = self.cache.read(before=batch_id).select(*REPORT, order.alias("held"))
-        first = first_per_key(report_uploads(batch), REPORT, UPLOAD_ORDER)
-        earliest = first.join(cached, REPORT, "left").where(held.isNull() | (order < held))
-        return self.cache.rows_of(self.cache.write(earliest, batch_id))
+        cached = self.cache.read(batch_id, months).select(*REPORT, order.alias("held"))
+        first = first_per_key(uploads, REPORT, UPLOAD_ORDER).join(cached, REPORT, "left")
+        return stage(first.where(held.isNull() | (order < held)), "wanted")
+
+    def land(self, wanted: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Cache the bodies of the wanted uploads, and return them."""
+        copies = with_bodies(wanted, report_uploads(batch))
+        return self.cache.rows_of(self.cache.write(copies, batch_id))
 
 
 class IngestOnce(_LandingJob):
@@ -43,8 +57,8 @@ class IngestOnce(_LandingJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         upload = "bucket_name string, period string, object_id long"
-        self.announced = Table(spark, f"{path}/announced", upload)
-        self.ledger = Table(
+        self.announced = MonthlyTable(spark, f"{path}/announced", upload)
+        self.ledger = MonthlyTable(
             spark,
             f"{path}/ledger",
             f"{upload}, modified_at timestamp, uploads long, records long, malformed_records long",
@@ -52,13 +66,15 @@ class IngestOnce(_LandingJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        uploads, months = self.announcements(batch, batch_id)
         landed, news, _ = together(
             self.spark,
-            lambda: with_record_counts(self.land(batch, batch_id)),
-            lambda: self._announce(batch, batch_id).groupBy(*REPORT).count(),
+            lambda: self.land(self.to_land(uploads, months, batch_id), batch, batch_id),
+            lambda: self._announce(uploads, months, batch_id).groupBy(*REPORT).count(),
             lambda: self.quarantine.add(malformed_keys(batch), number=batch_id),
         )
-        entries = self.ledger.gather(landed, matching(self.ledger.read(batch_id), news, REPORT))
+        stored = matching(self.ledger.read(batch_id, months), news, REPORT)
+        entries = self.ledger.gather(with_record_counts(landed), stored)
         firsts = first_per_key(entries, REPORT, UPLOAD_ORDER, before=F.max("uploads"))
         uploads_so_far = F.coalesce("before", F.lit(0)) + F.col("count")
         self.ledger.write(firsts.join(news, REPORT).withColumn("uploads", uploads_so_far), batch_id)
@@ -78,18 +94,19 @@ class IngestOnce(_LandingJob):
             (F.col("period") == F.col("newest")).alias("is_current"),
         )
 
-    def _announce(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _announce(self, uploads: DataFrame, months: Column | None, batch_id: int) -> DataFrame:
         """Note the uploads that no earlier batch has announced, and return them."""
-        uploads = report_uploads(batch).select(*UPLOAD).distinct()
-        unseen = without(uploads, self.announced.read(before=batch_id), UPLOAD)
+        known = self.announced.read(batch_id, months)
+        unseen = without(uploads.select(*UPLOAD).distinct(), known, UPLOAD)
         return self.announced.rows_of(self.announced.write(unseen, batch_id))
 
 
 class ReportRefresh(_LandingJob):
     """Roll up each allocation report once, and keep for every series its greatest report's value.
 
-    ``rollups`` keeps the series of all reports. When an upload is displaced, its series fall back
-    to an older report's value from there, or leave the snapshot as rows without an ``object_key``.
+    ``rollups`` keeps the series of all reports, and is read only when an upload is displaced. Its
+    series then fall back to an older report's value, or leave the snapshot as rows without an
+    ``object_key``.
     """
 
     _SOURCE = ["bucket_name", "object_key", "object_id"]
@@ -99,14 +116,16 @@ class ReportRefresh(_LandingJob):
         key = ["bucket_name", *ALLOCATION_GROUP]
         labels = ", ".join(f"{name} string" for name in key)
         series = f"{labels}, amount double, cost double, object_key string"
-        self.rollups = Table(spark, f"{path}/rollups", f"{series}, object_id long")
-        self.snapshot = Table(spark, f"{path}/snapshot", series, key)
+        self.rollups = MonthlyTable(spark, f"{path}/rollups", f"{series}, object_id long")
+        self.snapshot = MonthlyTable(spark, f"{path}/snapshot", series, key)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        landed = self.land(batch, batch_id)
+        wanted = self.to_land(*self.announcements(batch, batch_id), batch_id)
+        landed = self.land(wanted, batch, batch_id)
+        displaces = batch_id > 0 and not wanted.dropna(subset="held").isEmpty()
         together(
             self.spark,
-            lambda: self._upsert(_keyed(landed), batch_id),
+            lambda: self._upsert(_keyed(landed), displaces, batch_id),
             lambda: self.quarantine.add(
                 malformed_keys(batch), malformed_records(landed), number=batch_id
             ),
@@ -115,21 +134,30 @@ class ReportRefresh(_LandingJob):
     def result(self) -> DataFrame:
         return self.snapshot.read().dropna(subset="object_key")
 
-    def _upsert(self, reports: DataFrame, batch_id: int) -> None:
+    def _upsert(self, reports: DataFrame, displaces: bool, batch_id: int) -> None:
         key = self.snapshot.key
         series = allocation_series(read_lines(reports, ALLOCATION.headers), self._SOURCE)
         fresh = self.rollups.rows_of(self.rollups.write(series, batch_id))
 
-        earlier = self.rollups.read(before=batch_id)
-        if batch_id > 0:
-            # The buckets that this batch leaves alone are kept out of the shuffles below.
-            buckets = stage(reports.select("bucket_name").distinct(), "buckets")
-            earlier = matching(earlier, buckets, ["bucket_name"])
+        if displaces:
+            rivals = self._rivals_in_all_reports(reports, fresh, batch_id)
+        elif batch_id > 0:
+            rivals = [matching(self.snapshot.read(batch_id, months_of(fresh)), fresh, key)]
+        else:
+            rivals = []
+        candidates = self.rollups.gather(fresh, *rivals).drop("object_id")
+        self.snapshot.write(last_per_key(candidates, key, ["object_key"]), batch_id)
+
+    def _rivals_in_all_reports(
+        self, reports: DataFrame, fresh: DataFrame, batch_id: int
+    ) -> list[DataFrame]:
+        """The series of displaced uploads without values, and the other reports' values."""
+        key = self.snapshot.key
+        buckets = stage(reports.select("bucket_name").distinct(), "buckets")
+        earlier = matching(self.rollups.read(before=batch_id), buckets, ["bucket_name"])
         displaced = matching(earlier, reports, ["bucket_name", "object_key"]).select(*key)
         rivals = matching(earlier, fresh.select(*key).unionByName(displaced), key)
-        standing = matching(rivals, _keyed(self.cache.read()), self._SOURCE)
-        candidates = self.rollups.gather(fresh, standing, displaced).drop("object_id")
-        self.snapshot.write(last_per_key(candidates, key, ["object_key"]), batch_id)
+        return [displaced, matching(rivals, _keyed(self.cache.read()), self._SOURCE)]
 
 
 def _keyed(reports: DataFrame) -> DataFrame:

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billgauge.functions.hashes import row_hash
-from billgauge.functions.numbers import number, total
+from billgauge.functions.numbers import EXACT, number, rounded_sum
 from billgauge.functions.times import utc_hour, week_number
-from billgauge.operators.costs import charges, daily_charges
+from billgauge.operators.costs import charges, exact_daily_charges
 from billgauge.operators.joins import matching, without
 from billgauge.sinks.tables import Table
 from billgauge.streaming.job import History, StreamJob
 
 SPEND_THRESHOLDS = (100, 1_000, 10_000)
 
+_FIRST_UNDATED_WEEK, _UNDATED_WEEKS = 10**9, 1024
+
 
 class HourlyCost(StreamJob):
     """Charges per hour of use, product and currency. The state is one row for each of these."""
@@ -35,7 +37,7 @@ class HourlyCost(StreamJob):
             .withColumn("hour_start", utc_hour(F.col("usage_start")))
             .groupBy(*self.hours.key)
             .agg(
-                total("cost").alias("cost"),
+                rounded_sum("exact_cost").alias("cost"),
                 F.count("*").alias("line_count"),
                 F.max("cost").alias("max_line_cost"),
             )
@@ -64,7 +66,7 @@ class SpendAlerts(StreamJob):
         self.thresholds = list(thresholds)
         month = "account_id long, currency_code string, usage_month date"
         self.days = Table(
-            spark, f"{path}/days", f"{month}, day date, day_cost double", [*self._MONTH, "day"]
+            spark, f"{path}/days", f"{month}, day date, exact_cost {EXACT}", [*self._MONTH, "day"]
         )
         self.alerts = Table(
             spark,
@@ -75,12 +77,12 @@ class SpendAlerts(StreamJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         account = ["account_id", "currency_code"]
-        days = daily_charges(stream.dropna(subset=account), account)
+        days = exact_daily_charges(stream.dropna(subset=account), account)
         return days.withColumn("usage_month", F.trunc("day", "month"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.days.rows_of(self.days.write(batch, batch_id))
-        to_date = total("day_cost", over=Window.partitionBy(*self._MONTH).orderBy("day"))
+        to_date = rounded_sum("exact_cost", over=Window.partitionBy(*self._MONTH).orderBy("day"))
         same_months = matching(self.days.read(before=batch_id), changed, self._MONTH)
         alerts = (
             changed.unionByName(without(same_months, changed, self.days.key))
@@ -101,7 +103,8 @@ class RepeatedLines(StreamJob):
 
     Any line may be repeated at any later time, so all are remembered, by a 128-bit fingerprint of
     their cells. Among a trillion lines, the chance of a false match is below one in 10^14. Copies
-    share their time of use, and are looked for in that week only.
+    share their time of use, and are looked for in that week only. Lines without one are filed
+    under their billing month instead, as a week that no calendar has.
     """
 
     _FINGERPRINT = ["first_hash", "second_hash"]
@@ -125,7 +128,8 @@ class RepeatedLines(StreamJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         cells = [F.col(name) for name in stream.columns if name not in ("line_id", "report_file")]
         hashes = {name: row_hash(cells, seed=name) for name in self._FINGERPRINT}
-        week = F.coalesce(week_number(F.col("usage_start")), F.lit(0))
+        undated = _FIRST_UNDATED_WEEK + F.pmod(F.xxhash64("bill_start"), F.lit(_UNDATED_WEEKS))
+        week = F.coalesce(week_number(F.col("usage_start")), undated)
         noted = stream.withColumns(hashes | {"cost": number(F.col("unblended_cost")), "week": week})
         return noted.select(*self.seen.schema.names)
 

@@ -3,18 +3,20 @@
 import gzip
 import json
 import re
+import sqlite3
 import statistics
 import zlib
 from collections import defaultdict
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from fractions import Fraction
 from functools import cache
 
 import duckdb
 import pyarrow as pa
 
-from billgauge.plans.defaults import NOW
-from billgauge.sources.report_kinds import ALLOCATION, USAGE
+from billgauge.plans.defaults import FIRST_REFRESH, NOW
+from billgauge.sources.report_kinds import ALLOCATION, USAGE, kind_of
+from tests import report_sql_by_hand
 from tests.comparing import table
 
 COMPONENTS = [
@@ -55,9 +57,10 @@ def charged_lines(folder: str) -> list[dict]:
 def parse_csv(body: str | None) -> tuple[list[str], list[dict | None]]:
     """The header, and each record by header name; ``None`` stands for a malformed record."""
     text = (body or "").removeprefix("\ufeff") + "\n"
-    rows, cells, cell, in_quotes = [], [], None, False
+    rows, cells, cell, in_quotes, quoted = [], [], None, False, False
     for place, character in enumerate(text):
-        if character == '"':
+        quoted = character == '"' if cell is None else quoted
+        if character == '"' and quoted:
             in_quotes = not in_quotes
             cell = (cell or "") + ('"' if in_quotes and cell is not None else "")
         elif in_quotes or (character not in ",\n" and text[place : place + 2] != "\r\n"):
@@ -144,10 +147,10 @@ def _summed(entries) -> dict[tuple, tuple]:
     amounts, costs = defaultdict(list), defaultdict(Fraction)
     for (start, end, *labels), amount, cost in entries:
         if cost and None not in (start, end, *labels):
-            key = (f"{start}-{end}", *labels)
+            key = (start, f"{start}-{end}", *labels)
             costs[key] += cost
             amounts[key] += [] if amount is None else [amount]
-    return {key: (sum(amounts[key]), cost) for key, cost in costs.items() if amounts[key]}
+    return {key[1:]: (sum(amounts[key]), costs[key]) for key in sorted(costs) if amounts[key]}
 
 
 def allocation_series(body: str | None) -> dict[tuple, tuple]:
@@ -316,7 +319,7 @@ def manifest_checks(folder: str):
         yield row["manifest_id"], verdict, *shown, is_latest
 
 
-def manifest_report_load(folder: str):
+def _loaded_manifests(folder: str):
     chunks = grouped(table(folder, "report_chunks"), "bucket_name", "object_key")
     for row, fields, verdict, is_latest in _manifests(folder):
         if verdict != "ok" or not is_latest:
@@ -326,6 +329,11 @@ def manifest_report_load(folder: str):
             texts = [gzip.decompress(body or b"empty").decode() for body in packed]
         except (IndexError, EOFError, OSError, zlib.error):
             continue
+        yield row, fields, texts
+
+
+def manifest_report_load(folder: str):
+    for row, fields, texts in _loaded_manifests(folder):
         costs = defaultdict(list)
         for record in (record for text in texts for record in records_of(text)):
             if cost := charge(record.get("lineItem/UnblendedCost")):
@@ -385,6 +393,93 @@ def query_dir_export(folder: str):
     return (series + value for series, value in gauges.items())
 
 
+def _directory(folder: str, name: str, now: datetime | None = None) -> list[tuple[str, str]]:
+    saves = grouped(table(folder, "query_versions"), "query_dir")[name,]
+    in_order = sorted(saves, key=lambda save: (save["saved_at"], save["version_id"]))
+    texts = {s["file_name"]: s["sql_text"] for s in in_order if not now or s["saved_at"] <= now}
+    return sorted((name, text) for name, text in texts.items() if text is not None)
+
+
+def _report(*bodies: str | None) -> tuple[list[str], list[dict]]:
+    parsed = [parse_csv(body) for body in bodies]
+    names = [name for header, _ in parsed for name in header]
+    return names, [record for _, records in parsed for record in records if record]
+
+
+def _run_files(files, reports, gauges: dict, owners: dict, *source) -> bool:
+    """Set the gauges of one refresh; false if a file fails."""
+    for file, text in files:
+        try:
+            columns, result = report_sql_by_hand.run(text, reports, number)
+        except sqlite3.Error:
+            return False
+        metrics = [name for name in columns if name.startswith("metric_")]
+        names = {*columns} - {*metrics}
+        if any(owners.get(metric, names) != names for metric in metrics):
+            continue
+        owners |= dict.fromkeys(metrics, names)
+        for row in (dict(zip(columns, row)) for row in result if None not in row):
+            labels = label_text((name, str(row[name])) for name in names)
+            for name in metrics:
+                gauges[f"billing_report_{name[7:]}", labels] = float(row[name]), file, *source
+    return True
+
+
+def _finished_files(uploads: list[dict], now: datetime | None = None) -> dict[str, int]:
+    """The id of each report's latest upload, by key, newest report first."""
+    done = [u for u in uploads if u["completed_at"] and (not now or u["completed_at"] <= now)]
+    done.sort(key=lambda upload: (upload["completed_at"], upload["file_id"]))
+    ids = {upload["object_key"]: upload["file_id"] for upload in done}
+    return {k: ids[k] for k in sorted(ids)[::-1] if k.endswith(".csv") and period_end(k[:-4])}
+
+
+@cache
+def _file_report(folder: str, file_id: int):
+    blocks = grouped(table(folder, "report_file_blocks"), "file_id")[file_id,]
+    in_order = sorted(blocks, key=lambda block: block["block_id"])
+    return _report(b"".join(block["body"] for block in in_order).decode())
+
+
+def file_bucket_query_export(folder: str):
+    for (bucket,), uploads in grouped(table(folder, "report_files"), "bucket_name").items():
+        views = [_file_report(folder, each) for each in [*_finished_files(uploads).values()][:3]]
+        if _run_files(_directory(folder, bucket), views, gauges := {}, {}):
+            yield from ((bucket, *series, *value) for series, value in gauges.items())
+
+
+def stream_query_refresh(folder: str):
+    for (bucket,), uploads in grouped(table(folder, "report_files"), "bucket_name").items():
+        gauges, owners, cached, before, now = {}, {}, {}, None, FIRST_REFRESH
+        while now <= NOW:
+            listed = [*_finished_files(uploads, now).items()]
+            if not cached or period_end(max(cached)[:-4]) < now:
+                cached = dict(listed[: 1 if cached else 3]) | cached
+            if before != (before := (cached, _directory(folder, bucket, now))):
+                views = [_file_report(folder, cached[key]) for key in sorted(cached)[::-1]]
+                _run_files(before[1], views, gauges, owners, max(cached, default=None))
+            now += timedelta(minutes=10)
+        yield from ((bucket, *series, *value) for series, value in gauges.items())
+
+
+def fleet_query_export(folder: str):
+    for bucket, periods in buckets(folder).items():
+        views = [_report(uploads[-1]["body"]) for uploads in [*periods.values()][:-4:-1]]
+        if kind := kind_of(views[0][0]):
+            _run_files(_directory(folder, f"shared-{kind.name}"), views, gauges := {}, {})
+            yield from ((bucket, *series, *value) for series, value in gauges.items())
+
+
+def manifest_query_export(folder: str):
+    loaded = {(r["bucket_name"], r["manifest_key"]): rest for r, *rest in _loaded_manifests(folder)}
+    for (bucket,), uploads in grouped(table(folder, "report_manifests"), "bucket_name").items():
+        keys = sorted({(bucket, upload["manifest_key"]) for upload in uploads}, reverse=True)
+        if keys[0] in loaded:
+            views = [_report(*loaded[key][1]) for key in keys if key in loaded]
+            assembly = loaded[keys[0]][0].get("assemblyId")
+            _run_files(_directory(folder, "shared-usage"), views, gauges := {}, {}, assembly)
+            yield from ((bucket, *series, *value) for series, value in gauges.items())
+
+
 def clipped_cost_baseline(folder: str):
     dated = [line for line in charged_lines(folder) if line["day"]]
     for key, lines in grouped(dated, "account_id", "product_name", "currency_code").items():

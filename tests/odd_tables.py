@@ -8,6 +8,7 @@ import gzip
 import json
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -42,6 +43,10 @@ SCHEMAS = {
     | {"labels": _pairs("label_name", "label_value")},
     "scrape_samples": {"series_id": ID, "scraped_at": TIME}
     | {"sample_value": pa.float64(), "received_at": TIME},
+    "report_files": {"file_id": ID, "bucket_name": TEXT, "object_key": TEXT, "completed_at": TIME},
+    "report_file_blocks": {"block_id": ID, "file_id": ID, "body": pa.binary()},
+    "query_versions": {"version_id": ID, "query_dir": TEXT, "file_name": TEXT}
+    | {"saved_at": TIME, "sql_text": TEXT},
 }
 
 POSITIVE = ["0.1", "0.2", "0.3", "1", " 2.5 ", ".5", "2.", "+4", "1E-2", "33.30", "1e2"]
@@ -314,3 +319,36 @@ class _Maker(random.Random):
             value = self.sometimes(unusable, self.hot([1.5, 0.0, -2.0, 0.1, 0.3, 1e3]))
             received = at + timedelta(hours=self.randrange(2))
             yield from self.with_copies((self.hot(range(5, 65)), at, value, received))
+
+    def report_files(self):
+        def day(number: float) -> datetime:
+            return EPOCH + timedelta(number)
+
+        yield 0, "../odd name", REPORTS[3], day(100)
+        yield 1, "../odd name", REPORTS[4], day(130)
+        yield 2, "../odd name", REPORTS[4], day(140.001)
+        yield 3, "../odd name", REPORTS[5], None
+        yield 4, "../odd name", STRAY_KEYS[5], day(100)
+        yield 5, "young", REPORTS[5], day(175)
+
+    def report_file_blocks(self):
+        for file_id in range(5):
+            data = (self.document(ALLOCATION) + '\n5" disk').encode()
+            cuts = sorted({1, 2, *self.sample(range(len(data)), len(data) // 20)})
+            for start, end in zip([0, *cuts], [*cuts, len(data)]):
+                yield 100_000 * file_id + start + end, file_id, data[start:end]
+
+    def query_versions(self):
+        new, old = "from `report-current.csv`", "from `report-1.csv`"
+        peak = "max(`cpuCost`) as metric_peak"
+        saves = [
+            ("a", 0, f"select count(*) as metric_lines {new}"),
+            ("b", 0, f"select coalesce(`name`, 0) as `who`, {peak} {new} group by 1"),
+            ("c", 0, f"select count(*) as metric_before {old} where `pvCost` != ''"),
+            ("a1", 125, "not a query"),
+            ("a1", 135, None),
+            ("b", 150, f"select `type` as `kind`, {peak} {new} where `cpuCost` > 0 group by 1"),
+        ]
+        folders = ["../odd name", "young", "shared-usage", "shared-allocation"]
+        for version_id, (folder, (name, day, text)) in enumerate(product(folders, saves)):
+            yield version_id, folder, name, EPOCH + timedelta(day), text

@@ -6,6 +6,7 @@ import pytest
 
 from billgauge import cli
 from billgauge.jobs.deployment import Deployment, Settings, UnreadableStateError
+from billgauge.jobs.report_queries import QueryFailedError
 from billgauge.sinks.tables import read_published
 from tests.comparing import rows
 from tests.odd_tables import EPOCH, REPORTS
@@ -93,8 +94,8 @@ def test_a_report_published_again_is_fetched_again_only_on_request(bucket, deplo
 
 def test_reports_without_records_are_fetched_and_publish_nothing(bucket, deploy):
     (bucket / REPORTS[0]).write_text('name,pvCost\n"two\nlines",1')
-    (bucket / REPORTS[1]).write_text("\n")
-    (bucket / REPORTS[2]).write_text("name,pvCost\n")
+    (bucket / REPORTS[1]).write_text("name,pvCost\n")
+    (bucket / REPORTS[2]).touch()
     outcomes, export = deploy().start()
     assert [outcome.status for outcome in outcomes] == ["published"]
     assert exported(export) == []
@@ -115,16 +116,31 @@ def test_a_state_file_is_taken_over_unless_it_is_unreadable(bucket, deploy, tmp_
     assert saved_state(deployment)["reportLastModified"] == fetched
 
 
-def test_watching_publishes_once_for_each_arrival(bucket, deploy):
+def test_watching_finds_a_report_whose_marker_comes_after_its_parts(bucket, deploy):
     deployment = deploy()
-    for month in (0, None, 1):
-        if month is not None:
-            (bucket / REPORTS[month]).write_text(f"name,pvCost\nweb{month},1")
-        deployment.watch(every=None).awaitTermination()
-    assert deployment.gauges.snapshot.next_number() == 2
+    (bucket / REPORTS[0]).write_text("name,pvCost\nweb0,1")
+    (bucket / REPORTS[1]).mkdir()
+    (bucket / REPORTS[1] / "part-0.csv").write_text("name,pvCost\nweb1,1")
+    deployment.watch(every=None).awaitTermination()
+    assert rows(deployment.gauges.snapshot.read(), "labels") == [('name="web0"',)]
+
+    (bucket / REPORTS[1] / "_SUCCESS").touch()
+    deployment.watch(every=None).awaitTermination()
     assert rows(deployment.gauges.snapshot.read(), "labels") == [('name="web0"',), ('name="web1"',)]
 
 
+def test_a_failed_start_leaves_the_gauges_and_their_export_alone(bucket, deploy):
+    (bucket / REPORTS[0]).write_text("Name,name,pvCost\neast,web,1\neast,web,1")
+    once = "SELECT name, sum(pvCost) AS metric_cost FROM (SELECT DISTINCT * FROM {}) GROUP BY name"
+    export = deploy(once.format("`report-current.csv`")).start().export
+    failing = deploy(once.format("`report-1.csv`"))
+    with pytest.raises(QueryFailedError):
+        failing.start()
+    assert rows(failing.gauges.snapshot.read(), "labels", "value") == [('name="web"', 1.0)]
+    assert rows(failing.gauges.outcomes.read(), "status") == [("failed",)]
+    assert list(Path(export).parent.iterdir()) == [Path(export)]
+
+
 def test_the_command_line_runs_the_shipped_query_on_a_report_with_gaps(bucket, command, tmp_path):
     (bucket / REPORTS[0]).write_text("type,operation,name,end,start,pvCost\npod,run,web,e,s,.5")
     assert command("start", "--bucket", bucket, "--home", tmp_path / "home") == 0

@@ -5,9 +5,15 @@ import pyarrow as pa
 import pytest
 
 from billgauge.jobs.manifests import ManifestReports
-from billgauge.session import default_settings
-from billgauge.sources import buckets, compression, report_files
-from billgauge.sources.report_files import MALFORMED, POSITION, MixedHeadersError, read_report
+from billgauge.session import default_settings, report_session
+from billgauge.sources import buckets, compression
+from billgauge.sources.report_files import (
+    MALFORMED,
+    POSITION,
+    MixedHeadersError,
+    read_blocks,
+    read_report,
+)
 from billgauge.streaming.reports import IngestOnce
 from tests.brute_force import parse_csv
 from tests.comparing import records, rows
@@ -24,31 +30,58 @@ def in_order(report) -> list[tuple]:
     return [tuple(row.values()) for row in records(report.orderBy(POSITION).drop(POSITION))]
 
 
-@pytest.mark.parametrize("torn", [[], ['"a\nb"', '"\r\n\r\n,""\n"', '"x' + "\n" * 300 + '"']])
-def test_a_file_reads_the_same_wherever_it_is_split(spark, tmp_path, torn):
-    draw, cells = random.Random(5), ["", '""', "0010", '"a,b"', '"say ""é"""', *torn]
-    lines = [",".join(draw.choices(cells, k=draw.choice([3, 3, 3, 2, 0]))) for _ in range(60)]
-    text = '\N{BYTE ORDER MARK}a/b,"c.d",e\r\n' + "\r\n".join(lines)
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        report = read_report(spark, write(tmp_path / "a report.csv", text))
-        found = in_order(report)
+def dirty_report(torn: list[str]) -> str:
+    draw = random.Random(5)
+    cells = ["", '""', "0010", '"a,b"', '"say ""é"""', '5" disk', 'a""', *torn]
+    lines = [",".join(draw.choices(cells, k=draw.choice([3, 3, 3, 2, 0]))) for _ in range(90)]
+    return '\N{BYTE ORDER MARK}"a/b","c.d",e\r\n' + "\r\n".join(lines)
 
+
+def assert_reads_as(report, text: str) -> None:
     header, expected = parse_csv(text)
-    assert report.columns[:3] == header
-    assert [None if row[3] else dict(zip(header, row)) for row in found] == expected
+    assert report.columns[:-2] == header
+    assert [None if row[-1] else dict(zip(header, row)) for row in in_order(report)] == expected
+
+
+TORN = ['"a\nb"', '"\r\n\r\n,""\n"', '"x' + "\n" * 300 + '"', '"\n"', '",\n1,2,3\n,"']
+
+
+@pytest.mark.parametrize(("torn", "split"), [([], 200), (TORN, 200), (TORN, 10**6)])
+def test_a_file_reads_the_same_wherever_it_is_split(spark, tmp_path, torn, split):
+    text = dirty_report(torn)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split)}):
+        assert_reads_as(read_report(spark, write(tmp_path / "a report.csv", text)), text)
+
 
+@pytest.mark.parametrize("size", [1, 37])
+def test_blocks_may_be_cut_anywhere(spark, size):
+    data = dirty_report(TORN).encode()
+    starts = range(0, len(data), size)[::-1]
+    blocks = pa.table({"block_id": starts, "body": [data[at : at + size] for at in starts]})
+    assert_reads_as(read_blocks(report_session(spark).createDataFrame(blocks)), data.decode())
 
-def test_stray_quotes_swallow_no_other_records(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(report_files, "LINES_PER_RECORD", 2)
-    # The stray quotes are made up for the test: two far apart, and one that is never closed.
-    path = write(tmp_path / "report.csv", 'a,b\n1,5" disk\n2,x\n3,3" disk\n4,"open\n5,y')
-    assert [row[0] for row in in_order(read_report(spark, path))] == list("12345")
 
+@pytest.mark.parametrize("split", [9000, 10**6])
+def test_no_distance_between_quotes_changes_how_they_are_read(spark, tmp_path, split):
+    lines = ['5" disk,1', *["x,1"] * 5001, '3" disk,1', '"' + "x,7\n" * 10_010 + '",1']
+    text = "\n".join(['"two\nlines",cost', *lines])
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split)}):
+        assert_reads_as(read_report(spark, write(tmp_path / "report.csv", text)), text)
 
-def test_the_first_of_equal_names_counts_and_blank_files_have_no_records(spark, tmp_path):
-    repeated = read_report(spark, write(tmp_path / "a.csv", "\na,,a,A,b\n1,2,3,4,5\n"))
-    assert rows(repeated.drop(POSITION, MALFORMED)) == [("1", "5")]
-    assert read_report(spark, write(tmp_path / "b.csv", "\r\n\n")).isEmpty()
+
+def test_a_quote_that_never_closes_costs_only_its_own_line(spark, tmp_path):
+    # The unclosed quote is made up for the test.
+    path = write(tmp_path / "report.csv", 'a,b\n1,"x\ny"\n2,"open\n' + "3,z\n" * 20)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "20"}):
+        found = in_order(read_report(spark, path))
+    assert found == [("1", "x\ny", None), (None, None, '2,"open'), *[("3", "z", None)] * 20]
+
+
+def test_names_bind_exactly_and_only_the_first_record_is_the_header(spark, tmp_path):
+    repeated = read_report(spark, write(tmp_path / "a.csv", "\na,,a,A,b\n1,2,3,4,5\na,,a,A,b"))
+    assert repeated.columns[:-2] == ["a", "A", "b"]
+    assert in_order(repeated) == [("1", "4", "5", None), ("a", "A", "b", None)]
+    assert read_report(spark, write(tmp_path / "b.csv", "\r\n\n")).select(MALFORMED).isEmpty()
 
 
 def test_parts_of_a_report_must_share_their_header(spark, tmp_path):
@@ -60,24 +93,31 @@ def test_parts_of_a_report_must_share_their_header(spark, tmp_path):
         read_report(spark, str(tmp_path))
 
 
-def test_only_complete_gzip_data_is_inflated(spark, monkeypatch):
-    monkeypatch.setattr(compression, "CHARACTERS_PER_BATCH", 2)
+def test_only_complete_gzip_data_is_inflated(spark):
     # The damaged data is made up for the test.
     packed = gzip.compress("é".encode())
     cases = {packed: "é", packed * 2: "éé", packed[:-1]: None, b"": None, packed * 3: "ééé"}
     given = spark.createDataFrame(pa.table({"given": list(cases), "body": list(cases)}))
-    assert dict(rows(compression.gunzip(given.coalesce(1), "body"))) == cases
+    assert dict(rows(compression.gunzip_csv(given.coalesce(1), 2), "given", "body")) == cases
+
+
+def test_a_large_chunk_is_inflated_in_pieces_of_whole_records(spark):
+    text = dirty_report(TORN)
+    given = spark.createDataFrame(pa.table({"id": [1], "body": [gzip.compress(text.encode())]}))
+    pieces = [row.body for row in compression.gunzip_csv(given, 100).orderBy("piece").collect()]
+    assert max(map(len, pieces)) < len(text) / 4
+    assert [record for piece in pieces for record in parse_csv(piece)[1]] == parse_csv(text)[1]
 
 
-def test_a_listing_finds_csv_objects_at_any_depth(spark, tmp_path):
-    for name in ("a.csv", "b.CSV", "c.csv.gz", "old/d.csv", "e.csv/part-0.csv", "e.csv/part-1.csv"):
-        write(tmp_path / "my bills" / name, "x")
+def test_a_listing_finds_complete_csv_objects_at_any_depth(spark, tmp_path):
+    parts = ("e.csv/part-0.csv", "e.csv/_SUCCESS", "unfinished.csv/part-0.csv")
+    for name in ("a.csv", "b.CSV", "c.csv.gz", "old/d.csv", *parts):
+        write(tmp_path / "my bills" / name, "")
     bucket = f"{tmp_path}/my bills/"
-    listed = buckets.list_reports(spark, bucket)
-    expected = [("a.csv", False), ("e.csv", True), ("old/d.csv", False)]
-    assert rows(listed, "object_key", "in_parts") == expected
+    listed = buckets.FolderBucket(spark, bucket).objects()
+    assert rows(listed, "object_key") == [("a.csv",), ("e.csv",), ("old/d.csv",)]
     assert set(rows(listed, "bucket_name")) == {("my bills",)}
-    assert ("c.csv",) in rows(buckets.list_reports(spark, bucket, gzip=True), "object_key")
+    assert ("c.csv",) in rows(buckets.FolderBucket(spark, bucket, True).objects(), "object_key")
 
 
 def test_fleet_jobs_run_on_folders_of_buckets(spark, tmp_path):
