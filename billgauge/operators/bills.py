@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billgauge.functions.numbers import combine, exact_sum, number, rounded, rounded_sum
+from billgauge.functions.numbers import combine, exact, exact_sum, number, rounded, rounded_sum
 from billgauge.functions.times import iso_time, utc_day
 from billgauge.operators.costs import (
     charges,

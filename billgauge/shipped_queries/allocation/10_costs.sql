@@ -16,9 +16,9 @@ LATERAL VIEW stack(
   5,
   'cpu', cpuEfficiency, cpuCost,
   'ram', ramEfficiency, ramCost,
-  'network', 0D, networkCost,
-  'load_balancer', 0D, loadBalancerCost,
-  'pv', 0D, pvCost
+  'network', '0', networkCost,
+  'load_balancer', '0', loadBalancerCost,
+  'pv', '0', pvCost
 ) AS usage_type, amount, cost
 WHERE cost > 0
 GROUP BY ALL

@@ -8,7 +8,6 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Text leaves the Python worker in pieces of about this size, however well it was compressed.
 CHARACTERS_PER_PIECE = 4 * 2**20
