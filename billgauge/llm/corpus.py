@@ -1,5 +1,7 @@
 """The rows that the operators work on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,22 @@ def texts(docs: DataFrame, *columns: str) -> DataFrame:
     return one_per_id(docs, "doc_id", "text", *columns)
 
 
+def carrying(docs: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """:func:`texts` with the struct ``carried``: ``doc_id`` and the columns to hand on."""
+    carried = F.struct(F.col("doc_id").cast("long").alias("doc_id"), *carry).alias("carried")
+    return texts(docs.select("doc_id", "text", carried), "carried")
+
+
+def with_marks(docs: DataFrame, marks: DataFrame, how: str = "left") -> DataFrame:
+    """Join what was found out about each document to its text, on the columns that both have.
+
+    The marks grow with the corpus, so they are not broadcast. Each task hashes its share of them,
+    and the texts stream past without being sorted.
+    """
+    keys = [name for name in marks.columns if name in docs.columns]
+    return docs.join(marks.hint("shuffle_hash"), keys, how)
+
+
 def has_word(text: Column) -> Column:
     """Whether the text holds more than white space."""
     return text.rlike(f"[^{WHITE_SPACE}]")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billgauge.llm.components import connected_components
-from billgauge.llm.corpus import texts
+from billgauge.llm.corpus import texts, with_marks
 from billgauge.llm.runtime import Batches, map_batches, packed, save, saves_result, slices, unpacked
 from billgauge.llm.words import split_words
 from billgauge.operators.joins import lookup, matching
@@ -75,7 +75,8 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
     signed = save(lookup(signed, firsts, ["digest"]).drop("digest"), "signatures")
     distinct = signed.where("doc_id = node").drop("node")
     members = save(_shared_buckets(distinct, settings), "buckets")
-    involved = save(distinct.join(members, "doc_id", "left_semi").join(docs, "doc_id"), "involved")
+    in_a_bucket = distinct.join(members, "doc_id", "left_semi")
+    involved = save(with_marks(docs, in_a_bucket, "inner"), "involved")
 
     to_first = members.selectExpr("first AS a", "doc_id AS b").where("a < b")
     roots = connected_components(_confirmed(to_first, involved, settings))

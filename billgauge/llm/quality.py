@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billgauge.llm.corpus import texts, without_lines
+from billgauge.llm.corpus import texts, with_marks, without_lines
 from billgauge.llm.runtime import Batches, map_batches, save, slices
 from billgauge.llm.words import Words, split_words
 from billgauge.operators.joins import lookup, matching
@@ -83,7 +83,7 @@ def judge_quality(
 def cleaned_texts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, less its removed lines, of the documents that the verdicts keep."""
     text = without_lines(F.col("text"), F.col("removed_lines")).alias("text")
-    return texts(docs).join(verdicts.where("kept"), "doc_id").select("doc_id", text)
+    return with_marks(texts(docs), verdicts.where("kept"), "inner").select("doc_id", text)
 
 
 def _frequent_lines(measured: DataFrame, rules: QualityRules) -> DataFrame:

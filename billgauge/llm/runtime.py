@@ -57,6 +57,12 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def map_carrying(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """:func:`map_batches` for a function that hands on the struct ``carried``; unpacks that."""
+    mapped = map_batches(rows, function, f"{rows.select('carried').schema.toDDL()}, {schema}")
+    return mapped.select("carried.*", *mapped.columns[1:])
+
+
 def make_importable(spark: SparkSession) -> None:
     """Let the workers of a local session import this package. A cluster needs ``--py-files``."""
     environment, root = spark.sparkContext.environment, str(Path(__file__).parents[2])
@@ -65,11 +71,11 @@ def make_importable(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
 
 
-def slices(batches: Batches, column: str) -> Batches:
-    """The same rows in batches of about :data:`BYTES_PER_SLICE` of a text or binary column."""
+def slices(batches: Batches, column: str, size: int = BYTES_PER_SLICE) -> Batches:
+    """The same rows in batches of about ``size`` bytes of a text or binary column."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        numbers = np.cumsum(sizes, dtype=np.int64) // BYTES_PER_SLICE
+        numbers = np.cumsum(sizes, dtype=np.int64) // size
         starts = np.flatnonzero(np.diff(numbers, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)

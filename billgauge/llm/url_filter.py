@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 from billgauge.llm.runtime import save
 from billgauge.operators.ordered import Running, in_even_blocks, last_known, with_preceding
 
-ALLOW, BLOCK = "allow", "block"
-
 _URL = r"://([^/?#]*)([^?#]*)"
 # Bytes that UTF-8 never uses. The second sorts after every continuation of a prefix.
 _END_OF_HOST, _END_OF_PREFIX = b"\xfe", b"\xff"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """Judge the ``url`` of every row of ``pages`` by rules of ``host``, ``path`` and ``verdict``.
 
     A URL's host follows its first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased, and

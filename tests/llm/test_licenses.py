@@ -4,7 +4,7 @@ from billgauge.llm.licenses import scan_licenses
 from tests.llm.made_up import by_id, documents
 
 MIT = [
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this work.",
     "The above copyright notice and this permission notice shall be included in all copies.",
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.',
 ]
