@@ -8,15 +8,18 @@ But one edit touches one part of a line and leaves the rest equal. Lines are the
 on what remains without one half, then without a part of that half, and so on. Only the short
 *cores* whose surroundings some other line shares emit variants. No match is lost by this.
 
+Equal lines and equal halves are found on hashes alone. The texts cross one shuffle, to meet these
+findings, and only the few with a *suspect* line go any further.
+
 Everything here is a built-in Spark expression.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billgauge.llm.corpus import has_word, numbered_lines, texts, without_lines
+from billgauge.llm.corpus import carrying, has_word, numbered_lines, with_marks, without_lines
 from billgauge.llm.runtime import save, saves_result
 from billgauge.operators.joins import lookup, matching
 
@@ -24,7 +27,9 @@ from billgauge.operators.joins import lookup, matching
 _PARTS, _CORE_WIDTH = 16, 32
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 1) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, max_edits: int = 1, min_length: int = 1, carry: Sequence[str] = ()
+) -> DataFrame:
     """Remove each line of ``text`` that an earlier line comes within ``max_edits`` of.
 
     Lines end at ``\\n`` and are ordered by ``doc_id`` and position, also within one document. The
@@ -32,19 +37,24 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 1) -> Dat
     points. Lines without a word, or shorter than ``min_length``, stay and match nothing. A bound
     above 1 emits ``length ** max_edits`` variants per distinct line, and so suits only short lines.
 
-    Returns ``doc_id``, the ``text`` that is left, ``n_lines`` with a word, ``n_removed``, the
-    ``removed_lines`` by number from 0, and ``kept``, false if removals left no word. A null text
-    stays null, with no lines.
+    Returns ``doc_id``, the columns to ``carry``, the ``text`` that is left, ``n_lines`` with a
+    word, ``n_removed``, the ``removed_lines`` by number from 0, and ``kept``, false if removals
+    left no word. A null text stays null, with no lines.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
-    docs = texts(docs)
-    removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
+    marked = _marked(carrying(docs, carry), max_edits, min_length)
+    settled = marked.where("size(suspects) = 0").select("carried", "text", "copies")
+    suspect = marked.where("size(suspects) > 0").withColumn("text", F.col("suspect_text"))
+    judged = with_marks(suspect, _near_copies(suspect, max_edits)).select(
+        "carried", "text", F.array_union("copies", _or_empty("near_copies"))
+    )
+    removed = F.sort_array("copies")
     n_lines = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), has_word))
     return (
-        docs.join(_repeated_lines(docs, max_edits, min_length), "doc_id", "left")
+        settled.union(judged)
         .select(
-            "doc_id",
+            "carried.*",
             without_lines(F.col("text"), removed).alias("text"),
             n_lines.cast("long").alias("n_lines"),
             F.size(removed).cast("long").alias("n_removed"),
@@ -54,9 +64,16 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 1) -> Dat
     )
 
 
+def _or_empty(name: str) -> Column:
+    return F.coalesce(name, F.array())
+
+
 @saves_result
-def _repeated_lines(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """The numbers of the lines to remove, for the documents that have any."""
+def _marked(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """Add the numbers of the lines that are exact ``copies``, and the ``suspects`` among the rest.
+
+    A document with suspects has its text in ``suspect_text``, so either kind can be read alone.
+    """
     line, fingerprint = F.col("line"), ["high", "low"]
     hashed = save(
         numbered_lines(docs)
@@ -79,12 +96,46 @@ def _repeated_lines(docs: DataFrame, max_edits: int, min_length: int) -> DataFra
         ),
         "judged",
     )
-    repeated, distinct = judged.where("is_copy").select("place"), judged.where("NOT is_copy")
-    if max_edits:
-        cores = _shared_cores(docs, distinct) if max_edits == 1 else _whole_lines(docs, distinct)
-        repeated = repeated.union(_near_an_earlier_one(cores, max_edits))
-    numbers = F.array_sort(F.collect_set("place.line_no")).alias("removed_lines")
-    return repeated.groupBy(F.col("place.doc_id").alias("doc_id")).agg(numbers)
+    found, distinct = judged.where("is_copy").select("place"), judged.where("NOT is_copy")
+    if max_edits == 1:
+        halves = distinct.select("place", F.posexplode("halves").alias("half", "context"))
+        suspects = _in_shared_context(halves).drop("context")
+    else:
+        suspects = distinct.selectExpr("place", "0 AS half").where(F.lit(max_edits > 0))
+    line_no, half = F.col("place.line_no"), F.col("half")
+    marks = (
+        found.unionByName(suspects, allowMissingColumns=True)
+        .groupBy(F.col("place.doc_id").alias("doc_id"))
+        .agg(
+            F.collect_list(F.when(half.isNull(), line_no)).alias("copies"),
+            F.collect_list(F.when(half.isNotNull(), F.struct(line_no, half))).alias("suspects"),
+        )
+    )
+    is_suspect, text = F.size("suspects") > 0, F.col("text")
+    return (
+        with_marks(docs, marks)
+        .withColumns({name: _or_empty(name) for name in ("copies", "suspects")})
+        .withColumns({"text": F.when(~is_suspect, text), "suspect_text": F.when(is_suspect, text)})
+    )
+
+
+@saves_result
+def _near_copies(docs: DataFrame, max_edits: int) -> DataFrame:
+    """The numbers of the suspect lines that come close to an earlier one, by document."""
+
+    def with_text(lines: Column) -> Column:
+        return F.transform("suspects", lambda row: row.withField("line", lines[row.line_no]))
+
+    suspects = F.transform(F.array(F.split("text", "\n")), with_text)[0]
+    lines = docs.select("doc_id", F.inline(suspects)).select(
+        F.struct("doc_id", "line_no").alias("place"), "half", "line"
+    )
+    if max_edits == 1:
+        cores = _shared_cores(lines)
+    else:
+        cores = lines.selectExpr("place", "'' AS context", "line AS core")
+    near = _near_an_earlier_one(cores, max_edits).select("place.*")
+    return near.groupBy("doc_id").agg(F.collect_set("line_no").alias("near_copies"))
 
 
 def _digest(*parts: Column) -> Column:
@@ -115,27 +166,12 @@ def _halves(digest: Callable) -> list[dict[str, Column]]:
     return [_narrowed(whole, F.lit(half), 2, digest) for whole in wholes for half in (0, 1)]
 
 
-def _with_line(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add the ``line`` at each ``place``. A document's text crosses the shuffle once."""
-    rows = wanted.groupBy(F.col("place.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct(*wanted.columns)).alias("rows")
-    )
-
-    def filled(lines: Column) -> Column:
-        return F.transform("rows", lambda row: row.withField("line", lines[row.place.line_no]))
-
-    found = F.transform(F.array(F.split("text", "\n")), filled)[0]
-    return docs.join(rows, "doc_id").select(F.inline(found))
-
-
 def _in_shared_context(rows: DataFrame) -> DataFrame:
     return matching(rows, rows.groupBy("context").count().where("count > 1"), ["context"])
 
 
-def _shared_cores(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Every short ``core`` of a line outside of which some other line equals it."""
-    halves = distinct.select("place", F.posexplode("halves").alias("half", "context"))
-    lines = _with_line(docs, _in_shared_context(halves).drop("context"))
+def _shared_cores(lines: DataFrame) -> DataFrame:
+    """Every short ``core`` in a line's ``half`` outside of which some other line equals it."""
     choices = [F.struct(*(v.alias(k) for k, v in half.items())) for half in _halves(_digest)]
     cores = save(
         lines.withColumn("length", F.length("line"))
@@ -154,11 +190,6 @@ def _shared_cores(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     return short.drop("width")
 
 
-def _whole_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    lines = _with_line(docs, distinct.select("place"))
-    return save(lines.selectExpr("place", "'' AS context", "line AS core"), "cores")
-
-
 def _variants(cores: DataFrame, max_edits: int) -> DataFrame:
     """Add the hashed ``key`` of each way to delete up to ``max_edits`` characters, at ``gaps``."""
     variant, gaps, gap = F.col("variant"), F.col("gaps"), F.col("gap")
