@@ -84,14 +84,8 @@ def id_bytes(encoded: DataFrame) -> DataFrame:
 
 
 def _encode_words(batches: Batches, bpe: BpeFile) -> Batches:
-    tokenizer = bpe.tokenizer
-    for batch in slices(batches, "word"):
-        words = batch["word"].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        ids, bounds = [], [0]
-        for word in words:
-            ids += tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
-            bounds.append(len(ids))
-        yield batch.append_column("ids", packed(np.array(ids, bpe.id_type), bounds))
+    for batch in batches:
+        yield batch.append_column("ids", bpe.encode_words(batch["word"]))
 
 
 def _among_commonest(table: DataFrame, limit: int) -> Column:

@@ -7,6 +7,7 @@ into the pieces that fall into each sequence. No text and no id is shuffled.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from billgauge.llm.corpus import texts
 from billgauge.llm.runtime import Batches, map_batches, packed, save, slices, unpacked
 from billgauge.llm.tokenizer import BpeFile
 
+# The more text is encoded at once, the fewer of its words are distinct.
+_BYTES_PER_ENCODING = 2**23
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "ids binary"
@@ -36,7 +39,7 @@ def pack(docs: DataFrame, bpe: BpeFile, end_id: int, sequence_length: int = 2048
         raise ValueError("sequence_length must be positive")
     encoded = save(
         map_batches(
-            texts(docs).selectExpr("doc_id", "binary(coalesce(text, '')) AS text"),
+            texts(docs),
             lambda batches: _encode_partition(batches, bpe, end_id),
             "doc_id long, part long, before long, doc_tokens long, ids binary",
         ),
@@ -71,16 +74,16 @@ def sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> Da
 def _encode_partition(batches: Batches, bpe: BpeFile, end_id: int) -> Batches:
     part, total = TaskContext.get().partitionId(), 0
     end = np.array(end_id, bpe.id_type).tobytes()
-    for batch in slices(batches, "text"):
-        ids = [own + end for own in bpe.encode(batch["text"].to_pylist())]
-        sizes = np.array([len(own) // len(end) for own in ids], np.int64)
+    for batch in slices(batches, "text", _BYTES_PER_ENCODING):
+        ids = pc.binary_join_element_wise(bpe.encode_texts(batch["text"]), end, b"")
+        sizes = pc.binary_length(ids).to_numpy().astype(np.int64) // len(end)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "part": np.full(len(batch), part),
                 "before": total + np.cumsum(sizes) - sizes,
                 "doc_tokens": sizes,
-                "ids": pa.array(ids, pa.binary()),
+                "ids": ids,
             }
         )
         total += sizes.sum()

@@ -4,21 +4,30 @@ import functools
 import json
 import os
 import re
-from array import array
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from billgauge.llm.merges import LONGEST_WORD, MergeRules, byte_characters
+from billgauge.llm.runtime import packed, unpacked
+
 # How the pre-tokenizer of a word-end BPE cuts text. It drops all white space.
 _WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # A byte-level BPE keeps a space with the word after it, so a text is cut before single spaces.
 _BEFORE_A_SPACE = "(?<=[!-~])(?= [!-~])"
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED_WORD = 40
+# Latin, Greek and Cyrillic letters, which no normalizer here changes but for their case.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-Ωά-ώЀ-џ"
+# ASCII punctuation, less the apostrophe of contractions and the "<" that opens added tokens.
+_MARKS = r"!-&(-/:;=-@\[-`{-~"
+# Both pre-tokenizers cut such a word into these two parts.
+_PLAIN_WORD = f"^(?P<letters> ?[{_LETTERS}]+)(?P<marks>[{_MARKS}]*)$"
+_WORDS_PER_STEP = 2**13
 
 
 @dataclass(frozen=True)
@@ -45,8 +54,12 @@ class BpeFile:
             and not spec["normalizer"]
             and not any(token["rstrip"] for token in spec["added_tokens"])
         )
-        if not (word_ends or byte_level):
-            raise ValueError(f"{name} is neither a word-end nor a byte-level BPE")
+        extras = [
+            *map(spec["model"].get, ("dropout", "ignore_merges", "continuing_subword_prefix")),
+            *(not re.fullmatch(r"<\S+", token["content"]) for token in spec["added_tokens"]),
+        ]
+        if not (word_ends or byte_level) or any(extras):
+            raise ValueError(f"{name} is no plain word-end or byte-level BPE")
         size = max(_loaded(definition).get_vocab().values()) + 1
         return cls(definition, word_ends, {"type": "Lowercase"} in steps, size)
 
@@ -67,26 +80,53 @@ class BpeFile:
             return F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")
         return F.split(text, _BEFORE_A_SPACE)
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of UTF-8 texts, packed as :attr:`id_type`. A process remembers common words."""
-        split = bytes.split if self.word_ends else re.compile(_BEFORE_A_SPACE.encode()).split
-        ids_of = _memory(self).__getitem__
-        return [b"".join(map(ids_of, split(text))) for text in texts]
+    def encode_texts(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, packed as :attr:`id_type`. Each distinct word is encoded once."""
+        texts = texts.fill_null("")
+        if self.word_ends:
+            lists = pc.ascii_split_whitespace(texts)
+        else:
+            data = texts.cast(pa.binary())
+            marked = pc.replace_substring_regex(data, "([!-~])( [!-~])", b"\\1\xff\\2")
+            lists = pc.split_pattern(marked, b"\xff").view(pa.list_(pa.string()))
+        words = lists.flatten().dictionary_encode()
+        ids, bounds = unpacked(self.encode_words(words.dictionary).take(words.indices), np.uint8)
+        return packed(ids, bounds[lists.offsets])
+
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. Only those that are not plain need the whole tokenizer."""
+        short = pc.if_else(pc.less_equal(pc.binary_length(words), LONGEST_WORD), words, None)
+        letters, marks = pc.extract_regex(short, _PLAIN_WORD).flatten()
+        letters = pc.utf8_lower(letters) if self.lower_case else letters
+        ids = pc.binary_join_element_wise(self._merged(letters), self._merged(marks), b"")
+        encode = functools.partial(self.tokenizer.encode, add_special_tokens=False)
+        others = [
+            np.array(encode(word.decode(errors="replace")).ids, self.id_type).tobytes()
+            for word in words.filter(ids.is_null()).cast(pa.large_binary()).to_pylist()
+        ]
+        return pc.replace_with_mask(ids, ids.is_null(), pa.array(others, pa.binary()))
 
     def pieces(self) -> dict[int, bytes]:
         """What each id adds to a decoded text; a word-end BPE puts a space before every piece."""
         tokens = {number: token for token, number in self.tokenizer.get_vocab().items()}
         if self.word_ends:
             return {number: b" " + token.encode() for number, token in tokens.items()}
-        # Printable bytes stand for themselves, and the others for the characters from 256 on.
-        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        others = sorted(set(range(256)) - set(printable))
-        byte_of = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+        byte_of = {character: byte for byte, character in enumerate(byte_characters())}
         return {
             number: bytes(map(byte_of.get, token)) if byte_of.keys() >= {*token} else token.encode()
             for number, token in tokens.items()
         }
 
+    def _merged(self, parts: pa.Array) -> pa.Array:
+        rules, is_empty = _merge_rules(self.definition), pc.equal(parts, "")
+        distinct = pc.if_else(is_empty, None, parts).dictionary_encode()
+        merged = [pa.array([], pa.binary())]
+        for first in range(0, len(distinct.dictionary), _WORDS_PER_STEP):
+            step = distinct.dictionary.slice(first, _WORDS_PER_STEP)
+            ids, bounds = rules.apply(*unpacked(step, np.uint8))
+            merged.append(packed(ids.astype(self.id_type), bounds))
+        return pc.if_else(is_empty, b"", pa.concat_arrays(merged).take(distinct.indices))
+
 
 @functools.lru_cache(maxsize=2)
 def _loaded(definition: str) -> Tokenizer:
@@ -96,30 +136,6 @@ def _loaded(definition: str) -> Tokenizer:
     return tokenizer
 
 
-class _WordMemory(dict):
-    """Packed ids by word. When full it forgets the newest words, as common ones come early."""
-
-    def __init__(self, bpe: BpeFile):
-        self.bpe, self.tokenizer, self.type_code = bpe, bpe.tokenizer, bpe.id_type.char
-
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(b".,:;!?")
-        if stem != word and stem[-1:].isalpha():
-            ids = self[stem] + self[word[len(stem) :]]
-        elif self.bpe.lower_case and word.isalpha() and not word.islower():
-            ids = self[word.lower()]
-        else:
-            text = word.decode(errors="replace")
-            encoding = self.tokenizer.encode(text, add_special_tokens=False)
-            ids = array(self.type_code, encoding.ids).tobytes()
-        if len(self) >= _REMEMBERED_WORDS:
-            for _ in range(_REMEMBERED_WORDS // 8):
-                self.popitem()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
-
-
-@functools.lru_cache(maxsize=1)
-def _memory(bpe: BpeFile) -> _WordMemory:
-    return _WordMemory(bpe)
+@functools.lru_cache(maxsize=2)
+def _merge_rules(definition: str) -> MergeRules:
+    return MergeRules(json.loads(definition)["model"])

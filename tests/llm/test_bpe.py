@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from billgauge.llm import bpe
@@ -29,6 +30,14 @@ def ids_of(tokenizer: BpeFile, text: str | None) -> list[int]:
     return tokenizer.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_merging_many_words_at_once_gives_the_ids_of_the_tokenizer(tokenizer, texts):
+    characters = [f"a{chr(code)}b {chr(code) * 3}?! a{chr(code)}" for code in range(0x530)]
+    cases = [*texts, *characters, *(f"x {'e' * size} {'ab' * size}." for size in range(50))]
+    encoded = tokenizer.encode_texts(pa.array(cases)[1:]).to_pylist()
+    found = [np.frombuffer(ids, tokenizer.id_type).tolist() for ids in encoded]
+    assert found == [ids_of(tokenizer, text) for text in cases[1:]]
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 200, 500_000])
 def test_ids_do_not_depend_on_which_words_are_broadcast(spark, tokenizer, texts, broadcast_words):
     encoded = bpe.encode(documents(spark, texts), tokenizer, broadcast_words)
