@@ -137,10 +137,13 @@ class _Level:
         """Compare suffixes in the text itself, where they are known to part soon."""
         limit = np.minimum(limit, len(self.text) - np.maximum(a, b))
         lengths, at, step = np.zeros(len(a), np.int64), np.flatnonzero(limit > 0), 0
+        a, b, limit = a[at], b[at], limit[at]
         while len(at):
-            at = at[self.text[a[at] + step] == self.text[b[at] + step]]
-            lengths[at] = step = step + 1
-            at = at[limit[at] > step]
+            rest = self.text[step:]
+            equal = rest.take(a) == rest.take(b)
+            lengths[at], step = step + equal, step + 1
+            further = np.flatnonzero(equal & (limit > step))
+            at, a, b, limit = at[further], a[further], b[further], limit[further]
         return lengths
 
     def _positions(self, length: int) -> np.ndarray:
@@ -190,7 +193,7 @@ class _Level:
 
         def is_star(run: Run) -> np.ndarray:
             at = run.positions
-            return run.induced & (at > 0) & (text[at - 1] > text[at])
+            return run.induced & (at > 0) & (text.take(at - 1) > text.take(at))
 
         bounds, rank, name, length = {0, count}, count, count, 0
         for run in selected(self._induced_from(by_first_symbol()), is_star):
@@ -248,7 +251,7 @@ class _Sweep:
                     yield from self._one_symbol(block) if width == 1 else [self._symbols(block)]
 
     def _keys(self, positions: np.ndarray) -> np.ndarray:
-        return self.level.text[positions] * self.sign
+        return self.level.text.take(positions) * self.sign
 
     def _push(self, queue: DiskQueue, tuples: np.ndarray) -> None:
         sizes = np.diff(np.searchsorted(tuples[:, _KEY], self.bounds))
@@ -365,11 +368,15 @@ def _order_by_inducers(labels: np.ndarray, inducer: np.ndarray) -> np.ndarray:
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The least value of each half-open range, from windows of doubling width."""
-    minima = np.full(len(starts), _UNLIMITED)
-    at, width = np.flatnonzero(ends > starts), 1
-    while len(at):
-        minima[at] = np.minimum(values[starts[at]], values[ends[at] - width])
-        values, width = np.minimum(values[:-width], values[width:]), 2 * width
-        at = at[ends[at] - starts[at] >= width]
-    return minima
+    """The least value of each half-open range, from two windows whose width is a power of two."""
+    is_filled = ends > starts
+    if not is_filled.any():
+        return np.full(len(starts), _UNLIMITED)
+    levels = np.frexp(np.maximum(ends - starts, 1))[1].astype(np.int64) - 1
+    table = np.empty((levels.max() + 1, len(values)), np.min_scalar_type(-1 - int(values.max())))
+    table[0] = values
+    for level, narrower in enumerate(table[:-1]):
+        np.minimum(narrower[: -(2**level)], narrower[2**level :], table[level + 1, : -(2**level)])
+    rows = levels * len(values)
+    left, right = (table.take(rows + at, mode="clip") for at in (starts, ends - (1 << levels)))
+    return np.where(is_filled, np.minimum(left, right), np.int64(_UNLIMITED))

@@ -1,113 +1,113 @@
 """Removal of long byte strings that occur more than once, found with suffix arrays.
 
-A *window* is a string of the least length that counts. Its *anchor* is the least hash among its
-substrings of some shorter length, so equal windows have equal anchors. Consecutive windows with one
-anchor form a *segment*. Dealing segments out by anchor thus gives shards that can be searched on
-their own: each is suffix-sorted, and windows whose suffixes are neighbours with a long enough
-common prefix are repeats.
-
-Segments travel as hashes until their bytes are needed. One whose anchor occurs nowhere else holds
-no repeat, and equal segments enter a shard once. An anchor that would crowd its shard, as inside a
-passage that very many documents quote, has its segments cut again by longer substrings. The last
-cut uses whole windows, which leaves one distinct segment to an anchor.
+The corpus is dealt into shards such that equal *windows*, strings of the least length that counts,
+meet in one. Each shard is suffix-sorted by :mod:`billgauge.llm.induced_sort`, and windows whose
+suffixes are neighbours with a long enough common prefix are repeats.
+
+A window's *anchor* is the least hash among its substrings of some shorter length, so equal windows
+have equal anchors. Consecutive windows with one anchor form a *segment*, which travels as hashes
+until its bytes are needed. Each anchor has one *home*, which names its shard:
+
+- An anchor that occurs only once has none, as its windows cannot repeat.
+- Most are at home with one of the documents that hold them. The segments that two documents share
+  then go the same way, and are put together again into *passages*.
+- A common anchor is its own home, which spreads a large group of near copies over many shards.
+- One that would crowd its shard even so has its segments cut again, by longer substrings.
+
+Of three or more equal segments, only the first and the last are sorted. The copies between them
+could add nothing to what the sort finds, and are removed with them.
 """
 
-import functools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billgauge.llm.corpus import texts
+from billgauge.llm.corpus import carrying, with_marks
 from billgauge.llm.induced_sort import Workspace, descending_suffixes, selected
-from billgauge.llm.runtime import Batches, map_batches, save, saves_result, slices, unpacked
-from billgauge.operators.joins import matching
+from billgauge.llm.runtime import (
+    Batches,
+    map_batches,
+    map_carrying,
+    save,
+    saves_result,
+    slices,
+    unpacked,
+)
+from billgauge.operators.joins import lookup, matching
 
 _SPANS = "array<struct<start: long, end: long>>"
 _WINDOWS_PER_STEP = 2**16
-_SEGMENTS_PER_STEP = 2**10
-# No text holds this byte. Between the segments of a shard it keeps runs of one byte short.
+_WINDOWS_PER_HOME = 2**14
+_PASSAGES_PER_STEP = 2**10
+# No text holds this byte. Between the passages of a shard it keeps runs of one byte short.
 _SEPARATOR = b"\xff"
 _SEGMENT_FIELDS = ("doc_id", "origin", "start", "windows", "anchor", "recurs", "high", "low")
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 2**22, whole_characters: bool = False
+    docs: DataFrame,
+    min_bytes: int = 400,
+    shard_bytes: int = 2**22,
+    whole_characters: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Remove each UTF-8 byte of ``text`` that lies in ``min_bytes`` bytes which occur twice.
 
     All occurrences go, also those that overlap or lie in one document; none crosses documents.
-    Returns ``doc_id``, ``n_bytes`` of the input, the maximal removed ``spans`` as half-open byte
-    ranges in order, and the ``kept`` bytes. With ``whole_characters``, what a span leaves of a
-    character is not kept either, so that the bytes are valid text. A null text counts as empty.
+    Returns ``doc_id``, the columns to ``carry``, ``n_bytes`` of the input, the maximal removed
+    ``spans`` as half-open byte ranges in order, and the ``kept`` bytes. With ``whole_characters``,
+    what a span leaves of a character is not kept either, so that the bytes are valid text. A null
+    text counts as empty.
 
     ``shard_bytes`` is the size that one task sorts. It has no effect on the result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    docs = texts(docs).selectExpr("doc_id", "0L AS start", "binary(coalesce(text, '')) AS data")
-    marked = docs.join(_repeated_windows(docs, min_bytes, shard_bytes), "doc_id", "left")
-    return map_batches(
-        marked.drop("start"),
+    docs = carrying(docs, carry).withColumn("data", F.expr("binary(coalesce(text, ''))"))
+    pieces = docs.selectExpr("doc_id", "0L AS start", "data")
+    marked = with_marks(docs, _repeated_windows(pieces, min_bytes, shard_bytes))
+    return map_carrying(
+        marked.select("carried", "data", "runs"),
         lambda batches: _cut_out(batches, min_bytes, whole_characters),
-        f"doc_id long, n_bytes long, spans {_SPANS}, kept binary",
+        f"n_bytes long, spans {_SPANS}, kept binary",
     )
 
 
 @saves_result
 def _repeated_windows(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """Per document, the ``runs`` of repeated windows, each with its ``start`` and ``windows``."""
-    found, to_sort, total = [], [], 0
-    anchor_lengths = sorted({max(length // 3, 1), max(2 * length // 3, 1), length})
-    for anchor_length in anchor_lengths:
-        segments = _segments_sharing_an_anchor(pieces, length, anchor_length)
-        identity = ["anchor", "high", "low", "windows"]
-        distinct = save(
-            segments.groupBy(*identity).agg(
-                F.count("*").alias("copies"),
-                F.min(F.struct("doc_id", "origin", "start")).alias("first"),
-            ),
-            "distinct",
-        )
-        copied = matching(segments, distinct.where("copies > 1"), identity)
-        found.append(copied.select("doc_id", "start", "windows"))
-
-        size = F.sum(F.col("windows") + length)
-        crowded = (size > shard_bytes // 4) & F.lit(anchor_length < length)
-        undecided = save(
-            distinct.groupBy("anchor")
-            .agg(size.alias("size"), crowded.alias("crowded"), F.min("copies").alias("fewest"))
-            .where("fewest = 1"),
-            "undecided",
-        )
-        sizes = dict(undecided.groupBy("crowded").sum("size").collect())
-        filled = save(_with_data(distinct.join(undecided, "anchor"), pieces, length), "segments")
-        to_sort.append(filled.where("NOT crowded"))
+    found, to_sort, total, is_crowded = [], [], 0, F.col("home").isNull()
+    for anchor_length in sorted({max(length * quarters // 4, 1) for quarters in (2, 3, 4)}):
+        segments = _shared_segments(pieces, length, anchor_length)
+        found.append(segments.where("is_spare").select("doc_id", "start", "windows"))
+        dealt = _with_home(segments.where("NOT is_spare"), length, anchor_length, shard_bytes)
+        passages = save(_passages(dealt, pieces, length), "passages")
+        sizes = dict(passages.groupBy(is_crowded).agg(F.sum(F.col("windows") + length)).collect())
+        to_sort.append(passages.where(~is_crowded))
         total += sizes.get(False, 0)
-        pieces = filled.where("crowded").select("doc_id", "start", "data")
+        pieces = passages.where(is_crowded).select("doc_id", "start", "data")
         if True not in sizes:
             break
 
-    shards = functools.reduce(DataFrame.union, to_sort).repartition(
-        total // shard_bytes + 1, "anchor"
-    )
-    data = F.concat("data", F.lit(_SEPARATOR)).alias("data")
-    found.append(
-        map_batches(
-            shards.select("doc_id", "start", data),
-            lambda batches: _search_shard(batches, length),
-            "doc_id long, start long, windows long",
-        )
+    shards = reduce(DataFrame.union, to_sort).repartition(total // shard_bytes + 1, "home")
+    sorted_out = map_batches(
+        shards.select("doc_id", "start", F.concat("data", F.lit(_SEPARATOR)).alias("data")),
+        lambda batches: _search_shard(batches, length),
+        "doc_id long, start long, windows long",
     )
+    repeats = reduce(DataFrame.union, found, save(sorted_out, "repeats"))
     runs = F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("runs")
-    return functools.reduce(DataFrame.union, found).groupBy("doc_id").agg(runs)
+    return repeats.groupBy("doc_id").agg(runs)
 
 
 @saves_result
-def _segments_sharing_an_anchor(pieces: DataFrame, length: int, anchor_length: int) -> DataFrame:
+def _shared_segments(pieces: DataFrame, length: int, anchor_length: int) -> DataFrame:
+    """The segments whose anchor occurs twice. One that lies between two equal ones ``is_spare``."""
     segments = save(
         map_batches(
             pieces,
@@ -117,20 +117,43 @@ def _segments_sharing_an_anchor(pieces: DataFrame, length: int, anchor_length: i
         "hashes",
     )
     uses = segments.groupBy("anchor").agg(F.sum(F.col("recurs") + 1).alias("uses"))
-    return matching(segments.drop("recurs"), uses.where("uses > 1"), ["anchor"])
+    shared = save(matching(segments.drop("recurs"), uses.where("uses > 1"), ["anchor"]), "shared")
+    place, digest = F.struct("doc_id", "start"), ["high", "low"]
+    copies = shared.groupBy(*digest).agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("copies")
+    )
+    is_spare = F.coalesce((F.col("first") < place) & (place < F.col("last")), F.lit(False))
+    return lookup(shared, copies.where("copies > 2"), digest).select(
+        "doc_id", "origin", "start", "windows", "anchor", is_spare.alias("is_spare")
+    )
 
 
-def _with_data(segments: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
-    """Cut the bytes of each segment's ``first`` copy out of the piece that it came from."""
-    wanted = segments.groupBy("first.doc_id", "first.origin").agg(
-        F.collect_list(F.struct("first.start", "windows", "anchor", "crowded")).alias("wanted")
+def _with_home(segments: DataFrame, length: int, anchor_length: int, shard_bytes: int) -> DataFrame:
+    """Add the anchor's ``home``, null if it is crowded and its segments can be cut again."""
+    size = F.sum(F.col("windows") + length)
+    holder = F.min(F.xxhash64("doc_id", F.floor(F.col("start") / _WINDOWS_PER_HOME)))
+    has_room = (size <= shard_bytes // 16) | F.lit(anchor_length == length)
+    home = F.when(size <= shard_bytes // 512, holder).when(has_room, F.col("anchor"))
+    return lookup(segments, segments.groupBy("anchor").agg(home.alias("home")), ["anchor"])
+
+
+def _passages(segments: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
+    """Join adjoining segments of one home, and cut their ``data`` from the piece they came from."""
+    piece, start = ["doc_id", "origin"], F.col("start")
+    # Along adjoining segments, their ends and the running sum of their windows rise in step.
+    passed = F.sum("windows").over(Window.partitionBy(*piece).orderBy("home", start))
+    wanted = (
+        segments.withColumn("skipped", start + F.col("windows") - passed)
+        .groupBy(*piece, "home", "skipped")
+        .agg(F.min(start).alias("start"), F.sum("windows").alias("windows"))
+        .groupBy(*piece)
+        .agg(F.collect_list(F.struct("start", "windows", "home")).alias("wanted"))
     )
     data = f"substring(data, int(start - origin + 1), int(windows + {length - 1})) AS data"
     return (
-        pieces.withColumnRenamed("start", "origin")
-        .join(wanted, ["doc_id", "origin"])
-        .select("doc_id", "origin", "data", F.inline("wanted"))
-        .selectExpr("doc_id", "start", "anchor", "crowded", data)
+        with_marks(pieces.withColumnRenamed("start", "origin"), wanted, "inner")
+        .select(*piece, "data", F.inline("wanted"))
+        .selectExpr("doc_id", "start", "windows", "home", data)
     )
 
 
@@ -184,7 +207,7 @@ def _segment(batches: Batches, length: int, anchor_length: int) -> Batches:
 
 
 def _search_shard(batches: Batches, length: int) -> Batches:
-    """Spool a shard's segments to disk, sort its suffixes, and emit runs of repeated windows."""
+    """Spool a shard's passages to disk, sort its suffixes, and emit runs of repeated windows."""
     workspace, size = Workspace(), 0
     with workspace.file() as texts_file, workspace.file() as flags, workspace.file() as owners:
         for batch in slices(batches, "data"):
@@ -198,7 +221,7 @@ def _search_shard(batches: Batches, length: int) -> Batches:
             return
         text = np.asarray(np.memmap(texts_file, np.uint8, "r"))
         opens_window = np.asarray(np.memmap(flags, bool, "r"))
-        segments = np.asarray(np.memmap(owners, np.int64, "r")).reshape(-1, 4)
+        passages = np.asarray(np.memmap(owners, np.int64, "r")).reshape(-1, 4)
 
     repeated, previous = workspace.array(size, bool), 0
     suffixes = descending_suffixes(text, workspace)
@@ -207,8 +230,8 @@ def _search_shard(batches: Batches, length: int) -> Batches:
         repeated[np.append(previous, positions[:-1])[common >= length]] = True
         previous = positions[-1]
 
-    for first in range(0, len(segments), _SEGMENTS_PER_STEP):
-        doc_id, start, offset, end = segments[first : first + _SEGMENTS_PER_STEP].T
+    for first in range(0, len(passages), _PASSAGES_PER_STEP):
+        doc_id, start, offset, end = passages[first : first + _PASSAGES_PER_STEP].T
         edges = offset[0] + np.flatnonzero(np.diff(repeated[offset[0] : end[-1]], prepend=False))
         opens, closes = edges[::2], edges[1::2]
         own = np.searchsorted(offset, opens, "right") - 1
@@ -243,7 +266,7 @@ def _cut_out(batches: Batches, length: int, whole_characters: bool) -> Batches:
         data, edges = batch["data"].to_pylist(), [edges_of(runs) for runs in batch["runs"]]
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
+                "carried": batch["carried"],
                 "n_bytes": pa.array(map(len, data), pa.int64()),
                 "spans": pa.array([list(zip(own[::2], own[1::2])) for own in edges], spans_type),
                 "kept": pa.array(map(kept, data, edges), pa.binary()),
