@@ -5,7 +5,7 @@ is coded in the longest context that knows it, after an escape from each longer
 exclusion). The counts stay frozen while a text is coded, and the shortest code wins.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billgauge.llm.corpus import texts
-from billgauge.llm.runtime import BYTES_PER_SLICE, Batches, map_batches, save, slices
+from billgauge.llm.corpus import carrying, texts
+from billgauge.llm.runtime import BYTES_PER_SLICE, Batches, map_batches, map_carrying, save, slices
 from billgauge.operators.joins import lookup
 from billgauge.scratch import scratch_scope
 
@@ -124,23 +124,28 @@ def train(
 
 
 def identify(
-    docs: DataFrame, models: LanguageModels, min_score: float = 0.5, max_bits_per_byte: float = 8.0
+    docs: DataFrame,
+    models: LanguageModels,
+    min_score: float = 0.5,
+    max_bits_per_byte: float = 8.0,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Predict the language of each whole ``text``.
 
-    Returns ``doc_id``; ``lang_pred``, the first by name among equally short codes; ``score``, its
-    probability if all languages are equally likely beforehand; ``bits_per_byte``; and ``accepted``,
-    false if the score is below ``min_score`` or the code takes more than ``max_bits_per_byte``.
+    Returns ``doc_id``; the columns to ``carry``; ``lang_pred``, the first by name among equally
+    short codes; ``score``, its probability if all languages are equally likely beforehand;
+    ``bits_per_byte``; and ``accepted``, false if the score is below ``min_score`` or the code takes
+    more than ``max_bits_per_byte``.
 
     A text that is null or has no letter is ``und`` with score 0, and is not accepted. Models
     without any language call every text ``und``, and accept those that have a letter.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text")
-    scored = map_batches(
-        texts(docs).select("doc_id", lettered),
+    scored = map_carrying(
+        carrying(docs, carry).select("carried", lettered),
         lambda batches: _score(batches, shared.value),
-        "doc_id long, lang_pred string, score double, bits_per_byte double, has_letter boolean",
+        "lang_pred string, score double, bits_per_byte double, has_letter boolean",
     )
     fits = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
     accepted = F.col("has_letter") & (fits if models.trees else F.lit(True))
@@ -215,7 +220,7 @@ def _score(batches: Batches, models: LanguageModels) -> Batches:
         sizes = pc.binary_length(batch["text"]).fill_null(1).to_numpy()
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
+                "carried": batch["carried"],
                 "lang_pred": names.take(np.where(judged, bits.argmin(axis=1), len(names) - 1)),
                 "score": judged / np.exp2(shortest[:, None] - bits).sum(axis=1),
                 "bits_per_byte": pa.array(shortest / sizes, mask=~judged),
