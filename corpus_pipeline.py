@@ -5,46 +5,51 @@ Other columns are dropped, a row without ``doc_id`` takes no part, and rows that
 once. An empty table stays empty. Where a stage shortens a text, ``n_chars`` follows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import argparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billgauge.llm import language
-from billgauge.llm.corpus import DOCUMENT_COLUMNS, has_word, one_per_id
+from billgauge.llm.corpus import DOCUMENT_COLUMNS, has_word, one_per_id, with_marks
 from billgauge.llm.line_dedup import dedup_lines
 from billgauge.llm.minhash import near_duplicates
 from billgauge.llm.queries import training_pieces
-from billgauge.llm.runtime import save
 from billgauge.llm.substring_dedup import remove_repeats
+from billgauge.scratch import scratch_path, scratch_scope
+from billgauge.session import build_session
+from billgauge.sinks.tables import publish, read_published
 from billgauge.sources.tables import read_table
 
 # Fifty words of prose, even short ones, take more bytes than this.
 PASSAGE_BYTES = 200
 
+_METADATA = ("lang", "source", "n_chars")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop the texts that fit none or have no letter."""
-    docs = one_per_id(docs, *DOCUMENT_COLUMNS)
-    rejected = language.identify(docs, language.train(docs)).where("NOT accepted")
-    return docs.join(save(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti")
+    judged = language.identify(docs, language.train(docs), carry=["text", *_METADATA])
+    return judged.where("accepted").select(*DOCUMENT_COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of lines within one edit, and drop documents that lose all their words."""
-    docs = one_per_id(docs, *DOCUMENT_COLUMNS)
-    return _with_shortened(docs, dedup_lines(docs).where("n_removed > 0").select("doc_id", "text"))
+    return _as_documents(dedup_lines(docs, carry=_METADATA), F.col("n_removed") > 0)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies. Texts without words all stay."""
     docs = one_per_id(docs, *DOCUMENT_COLUMNS)
-    return docs.join(near_duplicates(docs).where("NOT kept"), "doc_id", "left_anti")
+    return with_marks(docs, near_duplicates(docs).where("NOT kept"), "left_anti")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that occurs twice, and drop documents that lose all their words."""
-    docs = one_per_id(docs, *DOCUMENT_COLUMNS)
-    cut = remove_repeats(docs, PASSAGE_BYTES, whole_characters=True).where("size(spans) > 0")
-    return _with_shortened(docs, cut.selectExpr("doc_id", "string(kept) AS text"))
+    docs = docs.select(*DOCUMENT_COLUMNS, F.col("text").isNotNull().alias("has_text"))
+    cut = remove_repeats(docs, PASSAGE_BYTES, whole_characters=True, carry=[*_METADATA, "has_text"])
+    text = F.when(F.col("has_text"), F.col("kept").cast("string"))
+    return _as_documents(cut.withColumn("text", text), F.size("spans") > 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,22 +66,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet for the next to read.
+
+    With ``output``, the results are kept there by stage name. A run with the same folder then takes
+    up after the last stage that is complete, so other documents need another folder.
+    """
+    docs, output = read_table(spark, sf_dir, "documents"), output or scratch_path(spark, "pipeline")
     for name, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir), name)
+        try:
+            docs = read_published(spark, f"{output}/{name}")
+        except FileNotFoundError:
+            with scratch_scope(spark):
+                docs = publish(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
 
 
-def _with_shortened(docs: DataFrame, shortened: DataFrame) -> DataFrame:
-    """Put the shortened texts in place. Other documents, null texts included, stay as they are."""
-    left = F.col("left")
-    return (
-        docs.join(save(shortened.withColumnRenamed("text", "left"), "shortened"), "doc_id", "left")
-        .where(left.isNull() | has_word(left))
-        .withColumns(
-            {"text": F.coalesce(left, "text"), "n_chars": F.coalesce(F.length(left), "n_chars")}
-        )
-        .select(*DOCUMENT_COLUMNS)
-    )
+def _as_documents(rows: DataFrame, is_shortened: Column) -> DataFrame:
+    """Drop the texts that were shortened to no word, and measure the other shortened ones anew."""
+    n_chars = F.when(is_shortened, F.length("text")).otherwise(F.col("n_chars"))
+    left = rows.where(~is_shortened | has_word(F.col("text")))
+    return left.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    options = parser.parse_args()
+    pieces = run(build_session(), options.data, options.output)
+    print(f"{pieces.count()} pieces in {options.output}/{STAGES[-1][0]}")
+
+
+if __name__ == "__main__":
+    main()
