@@ -1,8 +1,10 @@
 """Small corpora that are made up for the tests."""
 
 import random
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 SYLLABLES = {
@@ -36,6 +38,27 @@ def prose(rng: random.Random, words: int, lang: str = "en") -> str:
     )
 
 
+LONG_TEXT = prose(random.Random(-99), 200_000)
+
+_TEXT, _ID = pa.string(), pa.int64()
+_SCHEMAS = {
+    "documents": {"doc_id": _ID, "text": _TEXT, "lang": _TEXT, "source": _TEXT, "n_chars": _ID},
+    "pages": {"page_id": _ID, "url": _TEXT, "html": _TEXT},
+    "embeddings": {"vec_id": _ID, "embedding": pa.list_(pa.float32())},
+}
+# Names that the operators use for columns of their own.
+_CLASHING = "count data host ids kept length line path rank row score start vector word".split()
+
+
+def write_corpus(folder: Path, **tables: list[tuple]) -> str:
+    """Write each table's rows, with extra columns of clashing names, and return the folder."""
+    for name, rows in tables.items():
+        schema = pa.schema(_SCHEMAS[name] | dict.fromkeys(_CLASHING, _TEXT))
+        named = [dict(zip(schema.names, (*row, *_CLASHING))) for row in rows]
+        pq.write_table(pa.Table.from_pylist(named, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def documents(spark: SparkSession, texts: list[str | None], **columns: list) -> DataFrame:
     """The texts as a documents table in a few partitions, with ids from 0 unless given."""
     size = len(texts)
