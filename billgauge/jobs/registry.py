@@ -38,26 +38,32 @@ class GaugeRegistry:
         )
 
     def apply(self, rows: DataFrame) -> None:
-        """Set the gauges of these wide rows. A row never replaces the value of a later one."""
+        """Set the gauges of these wide rows. A row never replaces the value of a later one.
+
+        Cell texts are read once, and reduced to the last sample per series and the dropped rows.
+        """
         shaped = rows.withColumn("names", gauges.column_names())
-        judged = lookup(shaped, self._refused(rows), _SHAPE)
-        together(rows.sparkSession, lambda: self._set(judged), lambda: self._drop(judged))
+        admitted, is_dropped = F.col("refusal").isNull(), F.col("metric").isNull()
+        judged = gauges.with_samples(lookup(shaped, self._refused(rows), _SHAPE), admitted, True)
+        dropped = F.when(is_dropped, F.struct("row_id", "refusal", "cells")).alias("dropped")
+        narrow = judged.select(*SERIES_KEY, *WRITE_ORDER, "value", dropped)
+        last = stage(last_per_key(narrow, [*SERIES_KEY, "dropped"], WRITE_ORDER), "judged")
+        together(
+            rows.sparkSession,
+            lambda: self._set(last.where(~is_dropped)),
+            lambda: self._drop(last.where(is_dropped)),
+        )
 
-    def _set(self, judged: DataFrame) -> None:
+    def _set(self, samples: DataFrame) -> None:
         order = F.struct(*WRITE_ORDER)
-        samples = gauges.samples(judged.where(F.col("refusal").isNull()))
         stored = self.snapshot.read().select(*SERIES_KEY, order.alias("stored"))
-        last = lookup(last_per_key(samples, SERIES_KEY, WRITE_ORDER), stored, SERIES_KEY)
+        last = lookup(samples, stored, SERIES_KEY)
         self.snapshot.write(last.where(F.col("stored").isNull() | (order > F.col("stored"))))
 
-    def _drop(self, judged: DataFrame) -> None:
-        reason = F.coalesce("refusal", gauges.cell_fault(F.get("faulty", 0)))
-        dropped = (
-            computed_once(judged, faulty=gauges.faulty_cells())
-            .where(F.col("refusal").isNotNull() | (F.size("faulty") > 0))
-            .withColumn("reason", reason)
-        )
-        self.dropped.write(dropped.select(*self.dropped.schema.names).distinct())
+    def _drop(self, barren: DataFrame) -> None:
+        reason = F.coalesce("refusal", gauges.cell_fault(F.get(gauges.faulty_cells(), 0)))
+        rows = barren.select("bucket_name", *WRITE_ORDER, "dropped.refusal", "dropped.cells")
+        self.dropped.write(computed_once(rows, reason=reason).dropna(subset="reason"))
 
     def _refused(self, rows: DataFrame) -> DataFrame:
         """Register new metrics, and return the shapes that may not publish, with ``refusal``."""

@@ -147,6 +147,12 @@ def samples(rows: DataFrame, keep_barren: bool = False) -> DataFrame:
     A row with any fault in its names or cells gives no sample at all, or with ``keep_barren`` one
     in which these three are null. Copies of a row give copies of its samples.
     """
+    sampled = with_samples(rows, name_fault(column_names()).isNull(), keep_barren)
+    return sampled.select("bucket_name", *WRITE_ORDER, "metric", "labels", "value")
+
+
+def with_samples(rows: DataFrame, admitted: Column, keep_barren: bool) -> DataFrame:
+    """:func:`samples` beside the rows' own columns, where only ``admitted`` rows can be sound."""
 
     def is_value(cell: Column) -> Column:
         return is_value_name(cell["column_name"])
@@ -161,17 +167,13 @@ def samples(rows: DataFrame, keep_barren: bool = False) -> DataFrame:
         labels=label_set_of_pairs(label_cells, "column_name", "cell_text"),
     )
     sound = (
-        name_fault(column_names()).isNull()
+        admitted
         & F.forall("cells", lambda cell: cell["cell_text"].isNotNull())
         & F.forall("values", lambda cell: cell["value"].isNotNull())
     )
-    inline = F.inline_outer if keep_barren else F.inline
-    return split.select("*", inline(F.when(sound, F.col("values")))).select(
-        "bucket_name",
-        *WRITE_ORDER,
-        metric_name(F.col("name")).alias("metric"),
-        F.when(F.col("name").isNotNull(), F.col("labels")).alias("labels"),
-        "value",
+    inline, name = F.inline_outer if keep_barren else F.inline, F.col("name")
+    return split.select("*", inline(F.when(sound, F.col("values")))).withColumns(
+        {"metric": metric_name(name), "labels": F.when(name.isNotNull(), F.col("labels"))}
     )
 
 

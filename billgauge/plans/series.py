@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from billgauge.jobs.registry import GaugeRegistry
 from billgauge.operators import gauges, scrapes
 from billgauge.plans.defaults import output_folder
-from billgauge.scratch import stage
-from billgauge.sinks.exposition import exposition_lines, numbered, write_exposition
+from billgauge.sinks.exposition import exposition_lines, write_and_number
 from billgauge.sinks.tables import publish
 from billgauge.sources.tables import read_table
 
@@ -58,9 +57,7 @@ def query_merge_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_exposition(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export every deployment's latest gauge values as text in the exposition format."""
     latest = scrapes.latest_gauges(_series(spark, data_dir), _samples(spark, data_dir))
-    lines = stage(exposition_lines(latest), "lines")
-    write_exposition(lines, output_folder(spark, output), many_buckets=True)
-    return numbered(lines)
+    return write_and_number(exposition_lines(latest), output_folder(spark, output))
 
 
 def series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
