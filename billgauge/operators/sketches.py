@@ -1,5 +1,6 @@
 """Estimates over usage lines from mergeable sketches, whose size does not grow with the data."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -9,7 +10,7 @@ from billgauge.functions.numbers import total
 from billgauge.operators.costs import charges, names_resource, with_usage_day
 from billgauge.operators.joins import lookup
 from billgauge.operators.resources import resource_costs
-from billgauge.operators.rows import all_present
+from billgauge.operators.rows import all_present, top_per_key
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8%.
 LOG_BUCKETS = 14
@@ -66,13 +67,15 @@ def heavy_resources(lines: DataFrame, least_share: float = 0.0045) -> DataFrame:
     """The resources with at least this share of their currency's cost.
 
     Map-side sums already shrink the shuffle to one row per resource and task, so the costs are
-    exact and no sketch is needed. The default leaves a margin below half a percent.
+    exact and no sketch is needed. The default leaves a margin below half a percent. Only as many
+    resources as can have that share meet their currency's total.
     """
     keys = ["currency_code"]
     resources = resource_costs(lines.dropna(subset=keys), keys)
     wholes = resources.groupBy(*keys).agg(total("cost").alias("total_cost"))
+    leaders = top_per_key(resources, keys, [F.desc("cost")], math.ceil(1 / least_share))
     return (
-        lookup(resources, wholes, keys)
+        lookup(leaders.drop("position"), wholes, keys)
         .where(F.col("cost") >= F.col("total_cost") * least_share)
         .withColumnRenamed("cost", "cost_estimate")
     )

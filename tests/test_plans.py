@@ -12,7 +12,6 @@ from billgauge.operators.rollups import allocation_rollup
 from billgauge.operators.versions import current_report
 from billgauge.plans import buckets
 from billgauge.plans.index import ready_made_queries
-from billgauge.session import default_settings
 from billgauge.sources.tables import read_table
 from tests.odd_tables import SCHEMAS, write_tables
 
@@ -27,6 +26,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
 }
 
@@ -41,39 +41,59 @@ def plan_of(rows: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
+@pytest.fixture
+def written(spark, monkeypatch) -> list[DataFrame]:
+    """Every DataFrame that is written during the test."""
+    frames = []
+
+    def noted(rows: DataFrame) -> DataFrameWriter:
+        frames.append(rows)
+        return DataFrameWriter(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(noted))
+    return frames
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_the_documented_columns_from_plans_that_scale(
-    spark, empty_tables, monkeypatch, capsys, name
+    spark, empty_tables, written, capsys, name
 ):
-    def explained(rows: DataFrame) -> DataFrameWriter:
-        rows.explain(extended=True)
-        return DataFrameWriter(rows)
-
-    monkeypatch.setattr(type(spark.range(0)), "write", property(explained))
     result = QUERIES[name](spark, empty_tables)
-    result.explain(extended=True)
+    for rows in (*written, result):
+        rows.explain(extended=True)
     assert not NEVER.search(capsys.readouterr().out)
     assert result.collect() == []
     documented = re.search(rf"`{name}`.*\n`(.*)`", QUERY_PAGE.read_text("utf-8"))[1]
     assert ", ".join(map(" ".join, result.dtypes)) == documented
 
 
+@pytest.fixture
+def plain_session(spark):
+    """A session without the library's setting for skew, in which all tables count as large."""
+    session = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.mark.parametrize("join", [lookup, matching, without])
-def test_joins_split_a_hot_key_even_against_an_aggregate_of_the_same_key(spark, capsys, join):
+def test_joins_split_a_hot_key_even_against_its_own_aggregate(plain_session, capsys, join):
     key = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id"))
-    skewed = spark.range(0, 20_000, 1, 8).withColumn("key", key)
-    with default_settings(spark, AS_IF_LARGE):
-        joined = join(skewed, skewed.groupBy("key").count(), ["key"])
-        joined.collect()
+    skewed = plain_session.range(0, 20_000, 1, 8).withColumn("key", key)
+    joined = join(skewed, skewed.groupBy("key").count(), ["key"])
+    joined.collect()
     assert "skew=true" in plan_of(joined, capsys)
 
 
-@pytest.mark.parametrize("name", ["approx_heavy_resources", "resource_cost_concentration"])
-def test_one_currency_is_not_left_to_one_task(spark, sample_tables, capsys, name):
-    with default_settings(spark, AS_IF_LARGE):
-        result = QUERIES[name](spark, sample_tables)
-        result.collect()
-    assert "skew=true" in plan_of(result, capsys)
+@pytest.mark.parametrize(
+    ("name", "safeguard"),
+    [
+        ("approx_heavy_resources", r"row_number\(\), \d+, Partial"),
+        ("resource_cost_concentration", "Left keys .*currency_code.*block"),
+    ],
+)
+def test_one_currency_is_not_left_to_one_task(plain_session, odd_tables, capsys, name, safeguard):
+    assert re.search(safeguard, plan_of(QUERIES[name](plain_session, odd_tables), capsys))
 
 
 def test_the_allocation_report_scans_once_and_only_the_current_report(spark, odd_tables, capsys):
@@ -85,3 +105,25 @@ def test_the_allocation_report_scans_once_and_only_the_current_report(spark, odd
 
 def test_questions_about_names_read_no_report_bodies(spark, odd_tables, capsys):
     assert "body" not in plan_of(buckets.period_coverage_gaps(spark, odd_tables), capsys)
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        # One scan copies the wanted bodies into the cache, and one parses them there.
+        ("alloc_startup_export", "modified_at:timestamp,body"),
+        ("alloc_startup_export", "object_id:bigint,body"),
+        ("scrape_refresh", "object_id:bigint,body"),
+        ("series_snapshot", "query_file:string,cells:array<struct<column_name:string,cell_text"),
+    ],
+)
+def test_bulky_columns_are_read_once(spark, odd_tables, written, capsys, name, column):
+    result = QUERIES[name](spark, odd_tables)
+    plans = "".join(plan_of(rows, capsys) for rows in (*written, result))
+    assert len(re.findall(f"ReadSchema: .*{column}", plans)) == 1
+
+
+def test_ingest_drops_foreign_bodies_before_it_shuffles(spark, odd_tables, written, capsys):
+    buckets.alloc_csv_ingest(spark, odd_tables)
+    steps_in_order = plan_of(*written, capsys).partition("(1) Scan")[2]
+    assert steps_in_order.index("array_except") < steps_in_order.index(") Exchange")
