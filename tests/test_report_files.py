@@ -121,7 +121,8 @@ def test_a_listing_finds_complete_csv_objects_at_any_depth(spark, tmp_path):
 
 
 def test_fleet_jobs_run_on_folders_of_buckets(spark, tmp_path):
-    root = tmp_path / "buckets"
+    root = tmp_path / "my buckets"
+    write(root / "new é" / REPORTS[1], "")
     write(root / "east" / REPORTS[0], "a\n1\n2")
     write(root / "west" / "old" / "x.csv", "é")
     manifest = '{"contentType": "text/csv", "bucket": "east", "reportKeys": ["/r/1.csv.gz"]}'
@@ -129,7 +130,11 @@ def test_fleet_jobs_run_on_folders_of_buckets(spark, tmp_path):
     write(root / "east" / "r" / "1.csv.gz", gzip.compress(b"lineItem/UnblendedCost\n2.5"))
 
     uploads = rows(buckets.read_fleet(spark, str(root)), "bucket_name", "object_key", "body")
-    assert uploads == [("east", REPORTS[0], "a\n1\n2"), ("west", "old/x.csv", "é")]
+    assert uploads == [
+        ("east", REPORTS[0], "a\n1\n2"),
+        ("new é", REPORTS[1], ""),
+        ("west", "old/x.csv", "é"),
+    ]
     ledger = IngestOnce(spark, str(tmp_path / "a")).catch_up(buckets.stream_fleet(spark, str(root)))
     assert rows(ledger, "bucket_name", "records") == [("east", 2)]
     reports = ManifestReports(spark, str(tmp_path / "b"))
