@@ -196,8 +196,9 @@ def test_repeating_an_upsert_leaves_the_values_unchanged(spark, odd_tables, tmp_
     assert second.where("status = 'added' OR value != old_value").isEmpty()
 
 
-def test_the_shipped_report_is_written_in_order(spark, odd_tables, tmp_path):
-    allocation.alloc_rollup(spark, odd_tables, str(tmp_path))
+@pytest.mark.parametrize("report", [allocation.alloc_rollup, usage.usage_rollup])
+def test_the_shipped_reports_are_written_in_order(spark, odd_tables, tmp_path, report):
+    report(spark, odd_tables, str(tmp_path))
     written = [
         [(cell is not None, cell) for cell in (row.period, row.product, row.operation)]
         for part in sorted(tmp_path.glob("*/part-*"))

@@ -117,6 +117,21 @@ def test_only_days_off_the_trend_and_rhythm_are_anomalies(frame):
     assert scores.count() == 102
 
 
+@pytest.mark.parametrize("days", [21, 35, 150])
+def test_noise_is_rarely_flagged_and_a_spike_in_it_nearly_always(frame, days):
+    noise = np.exp(np.random.default_rng(days).normal(2, 0.2, (2, 100, days))).round(6)
+    noise[1, :, 10] *= 8
+    lines = [
+        line
+        for kind, resources in zip(("plain", "spiked"), noise)
+        for number, costs in enumerate(resources)
+        for line in daily_lines(costs, f"{kind} {number}")
+    ]
+    flagged = rows(anomaly_scores(frame("usage_lines", lines)).where("is_anomaly"))
+    assert sum(row[0].startswith("plain") for row in flagged) < 0.01 * 100 * days
+    assert sum(row[0].startswith("spiked") and row[2].day == 11 for row in flagged) >= 95
+
+
 def test_clipping_repeats_until_no_day_stands_out_and_keeps_a_day_on_the_limit(frame):
     stairs = daily_lines([1] * 30 + [10, 100, 1000, 10_000], "stairs")
     # The mean is 2 and the deviation 1, so the day that costs 5 is exactly three away.

@@ -5,8 +5,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from billgauge.plans import sql
+from billgauge.plans.defaults import FIRST_REFRESH, NOW
 from billgauge.sinks import tables
-from billgauge.sources.tables import stream_table
+from billgauge.sources.tables import stream_table, table_path
+from billgauge.streaming.deployments import QueryRefresh, events
 from billgauge.streaming.reports import IngestOnce, ReportRefresh
 from billgauge.streaming.series import Downsample, SeriesUpsert
 from billgauge.streaming.usage import HourlyCost, RepeatedLines, SpendAlerts
@@ -16,6 +18,7 @@ from tests.odd_tables import EPOCH, REPORTS, arrow_table
 
 JOBS = {
     "stream_report_refresh": (ReportRefresh, "bucket_objects"),
+    "stream_query_refresh": (QueryRefresh, "report_files", "query_versions"),
     "stream_ingest_once": (IngestOnce, "bucket_objects"),
     "stream_series_upsert": (SeriesUpsert, "gauge_rows"),
     "stream_series_downsample": (Downsample, "scrape_samples"),
@@ -30,26 +33,29 @@ def test_batches_stops_and_repeats_do_not_change_the_result(
     spark, odd_tables, tmp_path, monkeypatch, name
 ):
     monkeypatch.setattr(tables, "FOLD_EVERY", 2)
-    job, table = JOBS[name]
+    job, *inputs = JOBS[name]
+    arguments = [spark, str(tmp_path / "home")]
+    if job is QueryRefresh:
+        arguments += [table_path(odd_tables, "report_file_blocks"), FIRST_REFRESH, NOW]
 
     class StoppedAfterWriting(job):
         def apply(self, batch, batch_id):
             super().apply(batch, batch_id)
             raise RuntimeError("stopped before the batch was confirmed")
 
-    everything = pq.read_table(f"{odd_tables}/{table}.parquet")
-    arrivals, home = tmp_path / f"{table}.parquet", str(tmp_path / "home")
-    arrivals.mkdir()
-
     def deliver(part: int):
-        third = everything.take(list(range(part, len(everything), 3)))
-        pq.write_table(third, arrivals / f"{part}.parquet")
-        return stream_table(spark, str(tmp_path), table)
-
-    job(spark, home).catch_up(deliver(0))
+        for table in inputs:
+            everything = pq.read_table(table_path(odd_tables, table))
+            third = everything.take(list(range(part, len(everything), 3)))
+            (tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
+            pq.write_table(third, tmp_path / f"{table}.parquet" / f"{part}.parquet")
+        streams = [stream_table(spark, str(tmp_path), table) for table in inputs]
+        return events(*streams) if job is QueryRefresh else streams[0]
+
+    job(*arguments).catch_up(deliver(0))
     with pytest.raises(StreamingQueryException, match="stopped before"):
-        StoppedAfterWriting(spark, home).catch_up(deliver(1))
-    result = job(spark, home).catch_up(deliver(2))
+        StoppedAfterWriting(*arguments).catch_up(deliver(1))
+    result = job(*arguments).catch_up(deliver(2))
 
     if name in sql.stated_queries():
         assert_matches_sql(result, odd_tables, sql.statement(name))
