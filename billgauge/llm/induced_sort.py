@@ -149,9 +149,9 @@ class _Level:
     def _positions(self, length: int) -> np.ndarray:
         return self.workspace.array(length, np.int32 if len(self.text) < 2**31 else np.int64)
 
-    def _induced_from(self, stars: Iterable[Run]) -> Iterator[Run]:
-        large = selected(_Sweep(self, descending=False).run(stars), lambda run: run.induced)
-        return _Sweep(self, descending=True).run(self._reversed(large))
+    def _induced_from(self, stars: Iterable[Run], measures: bool = True) -> Iterator[Run]:
+        upwards, downwards = (_Sweep(self, descending, measures) for descending in (False, True))
+        return downwards.run(self._reversed(selected(upwards.run(stars), lambda run: run.induced)))
 
     def _reversed(self, runs: Iterable[Run]) -> Iterator[Run]:
         with DiskQueue(2, self.workspace) as stack:
@@ -195,11 +195,13 @@ class _Level:
             at = run.positions
             return run.induced & (at > 0) & (text.take(at - 1) > text.take(at))
 
-        bounds, rank, name, length = {0, count}, count, count, 0
-        for run in selected(self._induced_from(by_first_symbol()), is_star):
-            number = numbers[run.positions >> 1]
-            lengths = stars[number + 1] - run.positions + 1
-            is_new = (run.common < lengths) | (lengths != np.append(length, lengths[:-1]))
+        bounds, rank, name, length, previous = {0, count}, count, count, 0, 0
+        for positions, *_ in selected(self._induced_from(by_first_symbol(), False), is_star):
+            number = numbers[positions >> 1]
+            lengths = stars[number + 1] - positions + 1
+            limits = lengths * (lengths == np.append(length, lengths[:-1]))
+            others, previous = np.append(previous, positions[:-1]), positions[-1]
+            is_new = self.common_prefix(positions, others, limits) < lengths
             ranks = rank - 1 - np.arange(len(lengths))
             names[number] = named = np.minimum.accumulate(np.where(is_new, ranks, name))
             for splitter in named[ranks % batch == 0].tolist():
@@ -228,12 +230,14 @@ class _Sweep:
     Two neighbours in the queue share one symbol more than the suffixes that induced them, and those
     share the least common prefix emitted between them. A tuple carries that minimum in parts: the
     ``head`` up to its inducer and the ``tail`` after it, both within the inducer's ``batch``.
+    A sweep that only serves to name the stars ``measures`` no prefixes.
     """
 
-    def __init__(self, level: _Level, descending: bool):
-        self.level, self.sign = level, np.int64(-1 if descending else 1)
+    def __init__(self, level: _Level, descending: bool, measures: bool):
+        self.level, self.sign, self.measures = level, np.int64(-1 if descending else 1), measures
         self.bounds = 1 - level.bounds[::-1] if descending else level.bounds
-        self.given, self.waiting = DiskQueue(3, level.workspace), DiskQueue(5, level.workspace)
+        self.given = DiskQueue(3, level.workspace)
+        self.waiting = DiskQueue(5 if measures else 2, level.workspace)
         self.batch_minima = array("q", [0])
         self.last_popped = np.array([[_UNLIMITED, 0, 0, 0, 0]])
 
@@ -245,7 +249,8 @@ class _Sweep:
                 self._push(self.given, tuples)
             if self.sign > 0:
                 last = len(self.level.text) - 1
-                self._push(self.waiting, np.array([[self._keys(last), last, 0, 0, 0]]))
+                opening = np.array([[self._keys(last), last, 0, 0, 0]])
+                self._push(self.waiting, opening if self.measures else opening[:, :_BATCH])
             for block, width in enumerate(np.diff(self.bounds).tolist()):
                 if self.given.holds(block) or self.waiting.holds(block):
                     yield from self._one_symbol(block) if width == 1 else [self._symbols(block)]
@@ -263,18 +268,19 @@ class _Sweep:
         at = np.flatnonzero((keys >= least_key) & (run.positions > 0))
         if len(at):
             at = at[_stable_order(keys[at])]
-            tuples = np.zeros((len(at), 5), np.int64)
-            tuples[:, _KEY], tuples[:, _POSITION] = keys[at], run.positions[at] - 1
-            tuples[:, _BATCH] = len(self.batch_minima)
-            starts = np.where(_opens_group(tuples[:, _KEY]), 0, np.append(0, at[:-1] + 1))
-            tuples[:, _HEAD] = _range_minima(run.common, starts, at + 1)
-            tails = np.minimum.accumulate(np.append(run.common, _UNLIMITED)[::-1])[::-1]
-            tuples[:, _TAIL] = tails[at + 1]
-            self._push(self.waiting, tuples)
+            fields = [keys[at], run.positions[at] - 1]
+            if self.measures:
+                starts = np.where(_opens_group(fields[_KEY]), 0, np.append(0, at[:-1] + 1))
+                heads = _range_minima(run.common, starts, at + 1)
+                tails = np.minimum.accumulate(np.append(run.common, _UNLIMITED)[::-1])[::-1]
+                fields += [np.full(len(at), len(self.batch_minima)), heads, tails[at + 1]]
+            self._push(self.waiting, np.column_stack(fields))
         self.batch_minima.append(run.common.min())
         return run
 
     def _common_of_popped(self, tuples: np.ndarray) -> np.ndarray:
+        if not self.measures:
+            return np.zeros(len(tuples), np.int64)
         before = np.concatenate([self.last_popped, tuples])
         self.last_popped, before = before[-1:].copy(), before[:-1]
         same_key, least = before[:, _KEY] == tuples[:, _KEY], tuples[:, _HEAD].copy()
@@ -311,13 +317,16 @@ class _Sweep:
         depth = seeds[seed, _POSITION] - positions
         turn = np.where(depth > 0, len(waiting), seed + is_given[seed])
         order = _order_by_inducers((keys - keys.min()) * (len(seeds) + 1) + turn, inducer)
-        positions, seed, depth = positions[order], seed[order], depth[order]
-
-        parallel = (depth[1:] == depth[:-1]) & (is_given[seed[1:]] == is_given[seed[:-1]])
-        limit = np.where(parallel, depth[1:] + 1, _UNLIMITED)
-        common = self.level.common_prefix(positions[:-1], positions[1:], limit)
-        at = np.flatnonzero(common == limit)
-        common[at] = depth[at] + _range_minima(seed_common, seed[at] + 1, seed[at + 1] + 1)
+        keys, positions, seed, depth = keys[order], positions[order], seed[order], depth[order]
+
+        common = np.zeros(len(positions) - 1, np.int64)
+        if self.measures:
+            parallel = (depth[1:] == depth[:-1]) & (is_given[seed[1:]] == is_given[seed[:-1]])
+            alike = keys[1:] == keys[:-1]
+            limit = np.where(parallel, depth[1:], _UNLIMITED) * alike
+            common = alike + self.level.common_prefix(positions[:-1] + 1, positions[1:] + 1, limit)
+            at = np.flatnonzero(common > limit)
+            common[at] = depth[at] + _range_minima(seed_common, seed[at] + 1, seed[at + 1] + 1)
         run = Run(positions, np.append(0, common), (depth > 0) | ~is_given[seed])
         return self._emit(run, self.bounds[block + 1])
 
@@ -357,7 +366,7 @@ def _order_by_inducers(labels: np.ndarray, inducer: np.ndarray) -> np.ndarray:
     order, rank = np.arange(len(labels)), np.empty(len(labels), np.int64)
     places = order.copy()
     while len(places):
-        by_label = np.argsort(labels)
+        by_label = np.argsort(labels, kind="stable")
         order[places] = tied = order[places][by_label]
         opens = _opens_group(labels[by_label])
         rank[tied] = np.maximum.accumulate(places * opens)

@@ -41,8 +41,7 @@ from billgauge.llm.runtime import (
 from billgauge.operators.joins import lookup, matching
 
 _SPANS = "array<struct<start: long, end: long>>"
-_WINDOWS_PER_STEP = 2**16
-_WINDOWS_PER_HOME = 2**14
+_WINDOWS_PER_STEP = 2**14
 _PASSAGES_PER_STEP = 2**10
 # No text holds this byte. Between the passages of a shard it keeps runs of one byte short.
 _SEPARATOR = b"\xff"
@@ -82,7 +81,7 @@ def remove_repeats(
 def _repeated_windows(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """Per document, the ``runs`` of repeated windows, each with its ``start`` and ``windows``."""
     found, to_sort, total, is_crowded = [], [], 0, F.col("home").isNull()
-    for anchor_length in sorted({max(length * quarters // 4, 1) for quarters in (2, 3, 4)}):
+    for anchor_length in sorted({length, *(length - length // part for part in (2, 8, 32))}):
         segments = _shared_segments(pieces, length, anchor_length)
         found.append(segments.where("is_spare").select("doc_id", "start", "windows"))
         dealt = _with_home(segments.where("NOT is_spare"), length, anchor_length, shard_bytes)
@@ -101,8 +100,7 @@ def _repeated_windows(pieces: DataFrame, length: int, shard_bytes: int) -> DataF
         "doc_id long, start long, windows long",
     )
     repeats = reduce(DataFrame.union, found, save(sorted_out, "repeats"))
-    runs = F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("runs")
-    return repeats.groupBy("doc_id").agg(runs)
+    return _runs(repeats, ["doc_id"])
 
 
 @saves_result
@@ -131,28 +129,34 @@ def _shared_segments(pieces: DataFrame, length: int, anchor_length: int) -> Data
 def _with_home(segments: DataFrame, length: int, anchor_length: int, shard_bytes: int) -> DataFrame:
     """Add the anchor's ``home``, null if it is crowded and its segments can be cut again."""
     size = F.sum(F.col("windows") + length)
-    holder = F.min(F.xxhash64("doc_id", F.floor(F.col("start") / _WINDOWS_PER_HOME)))
-    has_room = (size <= shard_bytes // 16) | F.lit(anchor_length == length)
+    holder = F.min(F.xxhash64("doc_id", F.floor(F.col("start") / _WINDOWS_PER_STEP)))
+    has_room = (size <= shard_bytes // 32) | F.lit(anchor_length == length)
     home = F.when(size <= shard_bytes // 512, holder).when(has_room, F.col("anchor"))
     return lookup(segments, segments.groupBy("anchor").agg(home.alias("home")), ["anchor"])
 
 
+def _runs(ranges: DataFrame, owner: list[str], *alike: str) -> DataFrame:
+    """Each owner's ``runs`` in order: its ranges of windows, joined where they adjoin and agree."""
+    start, windows = F.col("start"), F.col("windows")
+    # Along adjoining ranges, their ends and the running sum of their windows rise in step.
+    passed = F.sum(windows).over(Window.partitionBy(*owner).orderBy(*alike, start))
+    return (
+        ranges.withColumn("skipped", start + windows - passed)
+        .groupBy(*owner, *alike, "skipped")
+        .agg(F.min(start).alias("start"), F.sum(windows).alias("windows"))
+        .groupBy(*owner)
+        .agg(F.sort_array(F.collect_list(F.struct(start, windows, *alike))).alias("runs"))
+    )
+
+
 def _passages(segments: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
     """Join adjoining segments of one home, and cut their ``data`` from the piece they came from."""
-    piece, start = ["doc_id", "origin"], F.col("start")
-    # Along adjoining segments, their ends and the running sum of their windows rise in step.
-    passed = F.sum("windows").over(Window.partitionBy(*piece).orderBy("home", start))
-    wanted = (
-        segments.withColumn("skipped", start + F.col("windows") - passed)
-        .groupBy(*piece, "home", "skipped")
-        .agg(F.min(start).alias("start"), F.sum("windows").alias("windows"))
-        .groupBy(*piece)
-        .agg(F.collect_list(F.struct("start", "windows", "home")).alias("wanted"))
-    )
+    piece = ["doc_id", "origin"]
+    wanted = _runs(segments, piece, "home")
     data = f"substring(data, int(start - origin + 1), int(windows + {length - 1})) AS data"
     return (
         with_marks(pieces.withColumnRenamed("start", "origin"), wanted, "inner")
-        .select(*piece, "data", F.inline("wanted"))
+        .select(*piece, "data", F.inline("runs"))
         .selectExpr("doc_id", "start", "windows", "home", data)
     )
 

@@ -36,7 +36,7 @@ def test_planted_and_odd_repeats(spark, length, shard_bytes):
     just_enough, too_short = prose(rng, length)[:length], prose(rng, length)[: length - 1]
     texts = [
         *ODD_TEXTS,
-        *(f"{prose(rng, 30)} {passage[: rng.randint(40, 900)]} {prose(rng, 30)}" for _ in range(90)),
+        *(f"{prose(rng, 30)} {passage[: rng.randint(40, 900)]}{prose(rng, 30)}" for _ in range(90)),
         *[copied] * 3,
         copied[:200] + "!" + copied[200:],
         f"1{just_enough}1",
@@ -55,6 +55,12 @@ def test_planted_and_odd_repeats(spark, length, shard_bytes):
     assert found(result) == plainly(texts, length)
 
 
+def test_a_long_text_of_one_sentence_is_one_span(spark):
+    text = "<" + "The same sentence, over and over again... " * 10_000 + ">"
+    expected = [(len(text), [(1, len(text) - 1)], b"<>")]
+    assert found(remove_repeats(documents(spark, [text]))) == expected
+
+
 def test_a_cut_character_can_go_as_a_whole(spark):
     docs = documents(spark, ["a shared passage ä1", "a shared passage ö2"])
     assert [row.kept for row in by_id(remove_repeats(docs, 10))] == [b"\xa41", b"\xb62"]
