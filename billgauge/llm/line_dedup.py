@@ -74,6 +74,16 @@ def _marked(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
 
     A document with suspects has its text in ``suspect_text``, so either kind can be read alone.
     """
+    is_suspect, text = F.size("suspects") > 0, F.col("text")
+    return (
+        with_marks(docs, _marks(docs, max_edits, min_length))
+        .withColumns({name: _or_empty(name) for name in ("copies", "suspects")})
+        .withColumns({"text": F.when(~is_suspect, text), "suspect_text": F.when(is_suspect, text)})
+    )
+
+
+@saves_result
+def _marks(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     line, fingerprint = F.col("line"), ["high", "low"]
     hashed = save(
         numbered_lines(docs)
@@ -103,7 +113,7 @@ def _marked(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     else:
         suspects = distinct.selectExpr("place", "0 AS half").where(F.lit(max_edits > 0))
     line_no, half = F.col("place.line_no"), F.col("half")
-    marks = (
+    return (
         found.unionByName(suspects, allowMissingColumns=True)
         .groupBy(F.col("place.doc_id").alias("doc_id"))
         .agg(
@@ -111,12 +121,6 @@ def _marked(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
             F.collect_list(F.when(half.isNotNull(), F.struct(line_no, half))).alias("suspects"),
         )
     )
-    is_suspect, text = F.size("suspects") > 0, F.col("text")
-    return (
-        with_marks(docs, marks)
-        .withColumns({name: _or_empty(name) for name in ("copies", "suspects")})
-        .withColumns({"text": F.when(~is_suspect, text), "suspect_text": F.when(is_suspect, text)})
-    )
 
 
 @saves_result
