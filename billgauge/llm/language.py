@@ -12,12 +12,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billgauge.llm.corpus import carrying, texts
 from billgauge.llm.runtime import BYTES_PER_SLICE, Batches, map_batches, map_carrying, save, slices
 from billgauge.operators.joins import lookup
+from billgauge.operators.rows import top_per_key
 from billgauge.scratch import scratch_scope
 
 UNDETERMINED = "und"
@@ -98,13 +99,10 @@ def train(
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
     labelled = texts(docs, "lang").where(F.col("lang").isNotNull() & (F.col("text") != ""))
-    draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    drawn = labelled.select("doc_id", draw.alias("draw"))
     marks = [256 ** (depth + 1) for depth in range(order + 1)]
     entry = F.explode(F.array(*(F.col("gram") % mark + mark for mark in marks))).alias("entry")
     with scratch_scope(docs.sparkSession):
-        chosen = save(drawn.where(F.col("draw") <= documents_per_language), "chosen")
-        sample = labelled.join(chosen, "doc_id", "left_semi").select("lang", "text")
+        sample = _drawn(labelled, documents_per_language).select("lang", "text")
         grams = map_batches(
             sample, lambda batches: _count_grams(batches, order), "lang string, gram long, n long"
         )
@@ -123,6 +121,19 @@ def train(
     return LanguageModels(order, trees)
 
 
+def _drawn(labelled: DataFrame, count: int) -> DataFrame:
+    """The ``count`` documents of each language whose ids hash lowest.
+
+    A bound on the hash first thins a language to about twice that many, so no task sees all of it.
+    """
+    ids = save(labelled.select("doc_id", "lang"), "labelled")
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    sized = lookup(ids, ids.groupBy("lang").count(), ["lang"])
+    thinned = sized.where(lot * F.col("count") <= 2 * count + 50)
+    chosen = top_per_key(thinned, ["lang"], [lot, F.col("doc_id")], count)
+    return labelled.join(save(chosen.select("doc_id"), "chosen"), "doc_id", "left_semi")
+
+
 def identify(
     docs: DataFrame,
     models: LanguageModels,
