@@ -11,24 +11,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billgauge.llm.corpus import texts
+from billgauge.llm.corpus import texts, with_marks
 from billgauge.llm.runtime import Batches, map_batches, packed, save, slices, unpacked
 from billgauge.llm.tokenizer import BpeFile
 
 _LONGEST_BROADCAST_WORD = 32
+# A row costs far more than a probe of a join, so each row takes this many words or ids along.
+_KEYS_PER_ROW = 16
 
 
 def encode(docs: DataFrame, bpe: BpeFile, broadcast_words: int = 500_000) -> DataFrame:
     """``doc_id`` and the ``ids`` of its whole ``text``, without added special tokens.
 
+    ``id_bytes`` holds them again as little-endian unsigned 32-bit integers, as trainers read them.
     A null text counts as empty, and has no ids. At most ``broadcast_words`` words of at most 32
     bytes are broadcast; the figure has no effect on the result.
     """
     id_type = bpe.id_type
     hole = b"\xff" * id_type.itemsize
-    words = texts(docs).select(
-        "doc_id", F.posexplode(bpe.words(F.col("text"))).alias("position", "word")
-    )
+    split = texts(docs).select("doc_id", bpe.words(F.col("text")).alias("words"))
+    words = split.select("doc_id", F.posexplode_outer("words").alias("position", "word"))
     table = save(
         map_batches(
             words.groupBy("word").count(),
@@ -38,9 +40,9 @@ def encode(docs: DataFrame, bpe: BpeFile, broadcast_words: int = 500_000) -> Dat
         "words",
     )
     is_common = _among_commonest(table, broadcast_words)
-    common = F.broadcast(table.where(is_common).select("word", "ids"))
+    common = table.where(is_common).select("word", "ids")
     fillings = save(
-        words.join(common, "word", "left_anti")
+        words.join(F.broadcast(common), "word", "left_anti")
         .join(table.where(~is_common), "word")
         .select("doc_id", "position", F.concat("ids", F.lit(hole)).alias("ids"))
         .repartition("doc_id")
@@ -48,11 +50,10 @@ def encode(docs: DataFrame, bpe: BpeFile, broadcast_words: int = 500_000) -> Dat
         .agg(F.expr("listagg(ids) WITHIN GROUP (ORDER BY position)").alias("fillings")),
         "fillings",
     )
-    with_holes = _concatenated(words.join(common, "word", "left"), F.coalesce("ids", F.lit(hole)))
     return map_batches(
-        with_holes.join(fillings, "doc_id", "left"),
+        with_marks(_joined_in_place(split, common, hole), fillings),
         lambda batches: _fill_holes(batches, id_type),
-        "doc_id long, ids array<int>",
+        "doc_id long, ids array<int>, id_bytes binary",
     )
 
 
@@ -66,23 +67,11 @@ def decode(encoded: DataFrame, bpe: BpeFile) -> DataFrame:
     pieces = encoded.sparkSession.createDataFrame(
         pa.table({"id": pa.array(list(piece_of), pa.int32()), "piece": list(piece_of.values())})
     )
-    tokens = encoded.select("doc_id", F.posexplode_outer("ids").alias("position", "id"))
-    whole = _concatenated(tokens.join(F.broadcast(pieces), "id", "left"), F.col("piece"))
+    whole = _joined_in_place(encoded.select("doc_id", "ids"), save(pieces, "pieces"), b"")
     data = F.expr("substring(data, 2)") if bpe.word_ends else F.col("data")
     return whole.select("doc_id", F.make_valid_utf8(data.cast("string")).alias("text"))
 
 
-def id_bytes(encoded: DataFrame) -> DataFrame:
-    """``doc_id`` and its ``ids`` as little-endian unsigned 32-bit integers, as trainers read."""
-
-    def pack(batches: Batches) -> Batches:
-        for batch in batches:
-            ids, bounds = batch["ids"].flatten().to_numpy(), batch["ids"].offsets.to_numpy()
-            yield batch.set_column(1, "ids", packed(ids.view("<u4"), bounds - bounds[0]))
-
-    return map_batches(encoded.select("doc_id", "ids"), pack, "doc_id long, ids binary")
-
-
 def _encode_words(batches: Batches, bpe: BpeFile) -> Batches:
     for batch in batches:
         yield batch.append_column("ids", bpe.encode_words(batch["word"]))
@@ -99,6 +88,23 @@ def _among_commonest(table: DataFrame, limit: int) -> Column:
     return is_short
 
 
+def _joined_in_place(lists: DataFrame, table: DataFrame, unmatched: bytes) -> DataFrame:
+    """Join a bounded table of keys and bytes to the list of keys that each ``doc_id`` has.
+
+    Returns ``doc_id`` and, as ``data``, the bytes of its keys in sequence.
+    """
+    lists, slots, values = lists.toDF("doc_id", "keys"), range(_KEYS_PER_ROW), []
+    last = F.expr(f"int(greatest(size(keys) - 1, 0) DIV {_KEYS_PER_ROW})")
+    first_key = F.col("position") * _KEYS_PER_ROW
+    rows = lists.withColumn("position", F.explode(F.sequence(F.lit(0), last))).select(
+        "doc_id", "position", *(F.get("keys", first_key + n).alias(f"key_{n}") for n in slots)
+    )
+    for key, value in ((f"key_{n}", f"value_{n}") for n in slots):
+        rows = rows.join(F.broadcast(table.toDF(key, value)), key, "left")
+        values.append(F.coalesce(value, F.when(F.isnull(key), b"").otherwise(unmatched)))
+    return _concatenated(rows, F.concat(*values))
+
+
 def _concatenated(parts: DataFrame, data: Column) -> DataFrame:
     """Undo an explode without a shuffle: ``doc_id`` and the ``data`` of its parts in sequence.
 
@@ -143,5 +149,8 @@ def _fill_holes(batches: Batches, id_type: np.dtype) -> Batches:
         ids = np.repeat(ids, repeats)
         ids[ids == hole] = fillings[fillings != hole]
         growth = np.append(0, np.cumsum(repeats[holes] - 1))[np.searchsorted(holes, bounds)]
-        lists = pa.ListArray.from_arrays((bounds + growth).astype(np.int32), ids.astype(np.int32))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists})
+        ids, bounds = ids.astype("<i4"), (bounds + growth).astype(np.int32)
+        lists = pa.ListArray.from_arrays(bounds, ids)
+        yield pa.record_batch(
+            {"doc_id": batch["doc_id"], "ids": lists, "id_bytes": packed(ids, bounds)}
+        )

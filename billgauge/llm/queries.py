@@ -33,8 +33,8 @@ def token_round_trip(
     """Encode and decode every document: its number of tokens, and digests of ids and text."""
     tokenizer = BpeFile.read(TOKENIZER_FILE, tokenizer_dir)
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer)
-    ids = bpe.id_bytes(encoded).selectExpr(
-        "doc_id", "length(ids) DIV 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256"
+    ids = encoded.selectExpr(
+        "doc_id", "bigint(size(ids)) AS n_tokens", "sha2(id_bytes, 256) AS ids_sha256"
     )
     decoded = bpe.decode(encoded, tokenizer)
     return ids.join(decoded.selectExpr("doc_id", "sha2(text, 256) AS decoded_sha256"), "doc_id")
