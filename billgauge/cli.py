@@ -99,6 +99,8 @@ def _deployment_options() -> argparse.ArgumentParser:
     add("--bucket", required=True, help="folder or URL of the reports, named START-END.csv")
     add("--home", required=True, help="folder for fetched reports, state, gauges and exports")
     add("--queries", help="directory of report queries; by default the shipped one runs")
+    add("--cache", help="another folder for the fetched reports")
+    add("--state", help="another folder for the sync state")
     add("--initial-state", help="sync state in JSON to take over on the first run")
     add("--recent", type=int, help=f"how many newest reports to fetch ({Settings.recent})")
     add("--reload", action="store_true", help="fetch reports again that are published again")

@@ -102,6 +102,13 @@ def test_reports_without_records_are_fetched_and_publish_nothing(bucket, deploy)
     assert len(deploy().repository.copies()) == 3
 
 
+def test_reports_and_state_can_lie_outside_the_home(bucket, deploy, tmp_path):
+    (bucket / REPORTS[0]).write_text("name,pvCost\nweb,1")
+    deploy(cache=f"{tmp_path}/cache", state=f"{tmp_path}/state").sync()
+    assert (tmp_path / "cache" / f"period={PERIODS[0]}").exists() and (tmp_path / "state").exists()
+    assert [folder.name for folder in (tmp_path / "home").iterdir()] == ["quarantine"]
+
+
 def test_a_state_file_is_taken_over_unless_it_is_unreadable(bucket, deploy, tmp_path):
     file = tmp_path / "state.json"
     deployment = deploy(initial_state=str(file))
