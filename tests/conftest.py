@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # The generated code runs on few rows, and is not worth the slower of Java's compilers.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # Tasks would otherwise take and clear 64 MB for every sort of a few rows.
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
