@@ -152,15 +152,19 @@ def identify(
     without any language call every text ``und``, and accept those that have a letter.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
-    lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text")
+    # A text that is carried comes back from the scoring, so that it need not be sent there twice.
+    others, wants_text = [name for name in carry if name != "text"], "text" in carry
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
     scored = map_carrying(
-        carrying(docs, carry).select("carried", lettered),
-        lambda batches: _score(batches, shared.value),
-        "lang_pred string, score double, bits_per_byte double, has_letter boolean",
+        carrying(docs, others).select("carried", "text", has_letter),
+        lambda batches: _score(batches, shared.value, wants_text),
+        "text string, lang_pred string, score double, bits_per_byte double, has_letter boolean",
     )
     fits = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
     accepted = F.col("has_letter") & (fits if models.trees else F.lit(True))
-    return scored.withColumn("accepted", accepted).drop("has_letter")
+    return scored.select(
+        "doc_id", *carry, "lang_pred", "score", "bits_per_byte", accepted.alias("accepted")
+    )
 
 
 def _grams(values: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -221,17 +225,18 @@ class _Coder:
         return units / _UNITS_PER_BIT
 
 
-def _score(batches: Batches, models: LanguageModels) -> Batches:
+def _score(batches: Batches, models: LanguageModels, wants_text: bool) -> Batches:
     coder, names = _Coder(models), pa.array([*models.trees, UNDETERMINED], pa.string())
     for batch in slices(batches, "text"):
-        has_letter = batch["text"].is_valid().to_numpy(zero_copy_only=False)
+        has_letter = batch["has_letter"].to_numpy(zero_copy_only=False)
         judged = has_letter & bool(models.trees)
         bits = coder.bits(batch["text"]) if models.trees else np.zeros((len(batch), 1))
         shortest = bits.min(axis=1)
-        sizes = pc.binary_length(batch["text"]).fill_null(1).to_numpy()
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().clip(1)
         yield pa.record_batch(
             {
                 "carried": batch["carried"],
+                "text": batch["text"] if wants_text else pa.nulls(len(batch), pa.string()),
                 "lang_pred": names.take(np.where(judged, bits.argmin(axis=1), len(names) - 1)),
                 "score": judged / np.exp2(shortest[:, None] - bits).sum(axis=1),
                 "bits_per_byte": pa.array(shortest / sizes, mask=~judged),
