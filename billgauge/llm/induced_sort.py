@@ -54,9 +54,13 @@ class Workspace:
 
 
 class DiskQueue:
-    """A priority queue of integer tuples, first in first out within a priority."""
+    """A priority queue of integer tuples, first in first out within a priority.
 
-    def __init__(self, fields: int, workspace: Workspace):
+    Waiting tuples take the room of ``dtype``, in memory and on disk.
+    """
+
+    def __init__(self, fields: int, dtype: type, workspace: Workspace):
+        self._dtype = dtype
         self._fields, self._workspace, self._room = fields, workspace, workspace.held
         self._parts: dict[int, deque] = defaultdict(deque)
         self._file: IO[bytes] | None = None
@@ -87,9 +91,10 @@ class DiskQueue:
         return bool(self._parts.get(priority))
 
     def _stored(self, tuples: np.ndarray) -> np.ndarray | tuple[int, int]:
+        tuples = tuples.astype(self._dtype)
         if len(tuples) <= self._room:
             self._room -= len(tuples)
-            return tuples.copy()
+            return tuples
         self._file = self._file or self._workspace.file()
         return self._file.seek(0, os.SEEK_END), self._file.write(tuples)
 
@@ -99,7 +104,7 @@ class DiskQueue:
             return part
         offset, size = part
         self._file.seek(offset)
-        return np.frombuffer(self._file.read(size), np.int64).reshape(-1, self._fields)
+        return np.frombuffer(self._file.read(size), self._dtype).reshape(-1, self._fields)
 
 
 def descending_suffixes(text: np.ndarray, workspace: Workspace = Workspace()) -> Iterator[Run]:
@@ -128,6 +133,7 @@ class _Level:
 
     def __init__(self, text: np.ndarray, bounds: np.ndarray, workspace: Workspace):
         self.text, self.bounds, self.workspace = text, bounds, workspace
+        self.dtype = np.int32 if len(text) < 2**31 else np.int64
 
     def suffixes(self) -> Iterator[Run]:
         """All suffixes, greatest first."""
@@ -146,15 +152,19 @@ class _Level:
             at, a, b, limit = at[further], a[further], b[further], limit[further]
         return lengths
 
+    def queue(self, fields: int) -> DiskQueue:
+        """An empty queue for tuples of symbols, positions and lengths in this text."""
+        return DiskQueue(fields, self.dtype, self.workspace)
+
     def _positions(self, length: int) -> np.ndarray:
-        return self.workspace.array(length, np.int32 if len(self.text) < 2**31 else np.int64)
+        return self.workspace.array(length, self.dtype)
 
     def _induced_from(self, stars: Iterable[Run], measures: bool = True) -> Iterator[Run]:
         upwards, downwards = (_Sweep(self, descending, measures) for descending in (False, True))
         return downwards.run(self._reversed(selected(upwards.run(stars), lambda run: run.induced)))
 
     def _reversed(self, runs: Iterable[Run]) -> Iterator[Run]:
-        with DiskQueue(2, self.workspace) as stack:
+        with self.queue(2) as stack:
             count, carried = 0, 0
             for run in runs:
                 numbers = count + np.arange(len(run.common))
@@ -236,8 +246,7 @@ class _Sweep:
     def __init__(self, level: _Level, descending: bool, measures: bool):
         self.level, self.sign, self.measures = level, np.int64(-1 if descending else 1), measures
         self.bounds = 1 - level.bounds[::-1] if descending else level.bounds
-        self.given = DiskQueue(3, level.workspace)
-        self.waiting = DiskQueue(5 if measures else 2, level.workspace)
+        self.given, self.waiting = level.queue(3), level.queue(5 if measures else 2)
         self.batch_minima = array("q", [0])
         self.last_popped = np.array([[_UNLIMITED, 0, 0, 0, 0]])
 
@@ -272,7 +281,8 @@ class _Sweep:
             if self.measures:
                 starts = np.where(_opens_group(fields[_KEY]), 0, np.append(0, at[:-1] + 1))
                 heads = _range_minima(run.common, starts, at + 1)
-                tails = np.minimum.accumulate(np.append(run.common, _UNLIMITED)[::-1])[::-1]
+                ended = np.append(run.common, len(self.level.text))
+                tails = np.minimum.accumulate(ended[::-1])[::-1]
                 fields += [np.full(len(at), len(self.batch_minima)), heads, tails[at + 1]]
             self._push(self.waiting, np.column_stack(fields))
         self.batch_minima.append(run.common.min())
