@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task meets only a few periods, so it can write their folders without sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A state or manifest that repeats a JSON key is still readable; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Every refresh runs the same plans, which are more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time to build a plan.
