@@ -84,17 +84,12 @@ class LanguageModels:
     trees: dict[str, ContextTree]
 
 
-def train(
-    docs: DataFrame,
-    order: int = 4,
-    documents_per_language: int = 1000,
-    max_entries: int = 2_000_000,
-) -> LanguageModels:
+def train(docs: DataFrame, order: int = 4, documents_per_language: int = 1000) -> LanguageModels:
     """Count contexts in the whole ``text`` of documents that have one and a ``lang``.
 
-    At most ``documents_per_language`` of them are used, chosen by a hash of ``doc_id``. All trees
-    together hold at most ``max_entries`` counts: each language and depth gets an equal allowance,
-    and keeps the entries whose share of the language's bytes is at least one in that allowance.
+    At most ``documents_per_language`` of them are used, chosen by a hash of ``doc_id``. Every count
+    of this sample is kept, as a byte left out would be coded like one never seen. So the sample
+    alone bounds a tree, at ``order + 1`` entries for each distinct run of ``order + 1`` bytes.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
@@ -106,14 +101,8 @@ def train(
         grams = map_batches(
             sample, lambda batches: _count_grams(batches, order), "lang string, gram long, n long"
         )
-        counts = save(
-            grams.select("lang", entry, "n").groupBy("lang", "entry").agg(F.sum("n").alias("n")),
-            "contexts",
-        )
-        sizes = counts.where(F.col("entry") < 512).groupBy("lang").agg(F.sum("n").alias("size"))
-        allowance = max_entries // ((order + 1) * max(sizes.count(), 1))
-        kept = lookup(counts, sizes, ["lang"]).where(F.col("n") * allowance >= F.col("size"))
-        table = kept.select("lang", "entry", "n").toArrow().to_pandas()
+        counts = grams.select("lang", entry, "n").groupBy("lang", "entry")
+        table = counts.agg(F.sum("n").alias("n")).toArrow().to_pandas()
     trees = {
         lang: ContextTree(rows["entry"].to_numpy(), rows["n"].to_numpy())
         for lang, rows in table.groupby("lang")

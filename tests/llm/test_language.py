@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from billgauge.llm import language
 from tests.llm.made_up import ODD_TEXTS, SYLLABLES, by_id, documents, prose
 
@@ -59,8 +60,8 @@ def test_code_lengths_are_those_of_a_plain_coder(spark, training, labelled):
         assert row.score == pytest.approx(1 / sum(2 ** (shortest - b) for b in bits.values()))
 
 
-def test_pruned_trees_are_bounded_and_still_give_distributions(labelled):
-    models = language.train(labelled, order=2, max_entries=900)
+def test_trees_are_bounded_by_the_sample_and_still_give_distributions(labelled):
+    models = language.train(labelled, order=2, documents_per_language=1)
     assert list(models.trees) == ["de", "en", "fr"]
     assert sum(len(tree.entries) for tree in models.trees.values()) <= 900
     for context in (b"th", b"qq", b"e "):
@@ -68,6 +69,19 @@ def test_pruned_trees_are_bounded_and_still_give_distributions(labelled):
         assert np.exp2(-models.trees["en"].code_lengths(grams, 2)).sum() == pytest.approx(1)
 
 
+def test_rare_bytes_of_a_large_sample_are_learnt_and_their_texts_stay(spark):
+    # The order number and the licence line are made up for the test.
+    rare = ["the 4096-7351-8820", "in the\nSPDX-License-Identifier: GPL-3.0"]
+    texts = [prose(random.Random(3), 200_000), *rare]
+    docs = documents(spark, texts, lang=["en"] * 3).selectExpr(
+        "doc_id", "text", "lang", "'web' AS source", "length(text) AS n_chars"
+    )
+    _, *left = by_id(corpus_pipeline.keep_known_languages(spark, docs, ""))
+    assert [row.text for row in left] == rare
+    _, number, _ = by_id(language.identify(docs, language.train(docs)))
+    assert number.bits_per_byte == pytest.approx(plain_bits(texts, rare[0], 4) / len(rare[0]))
+
+
 def test_a_very_long_text_is_judged_whole_and_a_foreign_one_rejected(spark, labelled):
     rng = random.Random(2)
     texts = [prose(rng, 200_000, "en") + prose(rng, 400_000, "de"), "Съешь же ещё этих булок"]
