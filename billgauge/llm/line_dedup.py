@@ -23,19 +23,28 @@ from billgauge.llm.corpus import carrying, has_word, numbered_lines, with_marks,
 from billgauge.llm.runtime import save, saves_result
 from billgauge.operators.joins import lookup, matching
 
+# A shorter line of prose is a word or three, and one edit turns it into other words.
+PROSE_NEAR_LENGTH = 16
+
 # A core is cut into this many parts until it is no wider than the second figure.
 _PARTS, _CORE_WIDTH = 16, 32
 
 
 def dedup_lines(
-    docs: DataFrame, max_edits: int = 1, min_length: int = 1, carry: Sequence[str] = ()
+    docs: DataFrame,
+    max_edits: int = 1,
+    min_length: int = 1,
+    carry: Sequence[str] = (),
+    min_near_length: int = 1,
 ) -> DataFrame:
     """Remove each line of ``text`` that an earlier line comes within ``max_edits`` of.
 
     Lines end at ``\\n`` and are ordered by ``doc_id`` and position, also within one document. The
     earlier line counts even if it is removed itself. Edits are those of Levenshtein, on code
-    points. Lines without a word, or shorter than ``min_length``, stay and match nothing. A bound
-    above 1 emits ``length ** max_edits`` variants per distinct line, and so suits only short lines.
+    points. Lines without a word, or shorter than ``min_length``, stay and match nothing. Two lines
+    that differ match only if both have ``min_near_length`` characters or more; for prose, pass
+    ``PROSE_NEAR_LENGTH``. A bound above 1 emits ``length ** max_edits`` variants per distinct line,
+    and so suits only short lines.
 
     Returns ``doc_id``, the columns to ``carry``, the ``text`` that is left, ``n_lines`` with a
     word, ``n_removed``, the ``removed_lines`` by number from 0, and ``kept``, false if removals
@@ -43,7 +52,7 @@ def dedup_lines(
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
-    marked = _marked(carrying(docs, carry), max_edits, min_length)
+    marked = _marked(carrying(docs, carry), max_edits, min_length, min_near_length)
     settled = marked.where("size(suspects) = 0").select("carried", "text", "copies")
     suspect = marked.where("size(suspects) > 0").withColumn("text", F.col("suspect_text"))
     judged = with_marks(suspect, _near_copies(suspect, max_edits)).select(
@@ -69,22 +78,23 @@ def _or_empty(name: str) -> Column:
 
 
 @saves_result
-def _marked(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+def _marked(docs: DataFrame, max_edits: int, min_length: int, min_near_length: int) -> DataFrame:
     """Add the numbers of the lines that are exact ``copies``, and the ``suspects`` among the rest.
 
     A document with suspects has its text in ``suspect_text``, so either kind can be read alone.
     """
     is_suspect, text = F.size("suspects") > 0, F.col("text")
     return (
-        with_marks(docs, _marks(docs, max_edits, min_length))
+        with_marks(docs, _marks(docs, max_edits, min_length, min_near_length))
         .withColumns({name: _or_empty(name) for name in ("copies", "suspects")})
         .withColumns({"text": F.when(~is_suspect, text), "suspect_text": F.when(is_suspect, text)})
     )
 
 
 @saves_result
-def _marks(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+def _marks(docs: DataFrame, max_edits: int, min_length: int, min_near_length: int) -> DataFrame:
     line, fingerprint = F.col("line"), ["high", "low"]
+    contexts = F.array(*(half["context"] for half in _halves(F.xxhash64)))
     hashed = save(
         numbered_lines(docs)
         .withColumn("length", F.length(line))
@@ -92,7 +102,7 @@ def _marks(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
         .select(
             F.struct("doc_id", "line_no").alias("place"),
             *(F.xxhash64(F.lit(name), line).alias(name) for name in fingerprint),
-            F.array(*(half["context"] for half in _halves(F.xxhash64))).alias("halves"),
+            F.when(F.col("length") >= min_near_length, contexts).alias("halves"),
         ),
         "lines",
     )
@@ -106,7 +116,8 @@ def _marks(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
         ),
         "judged",
     )
-    found, distinct = judged.where("is_copy").select("place"), judged.where("NOT is_copy")
+    found = judged.where("is_copy").select("place")
+    distinct = judged.where("NOT is_copy AND halves IS NOT NULL")
     if max_edits == 1:
         halves = distinct.select("place", F.posexplode("halves").alias("half", "context"))
         suspects = _in_shared_context(halves).drop("context")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from billgauge.llm import bpe, language
 from billgauge.llm.licenses import scan_licenses
-from billgauge.llm.line_dedup import dedup_lines
+from billgauge.llm.line_dedup import PROSE_NEAR_LENGTH, dedup_lines
 from billgauge.llm.minhash import near_duplicates
 from billgauge.llm.packing import pack
 from billgauge.llm.quality import judge_quality
@@ -57,8 +57,9 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that come within one edit of an earlier line."""
-    return dedup_lines(read_table(spark, data_dir, "documents"), max_edits=1)
+    """Every document without the lines that repeat an earlier one, long ones within one edit."""
+    docs = read_table(spark, data_dir, "documents")
+    return dedup_lines(docs, max_edits=1, min_near_length=PROSE_NEAR_LENGTH)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from billgauge.llm import language
 from billgauge.llm.corpus import DOCUMENT_COLUMNS, has_word, one_per_id, with_marks
-from billgauge.llm.line_dedup import dedup_lines
+from billgauge.llm.line_dedup import PROSE_NEAR_LENGTH, dedup_lines
 from billgauge.llm.minhash import near_duplicates
 from billgauge.llm.queries import training_pieces
 from billgauge.llm.substring_dedup import remove_repeats
@@ -34,8 +34,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of lines within one edit, and drop documents that lose all their words."""
-    return _as_documents(dedup_lines(docs, carry=_METADATA), F.col("n_removed") > 0)
+    """Keep the first of lines within one edit, and drop documents that lose all their words.
+
+    Very short lines count as copies only if they are equal.
+    """
+    cut = dedup_lines(docs, carry=_METADATA, min_near_length=PROSE_NEAR_LENGTH)
+    return _as_documents(cut, F.col("n_removed") > 0)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

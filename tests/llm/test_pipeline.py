@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from billgauge.llm.corpus import DOCUMENT_COLUMNS
+from billgauge.llm.queries import deduplicated_lines
 from billgauge.sinks.tables import read_published
 from billgauge.sources.tables import read_table
 from tests.comparing import rows
@@ -61,6 +62,19 @@ def test_a_stage_changes_what_it_must_and_nothing_else(spark, corpus, name):
     assert all(n_chars == len(text) for _, text, n_chars in found if text)
 
 
+def test_short_lines_go_only_if_they_are_equal(spark, tmp_path):
+    first = "And.\nSt.\nfifteen letters\nsixteen letters.\nthe other way up"
+    stays = "Und.\nIt.\nfifteen letters.\nthe other way u"
+    texts = [first, f"{stays}\nAnd.\nsixteen letters!"]
+    folder = write_corpus(
+        tmp_path, documents=[(n, text, "en", "web", len(text)) for n, text in enumerate(texts)]
+    )
+    docs = read_table(spark, folder, "documents")
+    staged = corpus_pipeline.drop_repeated_lines(spark, docs, folder)
+    for result in (staged, deduplicated_lines(spark, folder)):
+        assert dict(rows(result, "doc_id", "text")) == {0: first, 1: stays}
+
+
 def test_stages_build_on_each_other_and_a_stopped_run_resumes(spark, corpus, tmp_path, monkeypatch):
     def stop(*_arguments):
         raise InterruptedError
