@@ -107,6 +107,24 @@ def test_the_round_trip_is_that_of_the_tokenizer(spark, sample_tables, tokenizer
     assert sorted(rows(queries.token_round_trip(spark, sample_tables))) == sorted(expected)
 
 
+def test_repeats_go_by_their_bytes_and_not_by_their_words(spark, tmp_path):
+    enough, too_short, inner = LONG_TEXT[:400], LONG_TEXT[400:799], LONG_TEXT[800:1200]
+    assert len(too_short.split()) > 50
+    # Each text with the number of its removed spans and what is kept of it.
+    cases = [
+        (f"1{enough}1", 1, "11"),
+        (f"2{enough}2", 1, "22"),
+        (f"{inner}#{inner}", 2, "#"),
+        *((text, 0, text) for text in (f"3{too_short}3", f"4{too_short}4", LONG_TEXT[1200:9000])),
+    ]
+    docs = [(at, text, "en", "web", len(text)) for at, (text, _, _) in enumerate(cases)]
+    result = queries.repeated_substrings(spark, write_corpus(tmp_path, documents=docs))
+    assert rows(result) == [
+        (at, len(text), len(text) - len(kept), spans, hashlib.sha256(kept.encode()).hexdigest())
+        for at, (text, spans, kept) in enumerate(cases)
+    ]
+
+
 def test_packed_pieces_hold_every_id_once(spark, sample_tables, sample_ids):
     pieces = records(queries.packed_pieces(spark, sample_tables))
     packed, position = defaultdict(int), 0
