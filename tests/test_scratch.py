@@ -3,10 +3,12 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from billgauge.concurrency import together
 from billgauge.scratch import scratch_scope, shared_folder, stage
+from billgauge.session import build_session, report_session
 
 
 def files_of(rows) -> list[Path]:
@@ -34,3 +36,11 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_folder_named_on_joining_a_session_also_serves_its_reports(spark, tmp_path, monkeypatch):
+    # The builder joins a spare session, so that the other tests keep their settings.
+    monkeypatch.setattr(SparkSession, "_instantiatedSession", spark.newSession())
+    session = report_session(build_session({"spark.checkpoint.dir": str(tmp_path)}))
+    assert stage(session.range(3), "numbers").count() == 3
+    assert len(list(tmp_path.glob("*/numbers-*"))) == 1
