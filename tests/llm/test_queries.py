@@ -120,11 +120,38 @@ def test_repeats_go_by_their_bytes_and_not_by_their_words(spark, tmp_path):
     docs = [(at, text, "en", "web", len(text)) for at, (text, _, _) in enumerate(cases)]
     result = queries.repeated_substrings(spark, write_corpus(tmp_path, documents=docs))
     assert rows(result) == [
-        (at, len(text), len(text) - len(kept), spans, hashlib.sha256(kept.encode()).hexdigest())
+        (
+            at,
+            len(text),
+            len(text) - len(kept),
+            spans,
+            hashlib.sha256(kept.encode()).hexdigest(),
+            kept,
+        )
         for at, (text, spans, kept) in enumerate(cases)
     ]
 
 
+def test_the_text_left_by_repeats_is_returned_and_valid(spark, tmp_path):
+    passage = LONG_TEXT[:500]
+    # Texts made up for the test, each with its kept bytes and how these read. The repeat ends
+    # inside a character, as ä and ö share their first byte.
+    cases = [
+        (f"{passage}ä one", b"\xa4 one", "\ufffd one"),
+        (f"Grüße:{passage}ö two", "Grüße:".encode() + b"\xb6 two", "Grüße:\ufffd two"),
+        (passage, b"", ""),
+        ("Nur hier, für sich.", "Nur hier, für sich.".encode(), "Nur hier, für sich."),
+        (None, b"", ""),
+    ]
+    docs = [(at, text, "de", "web", None) for at, (text, _, _) in enumerate(cases)]
+    result = queries.repeated_substrings(spark, write_corpus(tmp_path, documents=docs))
+    assert result.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    assert rows(result.selectExpr("doc_id", "kept_sha256", "text", "is_valid_utf8(text)")) == [
+        (at, hashlib.sha256(kept).hexdigest(), left, True)
+        for at, (_, kept, left) in enumerate(cases)
+    ]
+
+
 def test_packed_pieces_hold_every_id_once(spark, sample_tables, sample_ids):
     pieces = records(queries.packed_pieces(spark, sample_tables))
     packed, position = defaultdict(int), 0
